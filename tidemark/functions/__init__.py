@@ -13,6 +13,7 @@ from tidemark.functions.columns import (
     shift_time,
     time_text,
     to_text,
+    ts_literal,
     uniform_int,
     yyyymmdd,
 )
@@ -32,4 +33,5 @@ __all__ = [
     "to_text",
     "uniform_int",
     "yyyymmdd",
+    "ts_literal",
 ]

@@ -105,3 +105,8 @@ def uniform_int(lo: int, hi: int, seed: int, tag: str, *keys: Column | str) -> C
     span = hi - lo + 1
     h = F.xxhash64(F.lit(seed), F.lit(tag), *[_col(k) for k in keys])
     return (F.lit(lo) + F.pmod(h, F.lit(span))).cast("bigint")
+
+
+def ts_literal(value) -> Column:
+    """A timestamp without time zone from a Python datetime or date, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()).cast("timestamp_ntz")

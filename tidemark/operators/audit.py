@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import shift_time
+from tidemark.functions.columns import shift_time, ts_literal
 from tidemark.operators.relational import filter_ilike
 
 
@@ -33,7 +33,7 @@ def run_history(
     if state is not None:
         out = out.filter(F.col("state") == F.lit(state))
     if since_hours is not None:
-        end = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else log.agg(F.max(time_col)).scalar()
+        end = ts_literal(as_of) if as_of is not None else log.agg(F.max(time_col)).scalar()
         out = out.filter((F.col(time_col) >= shift_time(end, "HOUR", -since_hours)) & (F.col(time_col) <= end))
     order = [F.col(time_col).desc_nulls_last()]
     if tie_col:

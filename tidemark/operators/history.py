@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import ts_literal
+
 FAR_PAST = dt.datetime(1, 1, 1)
 FAR_FUTURE = dt.datetime(9999, 12, 31, 23, 59, 59)
 
@@ -16,7 +18,9 @@ FAR_FUTURE = dt.datetime(9999, 12, 31, 23, 59, 59)
 def _ts(value: dt.datetime | str | Column) -> Column:
     if isinstance(value, Column):
         return value.cast("timestamp_ntz")
-    return F.lit(value).cast("timestamp_ntz")
+    if isinstance(value, str):
+        return F.lit(value).cast("timestamp_ntz")
+    return ts_literal(value)
 
 
 def valid_at(from_col: str, to_col: str, at: Column) -> Column:
@@ -78,8 +82,8 @@ def integrity_violations(
     (NULL from = minus infinity, NULL to = plus infinity; empty intervals meet nothing).
     flag_mismatch: an open row that is not current, or a closed row that is.
     """
-    lo = F.coalesce(F.col(from_col), F.lit(FAR_PAST).cast("timestamp_ntz"))
-    hi = F.coalesce(F.col(to_col), F.lit(FAR_FUTURE).cast("timestamp_ntz"))
+    lo = F.coalesce(F.col(from_col), ts_literal(FAR_PAST))
+    hi = F.coalesce(F.col(to_col), ts_literal(FAR_FUTURE))
     rows = dim.select(F.col(key).alias("key_id"), lo.alias("__lo"), hi.alias("__hi"), F.col(to_col).alias("__to"), F.col(flag_col).alias("__flag"))
     w = Window.partitionBy("key_id").orderBy("__lo", "__hi").rowsBetween(Window.unboundedPreceding, -1)
     spans = rows.filter(F.col("__lo") < F.col("__hi")).select(

@@ -90,7 +90,7 @@ def lookup_join(
 def cohort_join(facts: DataFrame, cohort: DataFrame, fact_key: str, cohort_key: str) -> DataFrame:
     """Keep the fact rows whose key is in the cohort; NULL never matches, rows never multiply."""
     keys = cohort.select(F.col(cohort_key).alias(fact_key))
-    return facts.join(keys, fact_key, "left_semi")
+    return facts.join(keys, fact_key, "left_semi").select(*facts.columns)
 
 
 def star_join(fact: DataFrame, dims: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
@@ -102,7 +102,7 @@ def star_join(fact: DataFrame, dims: Sequence[tuple[str, DataFrame, str]]) -> Da
     out = fact
     for fact_col, dim, dim_col in dims:
         out = out.join(dim.select(F.col(dim_col).alias(fact_col)), fact_col, "left_semi")
-    return out
+    return out.select(*fact.columns)
 
 
 def key_presence(
@@ -137,8 +137,10 @@ def find_orphans(
 
     The check runs on the executors (raise_error inside the plan), so no row is collected.
     """
-    orphans = df.filter(F.col(on).isNotNull()).join(
-        parent.select(F.col(parent_key).alias(on)), on, "left_anti"
+    orphans = (
+        df.filter(F.col(on).isNotNull())
+        .join(parent.select(F.col(parent_key).alias(on)), on, "left_anti")
+        .select(*df.columns)
     )
     if strict:
         orphans = orphans.filter(

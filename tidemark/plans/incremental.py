@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import ts_literal
 from tidemark.operators.changes import net_changes, validate_actions, with_tick
 from tidemark.operators.merge import (
     fact_merge,
@@ -60,11 +61,11 @@ def tick_nets(changes: DataFrame, keys: tuple[str, ...], as_of: dt.datetime | No
     if as_of is None:
         ticked = with_tick(checked)
     else:
-        ticked = checked.withColumn("_tick", F.lit(as_of).cast("timestamp_ntz"))
+        ticked = checked.withColumn("_tick", ts_literal(as_of))
     nets = net_changes(ticked, keys, by=["_tick"])
     if as_of is None:
         return nets.withColumn("_as_of", F.timestamp_add("MINUTE", F.lit(1), F.col("_tick")))
-    return nets.withColumn("_as_of", F.lit(as_of).cast("timestamp_ntz"))
+    return nets.withColumn("_as_of", ts_literal(as_of))
 
 
 def _without(columns: dict[str, Column], *names: str) -> list[str]:

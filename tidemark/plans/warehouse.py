@@ -18,7 +18,7 @@ DDL = {(layer, name): ddl for layer, name, ddl in schemas.WAREHOUSE_TABLES}
 
 def read_declared(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Scan a written table and return its columns in declared order and types."""
-    df = table_scan(spark, path)
+    df = table_scan(spark, path, ddl)
     return df.select([F.col(n).cast(t).alias(n) for n, t in schemas.columns(ddl)])
 
 
