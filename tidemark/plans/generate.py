@@ -276,3 +276,24 @@ def append_generated_sales(
     src, raw = _raw_tables(spark, source_dir, "new-sales")
     sales, _ = append_generated_sales_to(raw, src, n, new_customer, customer_id, as_of, seed)
     return generation_result(sales, new_customer)
+
+
+# Reference SQL (DuckDB) for the deterministic generators, with the default n and dates.
+
+ALLOCATE_CUSTOMER_KEYS_SQL = """
+SELECT CAST(m.m + r.i AS BIGINT) AS c_customer_sk
+FROM (SELECT coalesce(max(c_customer_sk), 0) AS m FROM customer_src) m, range(1, 1001) r(i)
+"""
+
+GENERATE_CUSTOMERS_SQL = f"""
+SELECT k AS c_customer_sk, 'NC_' || CAST(k AS VARCHAR) AS c_customer_id, CAST(NULL AS BIGINT) AS c_current_cdemo_sk,
+       CAST(NULL AS BIGINT) AS c_current_hdemo_sk, CAST(NULL AS BIGINT) AS c_current_addr_sk,
+       CAST(NULL AS BIGINT) AS c_first_shipto_date_sk, CAST(20250201 AS BIGINT) AS c_first_sales_date_sk,
+       CAST(NULL AS VARCHAR) AS c_salutation, 'FName_' || CAST(k AS VARCHAR) AS c_first_name,
+       'LName_' || CAST(k AS VARCHAR) AS c_last_name, CAST(NULL AS VARCHAR) AS c_preferred_cust_flag,
+       CAST(NULL AS BIGINT) AS c_birth_day, CAST(NULL AS BIGINT) AS c_birth_month, CAST(NULL AS BIGINT) AS c_birth_year,
+       CAST(NULL AS VARCHAR) AS c_birth_country, CAST(NULL AS VARCHAR) AS c_login,
+       CAST(NULL AS VARCHAR) AS c_email_address, CAST(NULL AS VARCHAR) AS c_last_review_date,
+       DATE '2025-02-01' AS c_created_date
+FROM ({ALLOCATE_CUSTOMER_KEYS_SQL}) a(k)
+"""

@@ -70,3 +70,46 @@ def next_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return next_key(src.customer(), "c_customer_sk", "next_customer_sk").withColumn(
         "next_ticket_number", tickets.scalar()
     )
+
+
+# Reference SQL (DuckDB, source tables as views under their names).
+
+NEWEST_CUSTOMERS_SQL = """
+SELECT c.*, d.d_date AS c_created_date
+FROM customer_src c LEFT JOIN date_dim d ON c.c_first_sales_date_sk = d.d_date_sk
+ORDER BY c_created_date DESC NULLS LAST, c_customer_sk ASC LIMIT 5
+"""
+
+SALES_OF_CUSTOMERS_SQL = "SELECT * FROM store_sales_src WHERE ss_customer_sk IN (1, 5, 77)"
+
+SAMPLE_N_CUSTOMERS_SQL = """
+SELECT * FROM customer_src WHERE c_customer_sk IS NOT NULL
+ORDER BY ('0x' || substr(md5('25:' || CAST(c_customer_sk AS VARCHAR)), 1, 8))::UBIGINT, c_customer_sk
+LIMIT 100
+"""
+
+TICKET_LINE_OBJECTS_SQL = """
+SELECT ss_ticket_number AS ticket_number, count(*) AS line_count,
+       list({'item_sk': ss_item_sk, 'quantity': ss_quantity, 'sales_price': ss_sales_price, 'net_paid': ss_net_paid}
+            ORDER BY ss_item_sk NULLS FIRST, ss_quantity NULLS FIRST, ss_sales_price NULLS FIRST, ss_net_paid NULLS FIRST) AS lines
+FROM store_sales_src WHERE ss_ticket_number IS NOT NULL GROUP BY ss_ticket_number
+"""
+
+FLATTEN_TICKET_OBJECTS_SQL = f"""
+WITH t AS ({TICKET_LINE_OBJECTS_SQL}),
+u AS (SELECT ticket_number, unnest(lines) AS l, unnest(range(len(lines))) AS position FROM t)
+SELECT ticket_number, CAST(position AS INTEGER) AS position, l.item_sk AS item_sk, l.quantity AS quantity,
+       l.sales_price AS sales_price, l.net_paid AS net_paid
+FROM u
+"""
+
+SALES_WITHOUT_CUSTOMER_SQL = """
+SELECT * FROM store_sales_src
+WHERE ss_customer_sk IS NOT NULL
+  AND ss_customer_sk NOT IN (SELECT c_customer_sk FROM customer_src WHERE c_customer_sk IS NOT NULL)
+"""
+
+NEXT_KEYS_SQL = """
+SELECT coalesce((SELECT max(c_customer_sk) FROM customer_src), 0) + 1 AS next_customer_sk,
+       coalesce((SELECT max(ss_ticket_number) FROM store_sales_src), 0) + 1 AS next_ticket_number
+"""

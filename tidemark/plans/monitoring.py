@@ -41,3 +41,30 @@ def root_task_recent_runs(spark: SparkSession, source_dir: str, as_of: dt.dateti
         limit=5,
         tie_col="query_id",
     )
+
+
+# Reference SQL (DuckDB, task_history as a view).
+
+PROCESS_TASK_RUNS_SQL = "SELECT * FROM task_history WHERE name ILIKE '%PROCESS%' ORDER BY scheduled_time DESC"
+
+FAILED_PROCESS_RUNS_SQL = (
+    "SELECT * FROM task_history WHERE name ILIKE '%PROCESS%' AND state = 'FAILED' ORDER BY scheduled_time DESC"
+)
+
+FAILED_GOLD_RUNS_SQL = """
+SELECT * FROM task_history
+WHERE (name ILIKE '%PROCESS_DIM%' OR name ILIKE '%PROCESS_FAC%') AND state = 'FAILED'
+ORDER BY scheduled_time DESC
+"""
+
+SUCCEEDED_GOLD_RUNS_SQL = """
+SELECT * FROM task_history
+WHERE (name ILIKE '%PROCESS_DIM%' OR name ILIKE '%PROCESS_FAC%') AND state = 'SUCCEEDED'
+ORDER BY scheduled_time DESC
+"""
+
+ROOT_TASK_RECENT_RUNS_SQL = """
+SELECT h.* FROM task_history h, (SELECT max(scheduled_time) AS t FROM task_history) m
+WHERE lower(h.name) = 'root_process_data' AND h.scheduled_time BETWEEN m.t - INTERVAL 4 HOUR AND m.t
+ORDER BY h.scheduled_time DESC, h.query_id ASC LIMIT 5
+"""

@@ -157,10 +157,10 @@ def _catch_up_customers(spark: SparkSession, source_dir: str, at: dt.datetime) -
     wh = Warehouse(spark, f"{root}/start")
     silver = wh.write("silver", "customer", bootstrap.silver_customer(bootstrap.with_created_date(src.customer(), date_dim)))
     dim = wh.write("gold", "dim_customer", bootstrap.dim_customer(silver))
-    versions = TableVersions(spark, f"{root}/live")
-    versions.initialize({SILVER_CUSTOMER: silver, DIM_CUSTOMER: dim})
-    Refresher(spark, versions.root).apply({"customer_changes": src.feed("customer_changes")}, 0, versions.latest()[1], as_of=at)
-    return versions
+    refresher = Refresher(spark, f"{root}/live")
+    refresher.versions.initialize({SILVER_CUSTOMER: silver, DIM_CUSTOMER: dim})
+    refresher.apply({"customer_changes": src.feed("customer_changes")}, 0, refresher.versions.latest()[1], as_of=at)
+    return refresher.versions
 
 
 CATCH_UP_TIME = dt.datetime(2025, 2, 1)
@@ -233,3 +233,101 @@ def ingest_change_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_run_folder(spark, "landing")
     land_change_feeds(spark, root, {f: src.feed_path(f) for f in FEEDS})
     return landed_counts(spark, root)
+
+
+# Reference SQL (DuckDB, source tables and feeds as views under their names).
+
+_NET = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT d.*, row_number() OVER (PARTITION BY {by} ORDER BY _seq DESC, CASE WHEN _action = 'DELETE' THEN 0 ELSE 1 END DESC) AS rn
+  FROM (SELECT DISTINCT * FROM {feed} WHERE {not_null}) d
+) WHERE rn = 1
+"""
+
+NET_CHANGES_PER_TICK_SQL = (
+    "SELECT *, date_trunc('minute', _commit_ts) AS tick_start FROM ("
+    + _NET.format(
+        by="date_trunc('minute', _commit_ts), ss_ticket_number, ss_item_sk",
+        feed="store_sales_changes",
+        not_null="ss_ticket_number IS NOT NULL AND ss_item_sk IS NOT NULL",
+    )
+    + ")"
+)
+
+_CUSTOMER_NET = _NET.format(by="c_customer_sk", feed="customer_changes", not_null="c_customer_sk IS NOT NULL")
+
+_CUSTOMER_COLUMNS = (
+    "c_customer_sk, c_customer_id, c_current_cdemo_sk, c_current_hdemo_sk, c_current_addr_sk, c_first_shipto_date_sk, "
+    "c_first_sales_date_sk, c_salutation, c_first_name, c_last_name, c_preferred_cust_flag, c_birth_day, c_birth_month, "
+    "c_birth_year, c_birth_country, c_login, c_email_address, c_last_review_date"
+)
+_CUSTOMER_DIFFERS = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in _CUSTOMER_COLUMNS.split(", ")[1:])
+
+SNAPSHOT_DIFF_CUSTOMER_SQL = f"""
+WITH net AS ({_CUSTOMER_NET}),
+old AS (SELECT {_CUSTOMER_COLUMNS} FROM customer_src),
+new AS (SELECT * FROM old WHERE c_customer_sk NOT IN (SELECT c_customer_sk FROM net)
+        UNION ALL SELECT {_CUSTOMER_COLUMNS} FROM net WHERE _action <> 'DELETE')
+SELECT n.*, 'INSERT' AS _action, false AS _is_update FROM new n WHERE n.c_customer_sk NOT IN (SELECT c_customer_sk FROM old)
+UNION ALL SELECT o.*, 'DELETE', false FROM old o WHERE o.c_customer_sk NOT IN (SELECT c_customer_sk FROM new)
+UNION ALL SELECT o.*, 'DELETE', true FROM old o JOIN new n USING (c_customer_sk) WHERE {_CUSTOMER_DIFFERS}
+UNION ALL SELECT n.*, 'INSERT', true FROM old o JOIN new n USING (c_customer_sk) WHERE {_CUSTOMER_DIFFERS}
+"""
+
+_SILVER_OF_IMAGES = """
+SELECT c_customer_sk AS customer_id, c_customer_id AS customer_ext_id, c_first_name AS first_name,
+       md5(c_email_address) AS email_address_hash, c_last_name AS last_name, c_preferred_cust_flag AS preferred_cust_flag,
+       c_birth_day AS birth_day, c_birth_month AS birth_month, c_birth_year AS birth_year, c_created_date AS created_date,
+       false AS is_deleted,
+       md5(coalesce(c_first_name, '') || coalesce(c_last_name, '') || coalesce(c_email_address, '')
+           || coalesce(c_preferred_cust_flag, '') || coalesce(CAST(c_birth_day AS VARCHAR), '')
+           || coalesce(CAST(c_birth_month AS VARCHAR), '') || coalesce(CAST(c_birth_year AS VARCHAR), '')
+           || coalesce(CAST(c_created_date AS VARCHAR), '')) AS attribute_hash
+FROM net WHERE _action <> 'DELETE'
+"""
+
+_START_SILVER = """
+SELECT c.c_customer_sk AS customer_id, c.c_customer_id AS customer_ext_id, c.c_first_name AS first_name,
+       md5(c.c_email_address) AS email_address_hash, c.c_last_name AS last_name,
+       c.c_preferred_cust_flag AS preferred_cust_flag, c.c_birth_day AS birth_day, c.c_birth_month AS birth_month,
+       c.c_birth_year AS birth_year, d.d_date AS created_date, false AS is_deleted,
+       md5(coalesce(c.c_first_name, '') || coalesce(c.c_last_name, '') || coalesce(c.c_email_address, '')
+           || coalesce(c.c_preferred_cust_flag, '') || coalesce(CAST(c.c_birth_day AS VARCHAR), '')
+           || coalesce(CAST(c.c_birth_month AS VARCHAR), '') || coalesce(CAST(c.c_birth_year AS VARCHAR), '')
+           || coalesce(CAST(d.d_date AS VARCHAR), '')) AS attribute_hash
+FROM customer_src c LEFT JOIN date_dim d ON c.c_first_sales_date_sk = d.d_date_sk
+WHERE c.c_customer_sk IS NOT NULL
+"""
+
+CATCH_UP_SILVER_CUSTOMER_SQL = f"""
+WITH net AS ({_CUSTOMER_NET}), start AS ({_START_SILVER})
+SELECT * FROM start WHERE customer_id NOT IN (SELECT c_customer_sk FROM net)
+UNION ALL {_SILVER_OF_IMAGES}
+UNION ALL SELECT s.* REPLACE (true AS is_deleted) FROM start s JOIN net n ON s.customer_id = n.c_customer_sk
+          WHERE n._action = 'DELETE'
+"""
+
+_DIM_COMPARE = (
+    "customer_ext_id", "first_name", "last_name", "email_address_hash", "preferred_cust_flag",
+    "birth_day", "birth_month", "birth_year", "created_date",
+)
+
+CATCH_UP_DIM_CUSTOMER_SQL = f"""
+WITH net AS ({_CUSTOMER_NET}), start AS ({_START_SILVER}), up AS ({_SILVER_OF_IMAGES}),
+changed AS (
+  SELECT u.* FROM up u LEFT JOIN start s ON u.customer_id = s.customer_id
+  WHERE s.customer_id IS NULL OR {" OR ".join(f"s.{c} IS DISTINCT FROM u.{c}" for c in _DIM_COMPARE)}),
+closing AS (
+  SELECT customer_id FROM start WHERE customer_id IN (SELECT c_customer_sk FROM net WHERE _action = 'DELETE')
+  UNION SELECT customer_id FROM changed WHERE customer_id IN (SELECT customer_id FROM start))
+SELECT s.customer_id, s.customer_ext_id, s.first_name, s.last_name, s.email_address_hash, s.preferred_cust_flag,
+       s.birth_day, s.birth_month, s.birth_year, s.created_date, CAST(s.created_date AS TIMESTAMP) AS from_dt,
+       CASE WHEN c.customer_id IS NULL THEN CAST(NULL AS TIMESTAMP) ELSE TIMESTAMP '2025-02-01 00:00:00' END AS to_dt,
+       c.customer_id IS NULL AS current_flag, s.attribute_hash
+FROM start s LEFT JOIN closing c ON s.customer_id = c.customer_id
+UNION ALL
+SELECT customer_id, customer_ext_id, first_name, last_name, email_address_hash, preferred_cust_flag, birth_day,
+       birth_month, birth_year, created_date, TIMESTAMP '2025-02-01 00:00:00', CAST(NULL AS TIMESTAMP), true,
+       attribute_hash
+FROM changed
+"""
