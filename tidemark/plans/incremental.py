@@ -7,6 +7,11 @@ the same result as running them one by one: per tick the silver tables first, th
 dimensions, then the fact, whose key checks see the dimensions as they are right after that
 tick.  The work is a fixed number of joins, aggregations and windows whatever the number of
 ticks, so a catch-up after a long stop costs about as much as one tick over the same changes.
+
+The per-batch intermediates (net changes per feed, type 2 version events, the sales changes with
+their key checks) are each used by several tables, so they are written once to the batch's work
+folder and read back, which computes them once and cuts their lineage; their size is bounded by
+the batch's changes, not by the tables.
 """
 
 from __future__ import annotations
@@ -30,6 +35,7 @@ from tidemark.operators.merge import (
 )
 from tidemark.plans import rules
 from tidemark.sources import schemas
+from tidemark.sources.tables import materialize
 
 SILVER_CUSTOMER = ("silver", "customer")
 SILVER_STORE = ("silver", "store")
@@ -79,10 +85,18 @@ def _timeline(spark, key: str) -> DataFrame:
 def apply_changes(
     state: dict[tuple[str, str], DataFrame],
     feeds: dict[str, DataFrame],
+    work: str,
     as_of: dt.datetime | None = None,
 ) -> BatchResult:
-    """New states of the tables touched by one batch of changes (see the module docstring)."""
+    """New states of the tables touched by one batch of changes (see the module docstring).
+
+    `work` is a folder owned by this batch for its intermediate results.
+    """
     spark = next(iter(state.values())).sparkSession
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, f"{work.rstrip('/')}/{name}")
+
     out = BatchResult()
     timelines = {
         "customer_id": _timeline(spark, "customer_id"),
@@ -98,11 +112,11 @@ def apply_changes(
         if feed not in feeds:
             continue
         nets = tick_nets(feeds[feed], rules.FEED_KEYS[feed], as_of)
-        tick_sets.append(nets.select("_tick"))
-        changes = project_changes(nets, columns, extra=["_as_of"])
+        changes = stage(project_changes(nets, columns, extra=["_as_of"]), f"{feed}_net")
+        tick_sets.append(changes.select("_tick"))
         before = state[silver_key]
         out.tables[silver_key] = soft_delete_upsert(before, changes, key)
-        events = scd2_events(before, changes, key, compare, values=list(columns))
+        events = stage(scd2_events(before, changes, key, compare, values=list(columns)), f"{feed}_events")
         out.tables[dim_key] = scd2_merge(state[dim_key], events, key)
         timelines[key[0]] = (
             events.filter(F.col("__open")).groupBy(*key).agg(F.min("_tick").alias("_tick")).withColumn("live", F.lit(True))
@@ -110,16 +124,16 @@ def apply_changes(
 
     if "item_changes" in feeds:
         nets = tick_nets(feeds["item_changes"], rules.FEED_KEYS["item_changes"], as_of)
-        tick_sets.append(nets.select("_tick"))
-        changes = project_changes(nets, rules.silver_item_columns())
+        changes = stage(project_changes(nets, rules.silver_item_columns()), "item_changes_net")
+        tick_sets.append(changes.select("_tick"))
         out.tables[SILVER_ITEM] = soft_delete_upsert(state[SILVER_ITEM], changes, rules.ITEM_KEY)
         out.tables[DIM_ITEM] = scd1_merge(state[DIM_ITEM], changes, rules.ITEM_KEY)
         timelines["item_id"] = changes.select("item_id", "_tick", F.col("_live").alias("live"))
 
     if "store_sales_changes" in feeds:
         nets = tick_nets(feeds["store_sales_changes"], rules.FEED_KEYS["store_sales_changes"], as_of)
-        tick_sets.append(nets.select("_tick"))
-        changes = project_changes(nets, rules.silver_sales_columns(), valid=rules.valid_sale())
+        changes = stage(project_changes(nets, rules.silver_sales_columns(), valid=rules.valid_sale()), "store_sales_changes_net")
+        tick_sets.append(changes.select("_tick"))
         out.tables[SILVER_SALES] = soft_delete_upsert(state[SILVER_SALES], changes, rules.SALE_KEY)
         fact_cols = rules.fact_columns_from_silver()
         flagged = changes.select("_tick", "_live", *[expr.alias(n) for n, expr in fact_cols.items()])
@@ -129,6 +143,7 @@ def apply_changes(
             ("store_id", DIM_STORE, "__has_store"),
         ):
             flagged = presence_at_tick(flagged, key, "_tick", state[dim], key, timelines[key], flag)
+        flagged = stage(flagged, "store_sales_checked")
         checks = ["__has_customer", "__has_item", "__has_store"]
         out.tables[FACT] = fact_merge(state[FACT], flagged, rules.SALE_KEY, checks=checks)
         out.tick_orphans = flagged.filter(

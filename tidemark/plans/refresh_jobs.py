@@ -44,11 +44,12 @@ def refreshed(spark: SparkSession, source_dir: str, feeds: Sequence[str] = FEEDS
     """Build the start state (or empty tables), then drain the given feeds through the refresh."""
     src = Sources(spark, source_dir)
     root = new_run_folder(spark, "refresh")
+    feed_paths = {f: src.feed_path(f) for f in feeds}
     if clean_slate:
-        start = incremental.empty_state(spark)
-    else:
-        start = bootstrap.build_start_state(src, Warehouse(spark, f"{root}/start"))
-    return run_refresh(spark, f"{root}/live", {f: src.feed_path(f) for f in feeds}, start)
+        return run_refresh(spark, f"{root}/live", feed_paths, incremental.empty_state(spark))
+    wh = Warehouse(spark, f"{root}/start")
+    start = bootstrap.build_start_state(src, wh)
+    return run_refresh(spark, f"{root}/live", feed_paths, start_paths={k: wh.path(*k) for k in start})
 
 
 def sync_silver_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -220,7 +221,8 @@ def generated_sales_to_fact(
     sales, _ = append_generated_sales_to(raw, src, n, as_of=as_of, seed=seed)
     feed_path = f"{root}/feeds/store_sales_changes"
     as_insert_changes(sales, as_of).write.mode("overwrite").parquet(feed_path)
-    versions = run_refresh(spark, f"{root}/live", {"store_sales_changes": feed_path}, start)
+    start_paths = {k: f"{root}/start/{k[0]}/{k[1]}" for k in start}
+    versions = run_refresh(spark, f"{root}/live", {"store_sales_changes": feed_path}, start_paths=start_paths)
     new_tickets = sales.select(F.col("ss_ticket_number").alias("ticket_number"))
     return versions.read(FACT).join(new_tickets, "ticket_number", "left_semi")
 

@@ -17,6 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from tidemark.plans.incremental import WRITE_ORDER, apply_changes
 from tidemark.sources import schemas
@@ -90,7 +91,7 @@ class Refresher:
 
     def apply(self, feeds: dict[str, DataFrame], batch_id: int, paths: dict, as_of: dt.datetime | None = None) -> None:
         state = self.versions.state()
-        result = apply_changes(state, feeds, as_of)
+        result = apply_changes(state, feeds, f"{self.root}/work/batch={batch_id}", as_of)
         new_paths = dict(paths)
         for key in WRITE_ORDER:
             if key in result.tables:
@@ -114,19 +115,24 @@ def start_refresh(
     start: dict[tuple[str, str], DataFrame] | None = None,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    start_paths: dict[tuple[str, str], str] | None = None,
 ) -> StreamingQuery:
     """Start (or resume) the refresh of the warehouse kept under `root`.
 
-    On the first start, `start` gives the eight silver and gold tables to begin from.  With
+    On the first start, `start` gives the eight silver and gold tables to begin from (copied into
+    the warehouse), or `start_paths` the folders where they are already written.  With
     `processing_time` (such as '1 minute') the query runs until stopped; without it, it
     processes what is available and stops.
     """
     refresher = Refresher(spark, root)
-    if start is not None:
+    if start is not None or start_paths is not None:
         try:
             refresher.versions.latest()
-        except Exception:
-            refresher.versions.initialize(start)
+        except AnalysisException:
+            if start_paths is not None:
+                refresher.versions.commit(-1, start_paths)
+            else:
+                refresher.versions.initialize(start)
     writer = (
         feed_stream(spark, feed_paths, max_files_per_trigger)
         .writeStream.foreachBatch(refresher)
@@ -142,9 +148,10 @@ def run_refresh(
     feed_paths: dict[str, str],
     start: dict[tuple[str, str], DataFrame] | None = None,
     max_files_per_trigger: int | None = None,
+    start_paths: dict[tuple[str, str], str] | None = None,
 ) -> TableVersions:
     """Process every available change and return the committed tables."""
-    q = start_refresh(spark, root, feed_paths, start, max_files_per_trigger=max_files_per_trigger)
+    q = start_refresh(spark, root, feed_paths, start, max_files_per_trigger=max_files_per_trigger, start_paths=start_paths)
     q.awaitTermination()
     versions = TableVersions(spark, root)
     versions.latest()
