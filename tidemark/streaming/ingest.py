@@ -62,12 +62,21 @@ class Lander:
             batch.unpersist()
 
 
-def land_change_feeds(spark: SparkSession, root: str, feed_paths: dict[str, str], max_files_per_trigger: int | None = None) -> None:
-    """Land every available change of the given feeds under `root`, then stop."""
+def land_change_feeds(
+    spark: SparkSession,
+    root: str,
+    feed_paths: dict[str, str],
+    max_files_per_trigger: int | None = None,
+    checkpoint: str | None = None,
+) -> None:
+    """Land every available change of the given feeds under `root`, then stop.
+
+    The stream's offsets live in `checkpoint` (default: <root>/_checkpoint).
+    """
     query = (
         feed_stream(spark, feed_paths, max_files_per_trigger)
         .writeStream.foreachBatch(Lander(spark, root))
-        .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
+        .option("checkpointLocation", checkpoint or f"{root.rstrip('/')}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
