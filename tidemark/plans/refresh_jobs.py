@@ -333,3 +333,24 @@ SELECT customer_id, customer_ext_id, first_name, last_name, email_address_hash,
        attribute_hash
 FROM changed
 """
+
+
+def refreshed_layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the eight silver and gold tables after the refresh, to compare layers."""
+    from tidemark.operators.relational import layer_counts
+    from tidemark.plans.incremental import WRITE_ORDER
+
+    versions = refreshed(spark, source_dir)
+    return layer_counts([(layer, name, versions.read((layer, name))) for layer, name in WRITE_ORDER])
+
+
+def refresh_task_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The refresh's own run log (one row per task and tick), dimension and fact tasks newest first."""
+    from tidemark.operators.audit import run_history
+    from tidemark.plans.monitoring import GOLD_TASKS
+
+    versions = refreshed(spark, source_dir)
+    log = spark.read.schema("name STRING, state STRING, scheduled_time TIMESTAMP_NTZ, batch_id BIGINT").parquet(
+        Refresher(spark, versions.root).run_log
+    )
+    return run_history(log, GOLD_TASKS, state="SUCCEEDED")
