@@ -17,6 +17,7 @@ the batch's changes, not by the tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -50,9 +51,20 @@ FACT = ("gold", "fact_store_sales")
 WRITE_ORDER = (SILVER_CUSTOMER, SILVER_STORE, SILVER_ITEM, SILVER_SALES, DIM_CUSTOMER, DIM_STORE, DIM_ITEM, FACT)
 
 
+@dataclass
+class PartUpdate:
+    """A merge that can run on a subset of a table: every row of the touched `keys`, and every new
+    image in `changes`, lies in the parts the subset is read from."""
+
+    keys: list[str]
+    changes: DataFrame
+    merge: Callable[[DataFrame], DataFrame]
+
+
 @dataclass
 class BatchResult:
     tables: dict[tuple[str, str], DataFrame] = field(default_factory=dict)
+    partial: dict[tuple[str, str], PartUpdate] = field(default_factory=dict)
     tick_orphans: DataFrame | None = None
     ticks: DataFrame | None = None
 
@@ -135,6 +147,9 @@ def apply_changes(
         changes = stage(project_changes(nets, rules.silver_sales_columns(), valid=rules.valid_sale()), "store_sales_changes_net")
         tick_sets.append(changes.select("_tick"))
         out.tables[SILVER_SALES] = soft_delete_upsert(state[SILVER_SALES], changes, rules.SALE_KEY)
+        out.partial[SILVER_SALES] = PartUpdate(
+            list(rules.SALE_KEY), changes, lambda table, c=changes: soft_delete_upsert(table, c, rules.SALE_KEY)
+        )
         fact_cols = rules.fact_columns_from_silver()
         flagged = changes.select("_tick", "_live", *[expr.alias(n) for n, expr in fact_cols.items()])
         for key, dim, flag in (
@@ -146,6 +161,9 @@ def apply_changes(
         flagged = stage(flagged, "store_sales_checked")
         checks = ["__has_customer", "__has_item", "__has_store"]
         out.tables[FACT] = fact_merge(state[FACT], flagged, rules.SALE_KEY, checks=checks)
+        out.partial[FACT] = PartUpdate(
+            list(rules.SALE_KEY), flagged, lambda table, c=flagged: fact_merge(table, c, rules.SALE_KEY, checks=checks)
+        )
         out.tick_orphans = flagged.filter(
             F.col("_live") & ~(F.col("__has_customer") & F.col("__has_item") & F.col("__has_store"))
         ).select(

@@ -157,9 +157,9 @@ def _catch_up_customers(spark: SparkSession, source_dir: str, at: dt.datetime) -
     date_dim = src.date_dim()
     wh = Warehouse(spark, f"{root}/start")
     silver = wh.write("silver", "customer", bootstrap.silver_customer(bootstrap.with_created_date(src.customer(), date_dim)))
-    dim = wh.write("gold", "dim_customer", bootstrap.dim_customer(silver))
+    wh.write("gold", "dim_customer", bootstrap.dim_customer(silver))
     refresher = Refresher(spark, f"{root}/live")
-    refresher.versions.initialize({SILVER_CUSTOMER: silver, DIM_CUSTOMER: dim})
+    refresher.versions.commit(-1, {SILVER_CUSTOMER: wh.path("silver", "customer"), DIM_CUSTOMER: wh.path("gold", "dim_customer")})
     refresher.apply({"customer_changes": src.feed("customer_changes")}, 0, refresher.versions.latest()[1], as_of=at)
     return refresher.versions
 

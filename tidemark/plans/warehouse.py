@@ -8,10 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources import schemas
-from tidemark.sources.tables import materialize, read_source, table_scan
+from tidemark.sources.tables import read_source, table_scan
 
-# Tables that are partitioned on disk, and by which columns.
-PARTITIONING = {("gold", "fact_store_sales"): ["sale_year", "sale_month"]}
+# Tables stored in month parts, each part a folder `_part=<yyyy-MM>` (`none` for no date).  A
+# refresh batch rewrites only the parts that hold old rows of the keys it touches or new images;
+# the other parts keep their files.
+PART_COLUMN = "_part"
+PARTS = {
+    ("gold", "fact_store_sales"): lambda: F.coalesce(F.date_format("sold_at", "yyyy-MM"), F.lit("none")),
+    ("silver", "store_sales"): lambda: F.coalesce(F.date_format("ss_sold_date", "yyyy-MM"), F.lit("none")),
+}
+
+
+def write_table(df: DataFrame, path: str, key: tuple[str, str]) -> None:
+    """Write a table, in month parts when it is stored that way."""
+    if key in PARTS:
+        df.withColumn(PART_COLUMN, PARTS[key]()).write.mode("overwrite").partitionBy(PART_COLUMN).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 DDL = {(layer, name): ddl for layer, name, ddl in schemas.WAREHOUSE_TABLES}
 
@@ -68,7 +82,7 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     def write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        materialize(df, self.path(layer, name), PARTITIONING.get((layer, name)))
+        write_table(df, self.path(layer, name), (layer, name))
         return self.read(layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tidemark.plans.incremental import WRITE_ORDER, apply_changes
+from tidemark.plans.warehouse import PARTS
 from tidemark.sources import schemas
 from tidemark.sources.tables import read_changes
 from tidemark.streaming.state import TableVersions
@@ -94,7 +95,9 @@ class Refresher:
         result = apply_changes(state, feeds, f"{self.root}/work/batch={batch_id}", as_of)
         new_paths = dict(paths)
         for key in WRITE_ORDER:
-            if key in result.tables:
+            if key in result.partial and key in PARTS:
+                new_paths[key] = self.write_parts(key, result.partial[key], state[key], batch_id)
+            elif key in result.tables:
                 new_paths[key] = self.versions.write(key, result.tables[key], batch_id)
         if result.tick_orphans is not None:
             result.tick_orphans.write.mode("overwrite").parquet(f"{self.orphan_log}/batch_id={batch_id}")
@@ -108,6 +111,24 @@ class Refresher:
         self.versions.commit(batch_id, new_paths)
 
 
+    def write_parts(self, key, update, table: DataFrame, batch_id: int) -> dict:
+        """Rewrite only the parts of `table` that hold old rows of touched keys or new images.
+
+        Finding those parts scans only the key and date columns of the table; the list of parts is
+        bounded by the number of months, and it is the only thing collected.
+        """
+        part = PARTS[key]()
+        touched = update.changes.select(*update.keys).distinct()
+        old = table.join(touched, update.keys, "left_semi").select(part.alias("p"))
+        new = update.changes.select(part.alias("p"))
+        affected = {r["p"] for r in old.unionByName(new).distinct().collect()}
+        merged = update.merge(self.versions.read(key, parts=affected))
+        written = self.versions.write(key, merged, batch_id)
+        current = self.versions.latest()[1][key]
+        kept = {p: f for p, f in current.items() if p not in affected}
+        return {**kept, **written}
+
+
 def start_refresh(
     spark: SparkSession,
     root: str,
@@ -128,7 +149,7 @@ def start_refresh(
     if start is not None or start_paths is not None:
         try:
             refresher.versions.latest()
-        except AnalysisException:
+        except (AnalysisException, FileNotFoundError):
             if start_paths is not None:
                 refresher.versions.commit(-1, start_paths)
             else:

@@ -1,26 +1,37 @@
 """Committed table versions of a continuously refreshed warehouse.
 
-Each batch writes every table it changes to a new folder named by the batch id, and then writes
-one commit record listing the folder of every table.  The latest commit record is the
+Each batch writes every table it changes to new folders named by the batch id, and then writes
+one commit record listing the folders of every table.  The latest commit record is the
 warehouse's state: a batch that fails before its commit leaves the previous state in force and
 is simply run again, and a batch that already has a commit record is skipped when it is
 replayed.  Nothing is overwritten while it can still be read.
+
+Tables stored in month parts (see `PARTS`) are recorded part by part, so a batch that touches
+a few months writes only those parts and the record points at older folders for the rest.
 """
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.warehouse import DDL, PARTITIONING, read_declared
-from tidemark.sources.tables import materialize
+from tidemark.plans.warehouse import DDL, PART_COLUMN, PARTS, read_declared, write_table
+from tidemark.sources import schemas
+
+RECORD = "layer STRING, name STRING, part STRING, path STRING, batch_id BIGINT"
+WHOLE = None  # the part name of a table stored in one folder
+
+Folders = dict[tuple[str, str], dict[str | None, str]]
 
 
 class TableVersions:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._latest: tuple[int, dict[tuple[str, str], str]] | None = None
+        self._latest: tuple[int, Folders] | None = None
 
     @property
     def commits(self) -> str:
@@ -30,37 +41,73 @@ class TableVersions:
         layer, name = key
         return f"{self.root}/tables/{layer}/{name}/batch={batch_id}"
 
-    def latest(self) -> tuple[int, dict[tuple[str, str], str]]:
-        """The id of the last committed batch and the folder of each table in it."""
+    def latest(self) -> tuple[int, Folders]:
+        """The id of the last committed batch and the folders of each table in it."""
         if self._latest is None:
-            records = self.spark.read.schema("layer STRING, name STRING, path STRING, batch_id BIGINT").json(self.commits)
+            records = self.spark.read.schema(RECORD).json(self.commits)
             last = records.agg(F.max("batch_id")).first()[0]
-            rows = records.filter(F.col("batch_id") == last).collect()
-            self._latest = (int(last), {(r["layer"], r["name"]): r["path"] for r in rows})
+            if last is None:
+                raise FileNotFoundError(f"no committed batch under {self.root}")
+            folders: Folders = {}
+            for r in records.filter(F.col("batch_id") == last).collect():
+                entry = folders.setdefault((r["layer"], r["name"]), {})
+                if r["path"] is not None:
+                    entry[r["part"]] = r["path"]
+            self._latest = (int(last), folders)
         return self._latest
 
-    def commit(self, batch_id: int, paths: dict[tuple[str, str], str]) -> None:
-        rows = [(layer, name, path) for (layer, name), path in sorted(paths.items())]
-        record = self.spark.createDataFrame(rows, "layer STRING, name STRING, path STRING")
+    def parts_of(self, folder: str, key: tuple[str, str]) -> dict[str | None, str]:
+        """The part folders of a table written in month parts under `folder`."""
+        files = self.spark.read.schema(DDL[key]).parquet(folder).inputFiles()
+        parts: dict[str | None, str] = {}
+        for f in files:
+            m = re.search(rf"/{PART_COLUMN}=([^/]+)/", f)
+            if m:
+                parts[unquote(m.group(1))] = f[: m.end() - 1]
+        return parts
+
+    def commit(self, batch_id: int, folders: dict) -> None:
+        """Record the folders of every table as the state after `batch_id`.
+
+        A value may be a folder path (a whole table, or a table in parts whose part folders are
+        listed from it) or a mapping of part to folder.
+        """
+        resolved: Folders = {}
+        for key, value in folders.items():
+            if isinstance(value, str):
+                resolved[key] = self.parts_of(value, key) if key in PARTS else {WHOLE: value}
+            else:
+                resolved[key] = dict(value)
+        rows = []
+        for (layer, name), parts in sorted(resolved.items()):
+            if not parts:
+                rows.append((layer, name, None, None))
+            for part, path in sorted(parts.items(), key=lambda kv: str(kv[0])):
+                rows.append((layer, name, part, path))
+        record = self.spark.createDataFrame(rows, "layer STRING, name STRING, part STRING, path STRING")
         record.coalesce(1).write.mode("overwrite").json(f"{self.commits}/batch_id={batch_id}")
-        self._latest = (batch_id, dict(paths))
+        self._latest = (batch_id, resolved)
 
     def initialize(self, tables: dict[tuple[str, str], DataFrame], batch_id: int = -1) -> None:
         """Write the start state as the commit before the first batch."""
-        paths = {}
-        for key, df in tables.items():
-            path = self.table_folder(key, batch_id)
-            materialize(df, path, PARTITIONING.get(key))
-            paths[key] = path
-        self.commit(batch_id, paths)
-
-    def write(self, key: tuple[str, str], df: DataFrame, batch_id: int) -> str:
+        self.commit(batch_id, {key: self.write(key, df, batch_id) for key, df in tables.items()})
+
+    def write(self, key: tuple[str, str], df: DataFrame, batch_id: int) -> dict[str | None, str]:
+        """Write a whole table (all its parts) for a batch; returns its folders."""
         path = self.table_folder(key, batch_id)
-        materialize(df, path, PARTITIONING.get(key))
-        return path
+        write_table(df, path, key)
+        return self.parts_of(path, key) if key in PARTS else {WHOLE: path}
 
-    def read(self, key: tuple[str, str], path: str | None = None) -> DataFrame:
-        return read_declared(self.spark, path or self.latest()[1][key], DDL[key])
+    def read(self, key: tuple[str, str], parts: set | None = None) -> DataFrame:
+        """A table of the latest commit, or only the given parts of a table stored in parts."""
+        folders = self.latest()[1][key]
+        if WHOLE in folders:
+            return read_declared(self.spark, folders[WHOLE], DDL[key])
+        paths = [p for part, p in folders.items() if parts is None or part in parts]
+        if not paths:
+            return self.spark.createDataFrame([], schemas.struct_type(DDL[key]))
+        df = self.spark.read.schema(DDL[key]).option("recursiveFileLookup", "true").parquet(*paths)
+        return df.select(*schemas.column_names(DDL[key]))
 
     def state(self) -> dict[tuple[str, str], DataFrame]:
-        return {key: self.read(key, path) for key, path in self.latest()[1].items()}
+        return {key: self.read(key) for key in self.latest()[1]}
