@@ -21,9 +21,15 @@ PARTS = {
 
 
 def write_table(df: DataFrame, path: str, key: tuple[str, str]) -> None:
-    """Write a table, in month parts when it is stored that way."""
+    """Write a table, in month parts when it is stored that way.
+
+    Before a write in parts the rows are rebalanced by part: adaptive execution keeps a part's
+    rows together, splits a large month into pieces of the advisory partition size and merges
+    small ones, so each part gets a few well-sized files instead of one file per task.
+    """
     if key in PARTS:
-        df.withColumn(PART_COLUMN, PARTS[key]()).write.mode("overwrite").partitionBy(PART_COLUMN).parquet(path)
+        parted = df.withColumn(PART_COLUMN, PARTS[key]()).hint("rebalance", PART_COLUMN)
+        parted.write.mode("overwrite").partitionBy(PART_COLUMN).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
 
