@@ -11,6 +11,7 @@ from tidemark.operators.history import as_of, integrity_violations, version_at
 from tidemark.operators.sampling import sample_n, sample_seeded
 from tidemark.plans import load_jobs, refresh_jobs
 from tidemark.plans.warehouse import Sources
+from tidemark.sources import schemas
 
 
 def test_hash_sample_does_not_depend_on_partitioning(spark, data_dir):
@@ -99,3 +100,38 @@ def test_integrity_violations(spark):
 
 def test_refreshed_dimensions_keep_the_version_rules(spark, data_dir):
     assert refresh_jobs.scd2_integrity_violations(spark, f"{data_dir}/sf0.01").count() == 0
+
+
+def test_point_in_time_reads_match_brute_force(spark, data_dir):
+    """as_of and version_at over the refreshed tables of the tick model, against plain Python."""
+    from model import Model, feeds
+
+    src = f"{data_dir}/sf0.001"
+    model = Model(src)
+    model.refresh(feeds(src))
+    tables = model.tables()
+    dim_cols = schemas.column_names(schemas.DIM_CUSTOMER)
+    fact_cols = schemas.column_names(schemas.FACT_STORE_SALES)
+    dim = spark.createDataFrame([tuple(r[c] for c in dim_cols) for r in tables["dim_customer"]], schemas.struct_type(schemas.DIM_CUSTOMER))
+    fact = spark.createDataFrame([tuple(r[c] for c in fact_cols) for r in tables["fact_store_sales"]], schemas.struct_type(schemas.FACT_STORE_SALES))
+
+    def valid(v, at):
+        return (v["from_dt"] is None or v["from_dt"] <= at) and (v["to_dt"] is None or at < v["to_dt"])
+
+    at = dt.datetime(2025, 1, 15)
+    expected = [v for v in tables["dim_customer"] if valid(v, at)]
+    assert_same_rows(as_dicts(as_of(dim, at)), expected, dim_cols)
+
+    by_key = {}
+    for v in tables["dim_customer"]:
+        by_key.setdefault(v["customer_id"], []).append(v)
+    expected_rows = []
+    for f in tables["fact_store_sales"]:
+        match = [v for v in by_key.get(f["customer_id"], []) if f["sold_at"] is not None and valid(v, f["sold_at"])]
+        assert len(match) <= 1
+        v = match[0] if match else {}
+        expected_rows.append(dict(f, customer_from_dt=v.get("from_dt"), first_name=v.get("first_name")))
+    got = version_at(fact, dim, "customer_id", "customer_id", "sold_at", {"customer_from_dt": "from_dt", "first_name": "first_name"})
+    assert_same_rows(as_dicts(got), expected_rows, fact_cols + ["customer_from_dt", "first_name"])
+    assert any(r["customer_from_dt"] is not None for r in expected_rows)
+

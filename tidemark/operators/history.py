@@ -27,7 +27,7 @@ def valid_at(from_col: str, to_col: str, at: Column) -> Column:
     """[from, to) contains `at`; a NULL from has no lower bound and a NULL to no upper bound."""
     lower = F.col(from_col).isNull() | (F.col(from_col) <= at)
     upper = F.col(to_col).isNull() | (at < F.col(to_col))
-    return lower & upper
+    return at.isNotNull() & lower & upper
 
 
 def as_of(dim: DataFrame, at: dt.datetime | str | Column, from_col: str = "from_dt", to_col: str = "to_dt") -> DataFrame:
@@ -62,6 +62,7 @@ def version_at(
     ts = F.col(fact_ts)
     cond = (
         (F.col(fact_key) == F.col(k))
+        & ts.isNotNull()
         & (F.col(f).isNull() | (F.col(f) <= ts))
         & (F.col(t).isNull() | (ts < F.col(t)))
     )
