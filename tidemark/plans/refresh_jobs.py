@@ -193,15 +193,36 @@ def snapshot_diff_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshot_diff(touched_old, touched_new, ["c_customer_sk"], cols)
 
 
+# The change feed that fills each raw table on a clean-slate start.
+FEED_OF_RAW_TABLE = {
+    "customer": "customer_changes",
+    "store_sales": "store_sales_changes",
+    "item": "item_changes",
+    "store": "store_changes",
+}
+
+
 def create_empty_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create the twelve tables empty with their declared columns; list them with column counts."""
+    """Create the twelve tables empty with their declared columns, for a clean-slate start.
+
+    Each row lists a table, its column count and folder.  For the raw tables it also checks that
+    the change feed which will fill them delivers every declared column with the declared type
+    (`feed_matches`), reading the feeds' own schemas.
+    """
+    src = Sources(spark, source_dir)
     wh = Warehouse(spark, new_run_folder(spark, "empty-warehouse"))
     rows = []
     for layer, name, ddl in schemas.WAREHOUSE_TABLES:
         table = wh.write(layer, name, spark.createDataFrame([], schemas.struct_type(ddl)))
-        rows.append((layer, name, len(table.columns), wh.path(layer, name)))
-    return spark.createDataFrame(rows, "layer STRING, table_name STRING, column_count INT, path STRING").withColumn(
-        "row_count", F.lit(0).cast("bigint")
+        matches = None
+        if layer == "bronze":
+            feed = spark.read.parquet(src.feed_path(FEED_OF_RAW_TABLE[name]))
+            delivered = {f.name: f.dataType for f in feed.schema.fields}
+            declared = schemas.struct_type(ddl).fields
+            matches = all(f.name in delivered and delivered[f.name] == f.dataType for f in declared)
+        rows.append((layer, name, len(table.columns), wh.path(layer, name), matches))
+    return spark.createDataFrame(
+        rows, "layer STRING, table_name STRING, column_count INT, path STRING, feed_matches BOOLEAN"
     )
 
 
