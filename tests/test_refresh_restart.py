@@ -18,7 +18,7 @@ from tidemark.streaming.refresh import FEEDS, run_refresh
 RANGES = (("2025-01-01", "2025-01-11"), ("2025-01-11", "2025-01-21"), ("2025-01-21", "2025-02-01"))
 
 
-def split_feeds(src: str) -> dict[str, str]:
+def split_feeds(src: str, ranges=RANGES) -> dict[str, str]:
     """Feed folders holding one file per commit-time range, written oldest first."""
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     con = duckdb.connect()
@@ -26,7 +26,7 @@ def split_feeds(src: str) -> dict[str, str]:
     for feed in FEEDS:
         folder = f"{out}/{feed}"
         os.makedirs(folder)
-        for i, (lo, hi) in enumerate(RANGES):
+        for i, (lo, hi) in enumerate(ranges):
             con.execute(
                 f"copy (select * from '{src}/{feed}.parquet' where _commit_ts >= TIMESTAMP '{lo}' "
                 f"and _commit_ts < TIMESTAMP '{hi}') to '{folder}/part-{i}.parquet' (format parquet)"
@@ -100,3 +100,13 @@ def test_replayed_batch_is_not_applied_twice(spark, small):
     again = run_refresh(spark, root, feed_paths, start_paths=starts, max_files_per_trigger=1)
     assert again.latest()[0] == len(RANGES) - 1
     check(spark, again, small)
+
+
+def test_many_small_batches_match_one_pass(spark, small):
+    days = [f"2025-01-{d:02d}" for d in range(1, 32, 3)] + ["2025-02-01"]
+    ranges = list(zip(days[:-1], days[1:]))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    versions = run_refresh(spark, root, split_feeds(small, ranges), start_paths=start_paths(spark, small), max_files_per_trigger=1)
+    # A window without any change gives an empty micro-batch, which commits nothing.
+    assert len(ranges) // 2 <= versions.latest()[0] <= len(ranges) - 1
+    check(spark, versions, small)
