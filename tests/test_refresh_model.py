@@ -85,3 +85,23 @@ def test_tied_changes_fail_the_refresh(spark, data_dir):
         Model(src).refresh(feeds(src))
     with pytest.raises(Exception, match="share the highest _seq"):
         refreshed(spark, src, FEEDS)
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        ("sync_silver_customer", "silver_customer"),
+        ("sync_dim_store", "dim_store"),
+        ("sync_dim_item", "dim_item"),
+        ("sync_silver_store_sales", "silver_store_sales"),
+    ],
+)
+def test_single_feed_jobs_match_model(spark, data_dir, job, table):
+    """A job that refreshes from one feed builds only the tables that feed needs, with the same result."""
+    from tidemark.plans import refresh_jobs
+
+    src = f"{data_dir}/sf0.001"
+    model = Model(src)
+    model.refresh(feeds(src))
+    df = getattr(refresh_jobs, job)(spark, src)
+    assert_same_rows(as_dicts(df), model.tables()[table], df.columns)

@@ -228,24 +228,43 @@ def put_gold(
     )
 
 
-def build_start_state(src: Sources, wh: Warehouse) -> dict[tuple[str, str], DataFrame]:
-    """Silver and gold over the whole source (no sample): the state incremental refreshes start from."""
+def build_start_state(
+    src: Sources, wh: Warehouse, tables: set[tuple[str, str]] | None = None
+) -> dict[tuple[str, str], DataFrame]:
+    """Silver and gold over the whole source (no sample): the state incremental refreshes start from.
+
+    With `tables`, only those tables (and the dimensions a fact needs) are written.
+    """
+    wanted = set(tables) if tables is not None else {(layer, name) for layer, name, _ in schemas.WAREHOUSE_TABLES if layer != "bronze"}
+    if ("gold", "fact_store_sales") in wanted:
+        wanted |= {("gold", "dim_customer"), ("gold", "dim_item"), ("gold", "dim_store"), ("silver", "store_sales")}
     date_dim, time_dim = src.date_dim(), src.time_dim()
+    silvers = {
+        "customer": lambda: silver_customer(with_created_date(src.customer(), date_dim)),
+        "store_sales": lambda: silver_store_sales(with_sold_date_time(src.store_sales(), date_dim, time_dim)),
+        "item": lambda: silver_item(src.item()),
+        "store": lambda: silver_store(src.store()),
+    }
+    dims = {"dim_customer": ("customer", dim_customer), "dim_item": ("item", dim_item), "dim_store": ("store", dim_store)}
     out: dict[tuple[str, str], DataFrame] = {}
-    s_customer = wh.write("silver", "customer", silver_customer(with_created_date(src.customer(), date_dim)))
-    s_sales = wh.write("silver", "store_sales", silver_store_sales(with_sold_date_time(src.store_sales(), date_dim, time_dim)))
-    s_item = wh.write("silver", "item", silver_item(src.item()))
-    s_store = wh.write("silver", "store", silver_store(src.store()))
-    out.update(
-        {
-            ("silver", "customer"): s_customer,
-            ("silver", "store_sales"): s_sales,
-            ("silver", "item"): s_item,
-            ("silver", "store"): s_store,
-        }
-    )
-    put_gold(wh, out, s_customer, s_sales, s_item, s_store)
-    return out
+    for name, build in silvers.items():
+        needs = ("silver", name) in wanted or any(
+            ("gold", d) in wanted for d, (base, _) in dims.items() if base == name
+        )
+        if needs:
+            out[("silver", name)] = wh.write("silver", name, build())
+    for d, (base, seed) in dims.items():
+        if ("gold", d) in wanted:
+            out[("gold", d)] = wh.write("gold", d, seed(out[("silver", base)]))
+    if ("gold", "fact_store_sales") in wanted:
+        out[("gold", "fact_store_sales")] = wh.write(
+            "gold",
+            "fact_store_sales",
+            fact_store_sales(
+                out[("silver", "store_sales")], out[("gold", "dim_customer")], out[("gold", "dim_item")], out[("gold", "dim_store")]
+            ),
+        )
+    return {k: v for k, v in out.items() if k in wanted}
 
 
 def warehouse_counts(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:

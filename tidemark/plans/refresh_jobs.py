@@ -48,10 +48,30 @@ def refreshed(spark: SparkSession, source_dir: str, feeds: Sequence[str] = FEEDS
     if clean_slate:
         return run_refresh(spark, f"{root}/live", feed_paths, incremental.empty_state(spark))
     wh = Warehouse(spark, f"{root}/start")
-    start = bootstrap.build_start_state(src, wh)
+    start = bootstrap.build_start_state(src, wh, tables_fed_by(feeds))
     return run_refresh(spark, f"{root}/live", feed_paths, start_paths={k: wh.path(*k) for k in start})
 
 
+# The silver and gold tables each feed changes: a feed touches its silver table and dimension;
+# the sales feed touches silver sales and the fact, whose key checks read the three dimensions.
+TABLES_OF_FEED = {
+    "customer_changes": {SILVER_CUSTOMER, DIM_CUSTOMER},
+    "store_changes": {SILVER_STORE, DIM_STORE},
+    "item_changes": {SILVER_ITEM, DIM_ITEM},
+    "store_sales_changes": {SILVER_SALES, FACT, DIM_CUSTOMER, DIM_ITEM, DIM_STORE},
+}
+
+
+def tables_fed_by(feeds: Sequence[str]) -> set[tuple[str, str]]:
+    """The tables a refresh over these feeds reads or writes; the fact also needs all dimensions."""
+    out: set[tuple[str, str]] = set()
+    for f in feeds:
+        out |= TABLES_OF_FEED[f]
+    if FACT in out:
+        out |= {SILVER_CUSTOMER, SILVER_STORE, SILVER_ITEM}
+    return out
+
+
 def sync_silver_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     return refreshed(spark, source_dir, CUSTOMER_FEEDS).read(SILVER_CUSTOMER)
 
