@@ -137,3 +137,23 @@ def test_unknown_action_fails(spark):
     changes = spark.createDataFrame([change(1, "A", "upsert", 5)], CHANGE_DDL)
     with pytest.raises(Exception, match="unknown change action"):
         tick_nets(changes, ("k",)).collect()
+
+
+def test_merge_into_first_true_clause_wins(spark):
+    from tidemark.operators.merge import match_changes, merge_into
+
+    target = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, "c", 30)], "k BIGINT, v STRING, n BIGINT")
+    source = spark.createDataFrame([(1, "a1", "U"), (2, "b1", "D"), (4, "d", "I"), (5, "e", "D"), (None, "x", "I")], "k BIGINT, v STRING, op STRING")
+    out = merge_into(
+        target,
+        source,
+        ["k"],
+        matched=[(F.col("s.op") == "D", "delete", None), (None, "update", {"v": F.col("s.v"), "n": F.col("t.n") + 1})],
+        not_matched=[(F.col("s.op") == "I", {"k": F.col("s.k"), "v": F.col("s.v"), "n": F.lit(0)})],
+    )
+    assert sorted((tuple(r) for r in out.collect()), key=repr) == sorted([(1, "a1", 11), (3, "c", 30), (4, "d", 0), (None, "x", 0)], key=repr)
+    dup = spark.createDataFrame([(1, "a", "U"), (1, "b", "U")], "k BIGINT, v STRING, op STRING")
+    with pytest.raises(Exception, match="duplicate keys"):
+        merge_into(target, dup, ["k"], matched=[(None, "update", {"v": F.col("s.v")})]).collect()
+    tagged = match_changes(target, source, ["k"], where=F.col("n") > 15)
+    assert sorted((r["k"], r["_matched"]) for r in tagged.collect() if r["k"] is not None) == [(1, False), (2, True), (4, False), (5, False)]

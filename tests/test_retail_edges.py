@@ -150,3 +150,16 @@ def test_fact_keeps_one_row_per_sale_over_two_customer_versions(spark, warehouse
     silver = result.tables[SILVER_SALES].filter(~F.col("is_deleted"))
     fact = bootstrap.fact_store_sales(silver, result.tables[DIM_CUSTOMER], result.tables[DIM_ITEM], result.tables[DIM_STORE])
     assert fact.filter(F.col("ticket_number") == 500).count() == 1
+
+
+def test_small_column_helpers(spark):
+    from tidemark.functions import batch_clock, cast_value, null_default
+
+    df = spark.createDataFrame([(None, "7"), (5, "x")], "n BIGINT, t STRING")
+    rows = df.select(null_default("n", ""), null_default("n", 0), cast_value("t", "BIGINT").alias("c")).collect()
+    assert [tuple(r[:2]) for r in rows] == [("", 0), ("5", 5)]
+    assert rows[0]["c"] == 7
+    with pytest.raises(Exception):
+        df.select(cast_value("t", "BIGINT")).collect()
+    fixed = dt.datetime(2025, 2, 1, 10, 30)
+    assert df.select(batch_clock(fixed)).distinct().collect()[0][0] == fixed

@@ -1,6 +1,9 @@
 """Column functions: hashing, text, dates and times, repeatable draws."""
 
 from tidemark.functions.columns import (
+    batch_clock,
+    cast_value,
+    null_default,
     assemble_timestamp,
     attribute_hash,
     clock_text,
@@ -19,6 +22,9 @@ from tidemark.functions.columns import (
 )
 
 __all__ = [
+    "batch_clock",
+    "cast_value",
+    "null_default",
     "assemble_timestamp",
     "attribute_hash",
     "clock_text",

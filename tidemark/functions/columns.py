@@ -110,3 +110,26 @@ def uniform_int(lo: int, hi: int, seed: int, tag: str, *keys: Column | str) -> C
 def ts_literal(value) -> Column:
     """A timestamp without time zone from a Python datetime or date, independent of any time zone."""
     return F.lit(value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()).cast("timestamp_ntz")
+
+
+def null_default(c: Column | str, value) -> Column:
+    """COALESCE with a default; a text default first turns the column into text, since a NULL
+    number coalesced with '' would otherwise fail to cast."""
+    col = to_text(c) if isinstance(value, str) else _col(c)
+    return F.coalesce(col, F.lit(value))
+
+
+def cast_value(c: Column | str, type_name: str) -> Column:
+    """CAST to a type such as BIGINT, DECIMAL(7,2) or BOOLEAN; with ANSI mode an overflow fails."""
+    return _col(c).cast(type_name)
+
+
+def batch_clock(as_of=None) -> Column:
+    """One timestamp for a whole batch: `as_of` when given, else the current time read once.
+
+    Reading the clock once, in the driver, gives every row and every table of a batch the same
+    time, unlike a per-row current_timestamp that a retried task could evaluate again later.
+    """
+    import datetime as _dt
+
+    return ts_literal(as_of or _dt.datetime.now().replace(microsecond=0))

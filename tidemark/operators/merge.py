@@ -239,3 +239,73 @@ def presence_at_tick(
         F.coalesce(last["l"], F.col("__before"), F.lit(False))
     )
     return joined.withColumn(flag, value).drop(k, "__before", "__tl")
+
+
+def match_changes(
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], where: Column | None = None, flag: str = "_matched"
+) -> DataFrame:
+    """Tag each change with whether its key exists in the target (optionally among rows passing
+    `where`, such as current versions only).  NULL keys never match; rows never multiply."""
+    rows = target if where is None else target.filter(where)
+    present = rows.select(*keys).distinct().withColumn(flag, F.lit(True))
+    tagged = changes.join(present, list(keys), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return tagged.select(*changes.columns, flag)
+
+
+def merge_into(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    matched: Sequence[tuple[Column | None, str, dict[str, Column] | None]] = (),
+    not_matched: Sequence[tuple[Column | None, dict[str, Column]]] = (),
+) -> DataFrame:
+    """A conditional MERGE returning the target's new rows.
+
+    `matched` clauses are (condition, 'update' or 'delete', new values) and `not_matched` clauses
+    are (condition, values to insert); conditions and values may refer to `t.<col>` (target) and
+    `s.<col>` (source), a None condition is always true, and the first true clause wins.  Matched
+    rows with no true clause and unmatched target rows are kept; unmatched source rows with no
+    true clause are dropped.  Duplicate source keys fail the job, as an ambiguous MERGE does.
+    The target streams through one left join with the source (one row per key).
+    """
+    columns = target.columns
+    w = Window.partitionBy(*keys)
+    checked = (
+        source.withColumn("__n", F.count(F.lit(1)).over(w))
+        .filter(F.when(F.col("__n") > 1, F.raise_error(F.lit("merge source has duplicate keys"))).isNull())
+        .drop("__n")
+        .withColumn("__in_source", F.lit(True))
+    )
+    t, s = target.alias("t"), checked.alias("s")
+    on = _and_all([F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys])
+    joined = t.join(s, on, "left")
+    is_matched = F.col("s.__in_source").isNotNull()
+    clause = F.lit(-1)
+    for i, (cond, _, _) in reversed(list(enumerate(matched))):
+        clause = F.when(is_matched & (F.lit(True) if cond is None else F.coalesce(cond, F.lit(False))), F.lit(i)).otherwise(clause)
+    picked = joined.withColumn("__clause", clause)
+    deletes = [i for i, (_, action, _) in enumerate(matched) if action == "delete"]
+    kept = picked.filter(~F.col("__clause").isin(deletes)) if deletes else picked
+    out_cols = []
+    for c in columns:
+        value = F.col(f"t.{c}")
+        for i, (_, action, values) in enumerate(matched):
+            if action == "update" and values and c in values:
+                value = F.when(F.col("__clause") == i, values[c]).otherwise(value)
+        out_cols.append(value.alias(c))
+    updated = kept.select(*out_cols)
+    if not not_matched:
+        return updated
+    fresh = s.join(target.alias("t"), on, "left_anti")
+    ins_clause = F.lit(-1)
+    for i, (cond, _) in reversed(list(enumerate(not_matched))):
+        ins_clause = F.when(F.lit(True) if cond is None else F.coalesce(cond, F.lit(False)), F.lit(i)).otherwise(ins_clause)
+    fresh = fresh.withColumn("__clause", ins_clause).filter(F.col("__clause") >= 0)
+    ins_cols = []
+    for c in columns:
+        value = F.lit(None).cast(target.schema[c].dataType)
+        for i, (_, values) in enumerate(not_matched):
+            if c in values:
+                value = F.when(F.col("__clause") == i, values[c].cast(target.schema[c].dataType)).otherwise(value)
+        ins_cols.append(value.alias(c))
+    return updated.unionByName(fresh.select(*ins_cols))
