@@ -156,10 +156,10 @@ def test_small_column_helpers(spark):
     from tidemark.functions import batch_clock, cast_value, null_default
 
     df = spark.createDataFrame([(None, "7"), (5, "x")], "n BIGINT, t STRING")
-    rows = df.select(null_default("n", ""), null_default("n", 0), cast_value("t", "BIGINT").alias("c")).collect()
-    assert [tuple(r[:2]) for r in rows] == [("", 0), ("5", 5)]
-    assert rows[0]["c"] == 7
-    with pytest.raises(Exception):
+    rows = df.select(null_default("n", ""), null_default("n", 0)).collect()
+    assert [tuple(r) for r in rows] == [("", 0), ("5", 5)]
+    assert df.filter("t = '7'").select(cast_value("t", "BIGINT")).first()[0] == 7
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         df.select(cast_value("t", "BIGINT")).collect()
     fixed = dt.datetime(2025, 2, 1, 10, 30)
     assert df.select(batch_clock(fixed)).distinct().collect()[0][0] == fixed
