@@ -110,3 +110,17 @@ def test_many_small_batches_match_one_pass(spark, small):
     # A window without any change gives an empty micro-batch, which commits nothing.
     assert len(ranges) // 2 <= versions.latest()[0] <= len(ranges) - 1
     check(spark, versions, small)
+
+
+def test_continuous_trigger_then_stop(spark, small):
+    """The refresh as a long-running query with a processing-time trigger, stopped after draining."""
+    from tidemark.streaming.refresh import start_refresh
+    from tidemark.streaming.state import TableVersions
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    query = start_refresh(spark, root, split_feeds(small), start_paths=start_paths(spark, small), processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    check(spark, TableVersions(spark, root), small)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.changes import apply_net_changes, net_changes, snapshot_diff, validate_actions, with_tick
 from tidemark.operators.history import as_of, current_rows, integrity_violations, version_at
-from tidemark.plans import bootstrap, incremental
+from tidemark.plans import bootstrap, incremental, load_jobs
 from tidemark.plans.incremental import (
     DIM_CUSTOMER,
     DIM_ITEM,
@@ -329,18 +329,7 @@ SELECT c_customer_sk AS customer_id, c_customer_id AS customer_ext_id, c_first_n
 FROM net WHERE _action <> 'DELETE'
 """
 
-_START_SILVER = """
-SELECT c.c_customer_sk AS customer_id, c.c_customer_id AS customer_ext_id, c.c_first_name AS first_name,
-       md5(c.c_email_address) AS email_address_hash, c.c_last_name AS last_name,
-       c.c_preferred_cust_flag AS preferred_cust_flag, c.c_birth_day AS birth_day, c.c_birth_month AS birth_month,
-       c.c_birth_year AS birth_year, d.d_date AS created_date, false AS is_deleted,
-       md5(coalesce(c.c_first_name, '') || coalesce(c.c_last_name, '') || coalesce(c.c_email_address, '')
-           || coalesce(c.c_preferred_cust_flag, '') || coalesce(CAST(c.c_birth_day AS VARCHAR), '')
-           || coalesce(CAST(c.c_birth_month AS VARCHAR), '') || coalesce(CAST(c.c_birth_year AS VARCHAR), '')
-           || coalesce(CAST(d.d_date AS VARCHAR), '')) AS attribute_hash
-FROM customer_src c LEFT JOIN date_dim d ON c.c_first_sales_date_sk = d.d_date_sk
-WHERE c.c_customer_sk IS NOT NULL
-"""
+_START_SILVER = load_jobs._SILVER_CUSTOMER
 
 CATCH_UP_SILVER_CUSTOMER_SQL = f"""
 WITH net AS ({_CUSTOMER_NET}), start AS ({_START_SILVER})
