@@ -329,7 +329,7 @@ SELECT c_customer_sk AS customer_id, c_customer_id AS customer_ext_id, c_first_n
 FROM net WHERE _action <> 'DELETE'
 """
 
-_START_SILVER = load_jobs._SILVER_CUSTOMER
+_START_SILVER = load_jobs.SILVER_CUSTOMER_SQL
 
 CATCH_UP_SILVER_CUSTOMER_SQL = f"""
 WITH net AS ({_CUSTOMER_NET}), start AS ({_START_SILVER})
