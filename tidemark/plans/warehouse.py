@@ -10,21 +10,36 @@ from pyspark.sql import functions as F
 from tidemark.sources import schemas
 from tidemark.sources.tables import read_source, table_scan
 
-# Tables stored in month parts, each part a folder `_part=<yyyy-MM>` (`none` for no date).  A
-# refresh batch rewrites only the parts that hold old rows of the keys it touches or new images;
-# the other parts keep their files.
+# Tables stored in parts, each part a folder `_part=<name>`.  A refresh batch rewrites only the
+# parts that hold old rows of the keys it touches or new images; the other parts keep their files.
+# The sales tables are parted by month (`none` for no date), which also suits reads by date.  The
+# customer, store and item tables are parted by a hash bucket of their key, so every version of
+# a key shares a part.  KEY_BUCKETS is fixed for a warehouse: changing it would move keys.
 PART_COLUMN = "_part"
+KEY_BUCKETS = 16
+
+
+def _key_bucket(key: str):
+    return lambda: F.lpad(F.pmod(F.xxhash64(F.col(key)), F.lit(KEY_BUCKETS)).cast("string"), 3, "0")
+
+
 PARTS = {
     ("gold", "fact_store_sales"): lambda: F.coalesce(F.date_format("sold_at", "yyyy-MM"), F.lit("none")),
     ("silver", "store_sales"): lambda: F.coalesce(F.date_format("ss_sold_date", "yyyy-MM"), F.lit("none")),
+    ("silver", "customer"): _key_bucket("customer_id"),
+    ("gold", "dim_customer"): _key_bucket("customer_id"),
+    ("silver", "store"): _key_bucket("store_id"),
+    ("gold", "dim_store"): _key_bucket("store_id"),
+    ("silver", "item"): _key_bucket("item_id"),
+    ("gold", "dim_item"): _key_bucket("item_id"),
 }
 
 
 def write_table(df: DataFrame, path: str, key: tuple[str, str]) -> None:
-    """Write a table, in month parts when it is stored that way.
+    """Write a table, in parts when it is stored that way.
 
     Before a write in parts the rows are rebalanced by part: adaptive execution keeps a part's
-    rows together, splits a large month into pieces of the advisory partition size and merges
+    rows together, splits a large part into pieces of the advisory partition size and merges
     small ones, so each part gets a few well-sized files instead of one file per task.
     """
     if key in PARTS:

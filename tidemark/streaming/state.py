@@ -6,8 +6,9 @@ warehouse's state: a batch that fails before its commit leaves the previous stat
 is simply run again, and a batch that already has a commit record is skipped when it is
 replayed.  Nothing is overwritten while it can still be read.
 
-Tables stored in month parts (see `PARTS`) are recorded part by part, so a batch that touches
-a few months writes only those parts and the record points at older folders for the rest.
+Tables stored in parts (see `PARTS`: months for the sales tables, key buckets for the others) are
+recorded part by part, so a batch that touches a few parts writes only those and the record
+points at older folders for the rest.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ class TableVersions:
         return self._latest
 
     def parts_of(self, folder: str, key: tuple[str, str]) -> dict[str | None, str]:
-        """The part folders of a table written in month parts under `folder`."""
+        """The part folders of a table written in parts under `folder`."""
         files = self.spark.read.schema(DDL[key]).parquet(folder).inputFiles()
         parts: dict[str | None, str] = {}
         for f in files:
