@@ -128,10 +128,8 @@ def apply_changes(
         tick_sets.append(changes.select("_tick"))
         before = state[silver_key]
         out.tables[silver_key] = soft_delete_upsert(before, changes, key)
-        out.partial[silver_key] = PartUpdate(list(key), changes, lambda t, c=changes, k=key: soft_delete_upsert(t, c, k))
         events = stage(scd2_events(before, changes, key, compare, values=list(columns)), f"{feed}_events")
         out.tables[dim_key] = scd2_merge(state[dim_key], events, key)
-        out.partial[dim_key] = PartUpdate(list(key), events, lambda t, e=events, k=key: scd2_merge(t, e, k))
         timelines[key[0]] = (
             events.filter(F.col("__open")).groupBy(*key).agg(F.min("_tick").alias("_tick")).withColumn("live", F.lit(True))
         )
@@ -141,9 +139,7 @@ def apply_changes(
         changes = stage(project_changes(nets, rules.silver_item_columns()), "item_changes_net")
         tick_sets.append(changes.select("_tick"))
         out.tables[SILVER_ITEM] = soft_delete_upsert(state[SILVER_ITEM], changes, rules.ITEM_KEY)
-        out.partial[SILVER_ITEM] = PartUpdate(list(rules.ITEM_KEY), changes, lambda t, c=changes: soft_delete_upsert(t, c, rules.ITEM_KEY))
         out.tables[DIM_ITEM] = scd1_merge(state[DIM_ITEM], changes, rules.ITEM_KEY)
-        out.partial[DIM_ITEM] = PartUpdate(list(rules.ITEM_KEY), changes, lambda t, c=changes: scd1_merge(t, c, rules.ITEM_KEY))
         timelines["item_id"] = changes.select("item_id", "_tick", F.col("_live").alias("live"))
 
     if "store_sales_changes" in feeds:
