@@ -151,3 +151,9 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = remove_repeated_passages(read_source(spark, sf_dir, "documents").select("doc_id", "text"))
     rest = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return out.select("doc_id", "n_words", "n_removed", F.sha2(rest, 256).alias("kept_sha256"))
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """`docs` without repeated passages; documents of which nothing is left go."""
+    out = remove_repeated_passages(docs)
+    return out.where("n_removed < n_words or n_removed = 0").select(*docs.columns)
