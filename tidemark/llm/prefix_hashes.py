@@ -29,8 +29,8 @@ BASES = (1000003, 998244353)
 #: Characters that decide whether a place is picked, and how many places a text has at least.
 AROUND = 8
 PLACES = 16
-#: Levels that mark a text's two ends, and its eighths.
-ENDS, EIGHTH = 64, 255
+#: Levels that mark a text's two ends, and its places at round numbers.
+ENDS, ROUND = 64, 255
 _RECORD = np.dtype([("at", "<u4"), ("level", "u1"), ("low", "<u4"), ("high", "<u4")])
 
 
@@ -90,7 +90,8 @@ def fingerprint(text: np.ndarray, powers: Powers) -> str:
 
     A place's level is the number of low zero bits in the hash of the characters before it; a text
     keeps the places of the highest level that leaves about 2 * PLACES of them, and its two ends.
-    Places at each eighth of the text serve to compare the beginnings of two texts of equal length.
+    Places at round numbers in its second half, 8 to 17 of them, tell how far two texts begin alike,
+    whatever is in them.
     """
     hashes = prefixes(text, powers)
     n = max(0, len(text) - AROUND)
@@ -103,16 +104,18 @@ def fingerprint(text: np.ndarray, powers: Powers) -> str:
     at = np.flatnonzero(mixed & np.uint64((1 << least) - 1) == 0)
     picked = mixed[at] | np.uint64(1 << 62)
     levels = np.log2((picked & (~picked + np.uint64(1))).astype(np.float64)).astype(np.uint8)
-    at = np.concatenate(([0], at + AROUND, [len(text)], len(text) * np.arange(1, 8) // 8))
+    step = 1 << max(0, len(text).bit_length() - 5)
+    even = np.arange(len(text) // 2 // step * step, len(text) + 1, step)
+    at = np.concatenate(([0], at + AROUND, [len(text)], even))
     records = np.zeros(len(at), dtype=_RECORD)
-    records["at"], records["level"] = at, np.concatenate(([ENDS], levels, [ENDS], [EIGHTH] * 7))
+    records["at"], records["level"] = at, np.concatenate(([ENDS], levels, [ENDS], [ROUND] * len(even)))
     records["low"], records["high"] = (h[at] for h in hashes)
     return f"{least}:" + base64.b64encode(records.tobytes()).decode()
 
 
 def _spans(records: np.ndarray, least: int, powers: Powers) -> tuple[np.ndarray, np.ndarray]:
     """Hash and length of each span between places of at least a level, told by the fingerprint alone."""
-    records = records[(records["level"] >= least) & (records["level"] != EIGHTH)]
+    records = records[(records["level"] >= least) & (records["level"] != ROUND)]
     at = records["at"].astype(np.int64)
     lengths = np.diff(at)
     out = lengths.astype(np.uint64)
@@ -125,7 +128,7 @@ def _spans(records: np.ndarray, least: int, powers: Powers) -> tuple[np.ndarray,
 def likeness(a: str, b: str, powers: Powers) -> float:
     """Share of the longer text, 0 to 1, that lies in spans which both fingerprints hold.
 
-    For texts of equal length it is at least the common beginning, to an eighth.
+    If more than half of the longer text is a common beginning, it is at least that, to a sixteenth.
     """
     if a == b:
         return 1.0
@@ -134,16 +137,13 @@ def likeness(a: str, b: str, powers: Powers) -> float:
     left, right = (np.frombuffer(base64.b64decode(x[2]), dtype=_RECORD) for x in marks)
     (x, nx), (y, ny) = _spans(left, least, powers), _spans(right, least, powers)
     longer = max(1, int(nx.sum()), int(ny.sum()))
-    common = 0
     hashes, place = np.unique(np.concatenate((x, y)), return_inverse=True)
     both = np.minimum(np.bincount(place[: len(x)], minlength=len(hashes)), np.bincount(place[len(x) :], minlength=len(hashes)))
     size = np.zeros(len(hashes), dtype=np.int64)
     size[place[: len(x)]] = nx
     common = int((both * size).sum())
-    if nx.sum() == ny.sum():
-        same = left[-7:] == right[-7:]
-        begin = 7 if same.all() else int(np.argmin(same))
-        common = max(common, int(left["at"][-8 + begin]) if begin else 0)
+    begins = set(left[left["level"] == ROUND].tolist()) & set(right[right["level"] == ROUND].tolist())
+    common = max([common, *(place[0] for place in begins)])
     return common / longer
 
 
@@ -172,7 +172,7 @@ def compare_with_next(docs: DataFrame, text: str = "text", key: str = "doc_id",
     # The first text of each range follows the last of the range before; one row for each range.
     firsts = dealt.groupBy("part").agg(F.min("key").alias("key"))
     order = [r["part"] for r in firsts.select("part").orderBy("part").collect()]
-    before = F.create_map(*[F.lit(x) for i, p in enumerate(order) for x in (p, order[i - 1])]) if order else F.lit(None)
+    before = F.create_map(*[F.lit(x) for i, p in enumerate(order) for x in (p, order[i - 1])]) if order else F.lit(None).cast("map<int,int>")
     heads = dealt.join(F.broadcast(firsts), (dealt.part == firsts.part) & dealt.key.eqNullSafe(firsts.key), "left_semi")
     heads = heads.groupBy("part").agg(F.min("text").alias("follows"))
     heads = heads.select(F.get(F.array(F.try_element_at(before, F.col("part"))), F.lit(0)).cast("int").alias("part"), "follows")
