@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators.changes import net_changes
 from tidemark.operators.merge import project_changes, scd1_merge, scd2_events, scd2_merge, soft_delete_upsert
 from tidemark.plans.incremental import tick_nets
 
@@ -157,3 +158,12 @@ def test_merge_into_first_true_clause_wins(spark):
         merge_into(target, dup, ["k"], matched=[(None, "update", {"v": F.col("s.v")})]).collect()
     tagged = match_changes(target, source, ["k"], where=F.col("n") > 15)
     assert sorted((r["k"], r["_matched"]) for r in tagged.collect() if r["k"] is not None) == [(1, False), (2, True), (4, False), (5, False)]
+
+
+def test_images_that_differ_only_in_where_a_null_stands_are_tied(spark):
+    rows = [(1, 5, None, "INSERT", 7), (1, None, 5, "INSERT", 7)]
+    changes = spark.createDataFrame(rows, "k int, a int, b int, _action string, _seq long")
+    with pytest.raises(Exception, match=r'highest _seq: \{"k":1\}'):
+        net_changes(changes, ["k"]).collect()
+    once = spark.createDataFrame([rows[0], rows[0]], changes.schema)
+    assert net_changes(once, ["k"]).count() == 1

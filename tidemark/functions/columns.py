@@ -132,4 +132,4 @@ def batch_clock(as_of=None) -> Column:
     """
     import datetime as _dt
 
-    return ts_literal(as_of or _dt.datetime.now().replace(microsecond=0))
+    return ts_literal(as_of or _dt.datetime.now(_dt.UTC).replace(microsecond=0, tzinfo=None))

@@ -44,7 +44,8 @@ def net_changes(changes: DataFrame, keys: Sequence[str], by: Sequence[str] = ())
     """
     data_cols = [c for c in changes.columns if c not in by]
     live = F.col("_action") != F.lit("DELETE")
-    h = F.xxhash64(*[F.col(c) for c in data_cols])
+    # The hash skips NULLs, so where they stand is hashed as well.
+    h = F.xxhash64(*[F.col(c) for c in data_cols], *[F.col(c).isNull() for c in data_cols])
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
@@ -65,7 +66,12 @@ def net_changes(changes: DataFrame, keys: Sequence[str], by: Sequence[str] = ())
     checked = agg.filter(
         F.when(
             conflict,
-            F.raise_error(F.lit("two different INSERT/UPDATE changes of one key share the highest _seq")),
+            F.raise_error(
+                F.concat(
+                    F.lit("two different INSERT/UPDATE changes of one key share the highest _seq: "),
+                    F.to_json(F.struct(*[F.col(k) for k in keys])),
+                )
+            ),
         ).isNull()
     )
     return checked.select(*[F.col(c) for c in by], *[F.col(f"__top.row.{c}").alias(c) for c in data_cols])

@@ -178,7 +178,7 @@ def append_generated_sales_to(
     raw tables, and return (sales, new customers) as written.  An unknown `customer_id` fails
     before anything is written; with `new_customer` a `customer_id` is ignored."""
     spark = raw.spark
-    as_of = as_of or dt.datetime.now().replace(microsecond=0)
+    as_of = as_of or dt.datetime.now(dt.UTC).replace(microsecond=0, tzinfo=None)
     seed = random.randrange(1 << 31) if seed is None else seed
     work = new_run_folder(spark, "generated")
     customers = raw.customers()
@@ -217,7 +217,7 @@ def as_insert_changes(rows: DataFrame, commit_ts: dt.datetime) -> DataFrame:
         "*",
         F.lit("INSERT").alias("_action"),
         F.lit(False).alias("_is_update"),
-        F.unix_micros(ts_literal(commit_ts).cast("timestamp")).alias("_seq"),
+        F.lit((commit_ts - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)).cast("long").alias("_seq"),
         ts.alias("_commit_ts"),
     )
 
