@@ -66,7 +66,7 @@ class BatchResult:
     tables: dict[tuple[str, str], DataFrame] = field(default_factory=dict)
     partial: dict[tuple[str, str], PartUpdate] = field(default_factory=dict)
     tick_orphans: DataFrame | None = None
-    ticks: DataFrame | None = None
+    ticks: DataFrame | None = None  # the ticks (`_tick`) of each feed (`_feed`)
 
 
 def tick_nets(changes: DataFrame, keys: tuple[str, ...], as_of: dt.datetime | None = None) -> DataFrame:
@@ -125,7 +125,7 @@ def apply_changes(
             continue
         nets = tick_nets(feeds[feed], rules.FEED_KEYS[feed], as_of)
         changes = stage(project_changes(nets, columns, extra=["_as_of"]), f"{feed}_net")
-        tick_sets.append(changes.select("_tick"))
+        tick_sets.append(changes.select("_tick", F.lit(feed).alias("_feed")))
         before = state[silver_key]
         out.tables[silver_key] = soft_delete_upsert(before, changes, key)
         events = stage(scd2_events(before, changes, key, compare, values=list(columns)), f"{feed}_events")
@@ -137,7 +137,7 @@ def apply_changes(
     if "item_changes" in feeds:
         nets = tick_nets(feeds["item_changes"], rules.FEED_KEYS["item_changes"], as_of)
         changes = stage(project_changes(nets, rules.silver_item_columns()), "item_changes_net")
-        tick_sets.append(changes.select("_tick"))
+        tick_sets.append(changes.select("_tick", F.lit("item_changes").alias("_feed")))
         out.tables[SILVER_ITEM] = soft_delete_upsert(state[SILVER_ITEM], changes, rules.ITEM_KEY)
         out.tables[DIM_ITEM] = scd1_merge(state[DIM_ITEM], changes, rules.ITEM_KEY)
         timelines["item_id"] = changes.select("item_id", "_tick", F.col("_live").alias("live"))
@@ -145,7 +145,7 @@ def apply_changes(
     if "store_sales_changes" in feeds:
         nets = tick_nets(feeds["store_sales_changes"], rules.FEED_KEYS["store_sales_changes"], as_of)
         changes = stage(project_changes(nets, rules.silver_sales_columns(), valid=rules.valid_sale()), "store_sales_changes_net")
-        tick_sets.append(changes.select("_tick"))
+        tick_sets.append(changes.select("_tick", F.lit("store_sales_changes").alias("_feed")))
         out.tables[SILVER_SALES] = soft_delete_upsert(state[SILVER_SALES], changes, rules.SALE_KEY)
         out.partial[SILVER_SALES] = PartUpdate(
             list(rules.SALE_KEY), changes, lambda table, c=changes: soft_delete_upsert(table, c, rules.SALE_KEY)

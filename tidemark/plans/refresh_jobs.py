@@ -375,12 +375,9 @@ def refreshed_layer_row_counts(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def refresh_task_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The refresh's own run log (one row per task and tick), dimension and fact tasks newest first."""
+    """The refresh's own run log (one row for each task that ran for a tick), dimension and fact tasks newest first."""
     from tidemark.operators.audit import run_history
     from tidemark.plans.monitoring import GOLD_TASKS
 
     versions = refreshed(spark, source_dir)
-    log = spark.read.schema("name STRING, state STRING, scheduled_time TIMESTAMP_NTZ, batch_id BIGINT").parquet(
-        Refresher(spark, versions.root).run_log
-    )
-    return run_history(log, GOLD_TASKS, state="SUCCEEDED")
+    return run_history(Refresher(spark, versions.root).runs(), GOLD_TASKS, state="SUCCEEDED")

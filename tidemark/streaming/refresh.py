@@ -1,46 +1,85 @@
 """Continuous refresh of silver and gold from the four change feeds (Structured Streaming).
 
-The four feeds are read as file streams with declared schemas and unioned into one stream with
-a feed tag, so one checkpoint holds the offsets of all four and every micro-batch sees the
-changes of all feeds in commit order.  `foreachBatch` hands each micro-batch to
-`apply_changes`, which applies its ticks in time order; the new table states are written to
-folders named by the batch id and published by a commit record (see `TableVersions`).  A replay
-of a committed batch is skipped, a batch that failed half-way is redone from the last commit,
-and ticks get their as-of time from the data, so restarts give the same tables.
+The feeds are read as file streams and unioned into one, so one checkpoint holds the offsets of all
+four.  Each micro-batch is first landed as it came.  Landed changes are then applied by complete
+minutes (ticks), in time order across all feeds, so the tables don't depend on which files came
+together.  A run that drains the feeds applies everything at its end.  A continuous run holds back
+the newest minutes, and the next drain applies what is still held.
+
+A change may come after its minute was applied.  It is still applied if no change of its key from
+that minute or later has been; otherwise it would undo a newer one, so it is kept in
+`late_changes` and not applied.
+
+New table states are written to folders named by the commit and published by a commit record (see
+`TableVersions`), which also says how far the landed changes are applied.  A replayed batch that a
+commit covers is skipped, and work that failed half-way is redone from the last commit.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from tidemark.plans.incremental import WRITE_ORDER, apply_changes
+from tidemark.operators.changes import with_tick
+from tidemark.plans.incremental import (
+    DIM_CUSTOMER,
+    DIM_ITEM,
+    DIM_STORE,
+    FACT,
+    SILVER_CUSTOMER,
+    SILVER_ITEM,
+    SILVER_SALES,
+    SILVER_STORE,
+    WRITE_ORDER,
+    apply_changes,
+)
+from tidemark.plans.rules import FEED_KEYS
 from tidemark.plans.warehouse import PARTS
 from tidemark.sources import schemas
 from tidemark.sources.tables import read_changes
-from tidemark.streaming.state import TableVersions
+from tidemark.streaming.state import Progress, TableVersions
 
 log = logging.getLogger(__name__)
 
 FEEDS = ("customer_changes", "store_changes", "item_changes", "store_sales_changes")
 
-# The refresh tasks that log one run per tick, in the order they run.
-TASKS = (
-    "ROOT_PROCESS_DATA",
-    "TASK_PROCESS_STAGE_CUSTOMER",
-    "TASK_PROCESS_STAGE_STORE",
-    "TASK_PROCESS_STAGE_ITEM",
-    "TASK_PROCESS_STAGE_STORE_SALES",
-    "TASK_PROCESS_DIM_CUSTOMER",
-    "TASK_PROCESS_DIM_STORE",
-    "TASK_PROCESS_DIM_ITEM",
-    "TASK_PROCESS_FACT_STORE_SALES",
-)
+# The task that the run log names for each table, and the one that stands for the whole tick.
+ROOT_TASK = "ROOT_PROCESS_DATA"
+TASKS = {
+    SILVER_CUSTOMER: "TASK_PROCESS_STAGE_CUSTOMER",
+    SILVER_STORE: "TASK_PROCESS_STAGE_STORE",
+    SILVER_ITEM: "TASK_PROCESS_STAGE_ITEM",
+    SILVER_SALES: "TASK_PROCESS_STAGE_STORE_SALES",
+    DIM_CUSTOMER: "TASK_PROCESS_DIM_CUSTOMER",
+    DIM_STORE: "TASK_PROCESS_DIM_STORE",
+    DIM_ITEM: "TASK_PROCESS_DIM_ITEM",
+    FACT: "TASK_PROCESS_FACT_STORE_SALES",
+}
+FEED_OF_TABLE = {
+    SILVER_CUSTOMER: "customer_changes",
+    SILVER_STORE: "store_changes",
+    SILVER_ITEM: "item_changes",
+    SILVER_SALES: "store_sales_changes",
+    DIM_CUSTOMER: "customer_changes",
+    DIM_STORE: "store_changes",
+    DIM_ITEM: "item_changes",
+    FACT: "store_sales_changes",
+}
+RUN_LOG = "name STRING, state STRING, scheduled_time TIMESTAMP_NTZ, query_start_time TIMESTAMP_NTZ, completed_time TIMESTAMP_NTZ"
+
+# Landed changes have the columns of all feeds.
+_COLUMNS = dict(pair for ddl in schemas.FEED_SCHEMAS.values() for pair in schemas.columns(ddl))
+LANDED = ", ".join(f"{n} {t}" for n, t in _COLUMNS.items()) + ", _feed STRING, _tick TIMESTAMP_NTZ, batch_id BIGINT"
+
+
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 def feed_stream(spark: SparkSession, feed_paths: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,11 +95,16 @@ def feed_stream(spark: SparkSession, feed_paths: dict[str, str], max_files_per_t
 
 
 class Refresher:
-    """The per-micro-batch work of the refresh: apply, write in order, log, commit."""
+    """Lands each micro-batch and applies the landed changes by complete minutes.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `hold` is how many minutes before the newest change, over all feeds, are still waited for;
+    without it, micro-batches are only landed, and `apply_landed` applies them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, hold: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.hold = hold
         self.versions = TableVersions(spark, self.root)
 
     @property
@@ -71,45 +115,109 @@ class Refresher:
     def orphan_log(self) -> str:
         return f"{self.root}/tick_orphans"
 
+    @property
+    def changes(self) -> str:
+        return f"{self.root}/changes"
+
+    @property
+    def late_changes(self) -> str:
+        return f"{self.root}/late_changes"
+
+    def runs(self) -> DataFrame:
+        """The run log: the tasks that ran for each tick, and those that failed."""
+        return self.spark.read.schema(f"{RUN_LOG}, batch_id BIGINT").parquet(self.run_log)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        last, paths = self.versions.latest()
-        if batch_id <= last:
+        if batch_id <= self.versions.progress().landed:
             log.info("batch %s already committed; skipped", batch_id)
             return
-        batch = batch.persist()
+        with_tick(batch).write.mode("overwrite").parquet(f"{self.changes}/batch_id={batch_id}")
+        if self.hold is not None:
+            self.apply_landed(self.hold)
+
+    def apply_landed(self, hold: int | None = None) -> None:
+        """Apply the landed changes of all minutes, or of those more than `hold` before the newest."""
+        last, paths = self.versions.latest()
+        done = self.versions.progress()
         try:
-            present = {r["_feed"] for r in batch.groupBy("_feed").count().collect()}
-            feeds = {
-                name: batch.filter(F.col("_feed") == name).select(*schemas.column_names(schemas.FEED_SCHEMAS[name]))
-                for name in FEEDS
-                if name in present
-            }
-            if not feeds:
-                return
-            self.apply(feeds, batch_id, paths)
-        finally:
-            batch.unpersist()
-
-    def apply(self, feeds: dict[str, DataFrame], batch_id: int, paths: dict, as_of: dt.datetime | None = None) -> None:
-        state = self.versions.state()
-        result = apply_changes(state, feeds, f"{self.root}/work/batch={batch_id}", as_of)
-        new_paths = dict(paths)
-        for key in WRITE_ORDER:
-            if key in result.partial and key in PARTS:
-                new_paths[key] = self.write_parts(key, result.partial[key], state[key], batch_id)
-            elif key in result.tables:
-                new_paths[key] = self.versions.write(key, result.tables[key], batch_id)
-        if result.tick_orphans is not None:
-            result.tick_orphans.write.mode("overwrite").parquet(f"{self.orphan_log}/batch_id={batch_id}")
-        if result.ticks is not None:
-            runs = result.ticks.select(
-                F.explode(F.array(*[F.lit(t) for t in TASKS])).alias("name"),
-                F.lit("SUCCEEDED").alias("state"),
-                F.col("_tick").alias("scheduled_time"),
-            )
-            runs.write.mode("overwrite").parquet(f"{self.run_log}/batch_id={batch_id}")
-        self.versions.commit(batch_id, new_paths)
+            landed = self.spark.read.schema(LANDED).parquet(self.changes)
+        except AnalysisException:  # nothing has landed yet
+            return
+        waiting = landed.filter(F.col("batch_id") >= done.first_open)
+        if done.tick is not None:
+            waiting = waiting.filter((F.col("batch_id") > done.landed) | (F.col("_tick") > F.lit(done.tick)))
+        newest, seen = waiting.agg(F.max("_tick"), F.max("batch_id")).first()
+        if newest is None:
+            return
+        upto = newest if hold is None else newest - dt.timedelta(minutes=hold + 1)
+        upto = max(upto, done.tick or upto)
+        ready = waiting.filter(F.col("_tick") <= F.lit(upto))
+        oldest = dict(ready.groupBy("_feed").agg(F.min("_tick")).collect())
+        if not oldest:
+            return
+
+        feeds, late = {}, []
+        for name in FEEDS:
+            if name not in oldest:
+                continue
+            rows = ready.filter(F.col("_feed") == name)
+            if done.tick is not None and oldest[name] <= done.tick:
+                applied = landed.filter(
+                    (F.col("_feed") == name)
+                    & (F.col("batch_id") <= done.landed)
+                    & F.col("_tick").between(F.lit(oldest[name]), F.lit(done.tick))
+                )
+                applied = applied.groupBy(*FEED_KEYS[name]).agg(F.max("_tick").alias("__applied"))
+                rows = rows.join(applied, list(FEED_KEYS[name]), "left")
+                undoes = F.coalesce(F.col("_tick") <= F.col("__applied"), F.lit(False))
+                late.append(rows.filter(undoes).select(*landed.drop("batch_id").columns))
+                rows = rows.filter(~undoes)
+            feeds[name] = rows.select(*schemas.column_names(schemas.FEED_SCHEMAS[name]))
+        if late:
+            reduce(DataFrame.unionByName, late).write.mode("overwrite").parquet(f"{self.late_changes}/batch_id={last + 1}")
+        held = None if hold is None else waiting.filter(F.col("_tick") > F.lit(upto)).agg(F.min("batch_id")).first()[0]
+        progress = Progress(upto, max(seen, done.landed), seen + 1 if held is None else held)
+        self.apply(feeds, last + 1, paths, progress=progress)
 
+    def apply(
+        self,
+        feeds: dict[str, DataFrame],
+        batch_id: int,
+        paths: dict,
+        as_of: dt.datetime | None = None,
+        progress: Progress = Progress(),
+    ) -> None:
+        """Apply changes to the last commit's tables and commit the result as `batch_id`."""
+        begun = started = utc_now()
+        task, runs = ROOT_TASK, []
+        try:
+            state = self.versions.state()
+            result = apply_changes(state, feeds, f"{self.root}/work/batch={batch_id}", as_of)
+            new_paths = dict(paths)
+            for key in WRITE_ORDER:
+                if key not in result.tables:
+                    continue
+                task, started = TASKS[key], utc_now()
+                if key in result.partial and key in PARTS:
+                    new_paths[key] = self.write_parts(key, result.partial[key], state[key], batch_id)
+                else:
+                    new_paths[key] = self.versions.write(key, result.tables[key], batch_id)
+                runs.append((FEED_OF_TABLE[key], task, started, utc_now()))
+            task, started = ROOT_TASK, begun
+            if result.tick_orphans is not None:
+                result.tick_orphans.write.mode("overwrite").parquet(f"{self.orphan_log}/batch_id={batch_id}")
+            self.versions.commit(batch_id, new_paths, progress)
+        except Exception:
+            failed = [(task, "FAILED", progress.tick or as_of, started, utc_now())]
+            self.spark.createDataFrame(failed, RUN_LOG).write.mode("append").parquet(f"{self.run_log}/batch_id={batch_id}")
+            raise
+        if result.ticks is not None:
+            runs += [(feed, ROOT_TASK, begun, utc_now()) for feed in feeds]
+            tasks = self.spark.createDataFrame(runs, "_feed STRING, name STRING, query_start_time TIMESTAMP_NTZ, completed_time TIMESTAMP_NTZ")
+            ran = result.ticks.join(tasks, "_feed").groupBy("name", F.col("_tick").alias("scheduled_time"))
+            ran = ran.agg(F.min("query_start_time").alias("query_start_time"), F.max("completed_time").alias("completed_time"))
+            ran = ran.withColumn("state", F.lit("SUCCEEDED")).select(*schemas.column_names(RUN_LOG))
+            ran.write.mode("append").parquet(f"{self.run_log}/batch_id={batch_id}")
 
     def write_parts(self, key, update, table: DataFrame, batch_id: int) -> dict:
         """Rewrite only the parts of `table` that hold old rows of touched keys or new images.
@@ -129,38 +237,43 @@ class Refresher:
         return {**kept, **written}
 
 
+def _start(refresher: Refresher, feed_paths: dict[str, str], start, start_paths, max_files_per_trigger, **trigger) -> StreamingQuery:
+    if start is not None or start_paths is not None:
+        try:
+            refresher.versions.latest()
+        except (AnalysisException, FileNotFoundError):
+            if start_paths is not None:
+                refresher.versions.commit(-1, start_paths)
+            else:
+                refresher.versions.initialize(start)
+    return (
+        feed_stream(refresher.spark, feed_paths, max_files_per_trigger)
+        .writeStream.foreachBatch(refresher)
+        .option("checkpointLocation", f"{refresher.root}/_checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
+
+
 def start_refresh(
     spark: SparkSession,
     root: str,
     feed_paths: dict[str, str],
     start: dict[tuple[str, str], DataFrame] | None = None,
-    processing_time: str | None = None,
+    processing_time: str = "1 minute",
     max_files_per_trigger: int | None = None,
     start_paths: dict[tuple[str, str], str] | None = None,
+    hold: int = 5,
 ) -> StreamingQuery:
-    """Start (or resume) the refresh of the warehouse kept under `root`.
+    """Start (or resume) the continuous refresh of the warehouse kept under `root`.
 
     On the first start, `start` gives the eight silver and gold tables to begin from (copied into
-    the warehouse), or `start_paths` the folders where they are already written.  With
-    `processing_time` (such as '1 minute') the query runs until stopped; without it, it
-    processes what is available and stops.
+    the warehouse), or `start_paths` the folders where they are already written.  The query runs
+    until stopped.  A minute is applied once a change more than `hold` minutes younger has come in
+    any feed; `run_refresh` applies the rest.
     """
-    refresher = Refresher(spark, root)
-    if start is not None or start_paths is not None:
-        try:
-            refresher.versions.latest()
-        except (AnalysisException, FileNotFoundError):
-            if start_paths is not None:
-                refresher.versions.commit(-1, start_paths)
-            else:
-                refresher.versions.initialize(start)
-    writer = (
-        feed_stream(spark, feed_paths, max_files_per_trigger)
-        .writeStream.foreachBatch(refresher)
-        .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
-    )
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
+    refresher = Refresher(spark, root, hold)
+    return _start(refresher, feed_paths, start, start_paths, max_files_per_trigger, processingTime=processing_time)
 
 
 def run_refresh(
@@ -170,10 +283,14 @@ def run_refresh(
     start: dict[tuple[str, str], DataFrame] | None = None,
     max_files_per_trigger: int | None = None,
     start_paths: dict[tuple[str, str], str] | None = None,
+    hold: int | None = None,
 ) -> TableVersions:
-    """Process every available change and return the committed tables."""
-    q = start_refresh(spark, root, feed_paths, start, max_files_per_trigger=max_files_per_trigger, start_paths=start_paths)
-    q.awaitTermination()
-    versions = TableVersions(spark, root)
-    versions.latest()
-    return versions
+    """Process every available change and return the committed tables.
+
+    If runs follow each other while feeds are still being written, `hold` leaves that many of the
+    newest minutes, and the newest itself, to the next run.
+    """
+    refresher = Refresher(spark, root)
+    _start(refresher, feed_paths, start, start_paths, max_files_per_trigger, availableNow=True).awaitTermination()
+    refresher.apply_landed(hold)
+    return refresher.versions

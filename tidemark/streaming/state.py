@@ -12,7 +12,9 @@ a few months writes only those parts and the record points at older folders for
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +23,28 @@ from pyspark.sql import functions as F
 from tidemark.plans.warehouse import DDL, PART_COLUMN, PARTS, read_declared, write_table
 from tidemark.sources import schemas
 
-RECORD = "layer STRING, name STRING, part STRING, path STRING, batch_id BIGINT"
+FOLDER = "layer STRING, name STRING, part STRING, path STRING"
+PROGRESS = "tick TIMESTAMP_NTZ, landed BIGINT, first_open BIGINT"
+RECORD = f"{FOLDER}, {PROGRESS}, batch_id BIGINT"
 WHOLE = None  # the part name of a table stored in one folder
 
 Folders = dict[tuple[str, str], dict[str | None, str]]
 
 
+class Progress(NamedTuple):
+    """Which landed changes the tables hold."""
+
+    tick: dt.datetime | None = None  # the last minute that was applied
+    landed: int = -1  # the last landed batch that was looked at
+    first_open: int = 0  # the first landed batch that may hold changes of later minutes
+
+
 class TableVersions:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._latest: tuple[int, Folders] | None = None
+        self._progress = Progress()
 
     @property
     def commits(self) -> str:
@@ -50,12 +63,18 @@ class TableVersions:
                 raise FileNotFoundError(f"no committed batch under {self.root}")
             folders: Folders = {}
             for r in records.filter(F.col("batch_id") == last).collect():
+                self._progress = Progress(r["tick"], r["landed"], r["first_open"])
                 entry = folders.setdefault((r["layer"], r["name"]), {})
                 if r["path"] is not None:
                     entry[r["part"]] = r["path"]
             self._latest = (int(last), folders)
         return self._latest
 
+    def progress(self) -> Progress:
+        """How far the landed changes are applied in the last commit."""
+        self.latest()
+        return self._progress
+
     def parts_of(self, folder: str, key: tuple[str, str]) -> dict[str | None, str]:
         """The part folders of a table written in month parts under `folder`."""
         files = self.spark.read.schema(DDL[key]).parquet(folder).inputFiles()
@@ -66,7 +85,7 @@ class TableVersions:
                 parts[unquote(m.group(1))] = f[: m.end() - 1]
         return parts
 
-    def commit(self, batch_id: int, folders: dict) -> None:
+    def commit(self, batch_id: int, folders: dict, progress: Progress = Progress()) -> None:
         """Record the folders of every table as the state after `batch_id`.
 
         A value may be a folder path (a whole table, or a table in parts whose part folders are
@@ -81,12 +100,12 @@ class TableVersions:
         rows = []
         for (layer, name), parts in sorted(resolved.items()):
             if not parts:
-                rows.append((layer, name, None, None))
+                rows.append((layer, name, None, None, *progress))
             for part, path in sorted(parts.items(), key=lambda kv: str(kv[0])):
-                rows.append((layer, name, part, path))
-        record = self.spark.createDataFrame(rows, "layer STRING, name STRING, part STRING, path STRING")
+                rows.append((layer, name, part, path, *progress))
+        record = self.spark.createDataFrame(rows, f"{FOLDER}, {PROGRESS}")
         record.coalesce(1).write.mode("overwrite").json(f"{self.commits}/batch_id={batch_id}")
-        self._latest = (batch_id, resolved)
+        self._latest, self._progress = (batch_id, resolved), progress
 
     def initialize(self, tables: dict[tuple[str, str], DataFrame], batch_id: int = -1) -> None:
         """Write the start state as the commit before the first batch."""
