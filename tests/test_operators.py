@@ -137,16 +137,14 @@ def test_point_in_time_reads_match_brute_force(spark, data_dir):
 
 
 
-def test_version_at_splits_hot_keys_with_the_same_result(spark):
+def test_version_at_of_repeated_keys_and_unknown_times(spark):
     facts = spark.createDataFrame(
         [(1, T[1]), (1, T[3]), (1, T[5]), (1, None), (2, T[3]), (3, T[3])], "k BIGINT, at TIMESTAMP_NTZ"
     )
     dim = spark.createDataFrame(
         [(1, "a", None, T[2], False), (1, "b", T[2], None, True), (2, "c", T[4], None, True)], VERSION_DDL
     )
-    split = version_at(facts, dim, "k", "k", "at", {"vv": "v"}, hot_rows=3).select("k", "at", "vv")
-    whole = version_at(facts, dim, "k", "k", "at", {"vv": "v"}).select("k", "at", "vv")
-    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
-    assert sorted(map(tuple, split.collect()), key=repr) == sorted(
+    got = version_at(facts, dim, "k", "k", "at", {"vv": "v"}).select("k", "at", "vv")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(
         [(1, T[1], "a"), (1, T[3], "b"), (1, T[5], "b"), (1, None, None), (2, T[3], None), (3, T[3], None)], key=repr
     )

@@ -44,7 +44,6 @@ def version_at(
     columns: Mapping[str, str],
     from_col: str = "from_dt",
     to_col: str = "to_dt",
-    hot_rows: int = 5_000_000,
 ) -> DataFrame:
     """Attach, to each fact row, columns of the version of its key valid at the fact's time.
 
@@ -52,10 +51,8 @@ def version_at(
     because versions of a key do not overlap, and a fact with a NULL time or no valid version
     gets NULLs.
 
-    Hot keys are split off first.  A pre-aggregated count per key finds the keys with at least
-    `hot_rows` fact rows; there are at most (fact rows / hot_rows) of them, so that list and
-    those keys' versions are broadcast.  The hot rows join them in place, wherever they lie,
-    and only the other rows are shuffled by key.
+    Facts of a hot key may fill a partition many times over; adaptive execution splits it, as the
+    facts are the side that a left join streams.
     """
     k, f, t = "__vk", "__vfrom", "__vto"
     right = versions.select(
@@ -71,19 +68,7 @@ def version_at(
         & (F.col(f).isNull() | (F.col(f) <= ts))
         & (F.col(t).isNull() | (ts < F.col(t)))
     )
-    hot = (
-        facts.groupBy(F.col(fact_key).alias("__hot"))
-        .agg(F.count(F.lit(1)).alias("__rows"))
-        .filter(F.col("__rows") >= hot_rows)
-        .select("__hot")
-    )
-    marked = facts.join(F.broadcast(hot), F.col(fact_key) == F.col("__hot"), "left")
-    hot_rows_part = marked.filter(F.col("__hot").isNotNull()).drop("__hot")
-    cold_rows_part = marked.filter(F.col("__hot").isNull()).drop("__hot")
-    hot_versions = right.join(F.broadcast(hot), F.col(k) == F.col("__hot"), "left_semi")
-    joined_hot = hot_rows_part.join(F.broadcast(hot_versions), cond, "left")
-    joined_cold = cold_rows_part.join(right, cond, "left")
-    return joined_cold.unionByName(joined_hot).drop(k, f, t)
+    return facts.join(right, cond, "left").drop(k, f, t)
 
 
 def integrity_violations(

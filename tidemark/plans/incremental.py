@@ -35,7 +35,6 @@ from tidemark.operators.merge import (
     soft_delete_upsert,
 )
 from tidemark.plans import rules
-from tidemark.sources import schemas
 from tidemark.sources.tables import materialize
 
 SILVER_CUSTOMER = ("silver", "customer")
@@ -183,9 +182,3 @@ def apply_changes(
             ticks = ticks.unionByName(t)
         out.ticks = ticks.distinct()
     return out
-
-
-def empty_state(spark) -> dict[tuple[str, str], DataFrame]:
-    """The eight silver and gold tables, empty and typed, for a clean-slate start."""
-    ddl = {(layer, name): d for layer, name, d in schemas.WAREHOUSE_TABLES}
-    return {k: spark.createDataFrame([], schemas.struct_type(ddl[k])) for k in WRITE_ORDER}

@@ -45,9 +45,10 @@ def refreshed(spark: SparkSession, source_dir: str, feeds: Sequence[str] = FEEDS
     src = Sources(spark, source_dir)
     root = new_run_folder(spark, "refresh")
     feed_paths = {f: src.feed_path(f) for f in feeds}
-    if clean_slate:
-        return run_refresh(spark, f"{root}/live", feed_paths, incremental.empty_state(spark))
     wh = Warehouse(spark, f"{root}/start")
+    if clean_slate:
+        wh.create_empty()
+        return run_refresh(spark, f"{root}/live", feed_paths, start_paths={k: wh.path(*k) for k in incremental.WRITE_ORDER})
     start = bootstrap.build_start_state(src, wh, tables_fed_by(feeds))
     return run_refresh(spark, f"{root}/live", feed_paths, start_paths={k: wh.path(*k) for k in start})
 
@@ -231,9 +232,10 @@ def create_empty_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     src = Sources(spark, source_dir)
     wh = Warehouse(spark, new_run_folder(spark, "empty-warehouse"))
+    wh.create_empty()
     rows = []
     for layer, name, ddl in schemas.WAREHOUSE_TABLES:
-        table = wh.write(layer, name, spark.createDataFrame([], schemas.struct_type(ddl)))
+        table = wh.read(layer, name)
         matches = None
         if layer == "bronze":
             feed = spark.read.parquet(src.feed_path(FEED_OF_RAW_TABLE[name]))

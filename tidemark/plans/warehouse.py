@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources import schemas
-from tidemark.sources.tables import read_source, table_scan
+from tidemark.sources.tables import empty_table, read_source, table_scan
 
 # Tables stored in month parts, each part a folder `_part=<yyyy-MM>` (`none` for no date).  A
 # refresh batch rewrites only the parts that hold old rows of the keys it touches or new images;
@@ -91,5 +91,10 @@ class Warehouse:
         write_table(df, self.path(layer, name), (layer, name))
         return self.read(layer, name)
 
+    def create_empty(self) -> None:
+        """Create the twelve tables without rows, with their declared columns."""
+        for layer, name, ddl in schemas.WAREHOUSE_TABLES:
+            self.write(layer, name, empty_table(self.spark, ddl))
+
     def read(self, layer: str, name: str) -> DataFrame:
         return read_declared(self.spark, self.path(layer, name), DDL[(layer, name)])

@@ -86,14 +86,16 @@ def read_changes(spark: SparkSession, path: str, ddl: str, max_files_per_trigger
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and stream checkpoints.
 
-    It is the cluster's `spark.checkpoint.dir`.  Only when the session names none (a local run)
-    does it fall back to the session's warehouse folder, and it then sets the checkpoint folder
-    so that `DataFrame.checkpoint()` works.
+    It is the cluster's `spark.checkpoint.dir`.  Only a local session may name none: it uses its
+    warehouse folder, and sets the checkpoint folder so that `DataFrame.checkpoint()` works.  On a
+    cluster that folder may be the driver's own, so there a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
