@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tidemark.llm import near_duplicates as near_module
 from tidemark.llm.components import connected_components
 from tidemark.llm.near_duplicates import edit_distance, keep_one_of_each, near_duplicates
 from tidemark.llm.repeated_passages import cut_repeats, remove_repeated_passages
@@ -83,6 +84,22 @@ def test_near_duplicate_classes(spark):
     }
 
 
+@pytest.mark.parametrize("block", [1000, 40])
+def test_alike_texts_meet_among_unlike_relatives(spark, monkeypatch, block):
+    """Each family has two alike texts; the others share most passages with them, but are unlike all."""
+    monkeypatch.setattr(near_module, "BLOCK", block)
+    rng = random.Random(8)
+    rows = []
+    for family in range(5):
+        base = sentence(rng, 100).split()
+        rows += [(1000 * family, " ".join(base)), (1000 * family + 1, " ".join(base[:50] + ["new"] + base[51:]))]
+        for i in range(2, 200):
+            at = rng.randrange(78)
+            rows.append((1000 * family + i, " ".join(base[:at] + [f"w{family}x{i}x{k}" for k in range(22)] + base[at + 22 :])))
+    classes = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in classes} == {i: i - (i % 1000 == 1) for i, _ in rows}
+
+
 def test_one_of_each_class_stays(spark):
     rng = random.Random(4)
     text, other = sentence(rng, 60), sentence(rng, 60)

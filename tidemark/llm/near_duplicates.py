@@ -5,10 +5,11 @@ in the order in which they stand in the text; the second copy of a run counts as
 texts agree in a sketch with a chance that follows their edit similarity.  Texts that agree
 anywhere are candidates, and a banded alignment of their words decides.
 
-Copies of one text are handled as one, and each candidate group links its members to its least
-text only, so a group of n texts gives n - 1 pairs and not n^2.  Sketches are grouped a second
-time by pairs of neighbouring sketches.  That brings together alike texts that a common passage
-has put among thousands of others.
+Copies of one text are handled as one.  Each candidate group first compares its members to its
+least text only, which joins most families with n - 1 pairs for n texts.  Where members are still in
+different classes after that, all pairs across classes are compared too, until each is unlike or in
+one class.  Word counts rule most of these out.  Sketches are grouped a second time by pairs of
+neighbouring sketches, which finds more of the alike texts.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ from tidemark.sources.tables import read_source
 
 #: Texts handled at once in a task.
 BATCH = 256
+#: Texts, and their words, in one block of a group; two blocks are compared in one task.
+BLOCK, BLOCK_WORDS = 1000, 2_000_000
+#: Counters into which the words of a text are dealt.
+COUNTERS = 256
 
 
 def sketches(words: np.ndarray, runs: np.ndarray, count: int, picked: int) -> np.ndarray:
@@ -112,6 +117,31 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     return edit_distance(a.tolist(), b.tolist(), most) <= most
 
 
+def links_across(
+    nodes: np.ndarray, classes: np.ndarray, blocks: np.ndarray, texts: list[np.ndarray], similarity: float
+) -> list[tuple[int, int]]:
+    """Links that leave no two alike texts in different classes.
+
+    Texts of two blocks are compared across the blocks, texts of one block with each other.  An edit
+    changes two of a text's word counts by one at most, so texts whose counts are too far apart
+    can't be alike and aren't aligned.
+    """
+    classes, links = classes.copy(), []
+    sizes = np.array([len(text) for text in texts])
+    counts = np.array([np.bincount((text % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS) for text in texts], np.int32)
+    one_block = (blocks == blocks[0]).all()
+    for i in range(1, len(texts)):
+        most = ((1 - similarity) * np.maximum(sizes[:i], sizes[i]) + 1e-9).astype(np.int64)
+        longer = np.abs(sizes[:i] - sizes[i])
+        others = np.flatnonzero((classes[:i] != classes[i]) & (longer <= most) & (one_block | (blocks[:i] != blocks[i])))
+        apart = np.abs(counts[others] - counts[i]).sum(axis=1) + longer[others]
+        for j in others[apart <= 2 * most[others]]:
+            if classes[i] != classes[j] and alike(texts[i], texts[j], similarity):
+                links.append((nodes[i], nodes[j]))
+                classes[classes == classes[j]] = classes[i]
+    return links
+
+
 def near_duplicates(
     docs: DataFrame,
     text: str = "text",
@@ -153,13 +183,15 @@ def near_duplicates(
                     [
                         pa.array(np.repeat(batch.column(0).to_numpy()[full], 2 * count), pa.int64()),
                         pa.array(np.concatenate(keys).view(np.int64) if keys else [], pa.int64()),
+                        pa.array(np.repeat(words.counts[full], 2 * count), pa.int64()),
                     ],
-                    ["node", "sketch"],
+                    ["node", "sketch", "words"],
                 )
 
-    members = rows.select("node", "text").mapInArrow(sketch, "node long, sketch long")
+    members = rows.select("node", "text").mapInArrow(sketch, "node long, sketch long, words long")
     least = members.groupBy("sketch").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    pairs = members.join(least, "sketch").where("node != first").select("node", "first").distinct().checkpoint()
+    groups = members.join(least, "sketch").where("node != first").select("sketch", "node", "first", "words").checkpoint()
+    pairs = groups.select("node", "first").distinct().checkpoint()
 
     # One row of each text in a pair; copies are spread by their keys.
     texts = pairs.select(F.explode(F.array("node", "first")).alias("node")).distinct()
@@ -181,7 +213,59 @@ def near_duplicates(
                 yield batch.select(["node", "first"]).filter(pa.array(same, pa.bool_()))
 
     links = pairs.join(a, "node").join(b, "first").select("node", "first", "a", "b").mapInArrow(verify, "node long, first long")
-    classes = connected_components(links.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    classes = connected_components(links.select(F.col("node").alias("a"), F.col("first").alias("b"))).checkpoint()
+
+    # Groups whose other members are still in different classes; of groups with the same members, one.
+    rest = groups.select("sketch", "node", "words").distinct().join(classes, "node", "left")
+    rest = rest.withColumn("component", F.coalesce("component", "node"))
+    apart = rest.groupBy("sketch").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.count("*").alias("size"),
+        F.sum("words").alias("all_words"),
+        F.bit_xor("node").alias("these"),
+        F.bit_xor(F.xxhash64("node")).alias("members"),
+    )
+    apart = apart.where("low < high").groupBy("size", "all_words", "these", "members").agg(F.min("sketch").alias("sketch"))
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("all_words") / BLOCK_WORDS))
+    apart = apart.select("sketch", blocks.alias("blocks"))
+    cells = rest.join(apart, "sketch").withColumn("block", F.pmod(F.xxhash64("node", "sketch"), "blocks"))
+    cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = cells.withColumn("cell", F.xxhash64("sketch", F.least("block", "other"), F.greatest("block", "other")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, held, found = None, [], []
+
+        def finish() -> None:
+            if len(held) > 1:
+                nodes, classes, blocks, texts = zip(*held, strict=True)
+                found.extend(links_across(np.array(nodes), np.array(classes), np.array(blocks), texts, similarity))
+            held.clear()
+
+        def links() -> pa.RecordBatch:
+            ends = np.array(found, np.int64).reshape(-1, 2)
+            found.clear()
+            return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+        for whole in batches:
+            for at in range(0, len(whole), BATCH):
+                batch = whole.slice(at, BATCH)
+                words = split_words(batch.column("text"))
+                hashes = words.hashes()
+                numbers = (batch.column(name).to_pylist() for name in ("cell", "node", "component", "block"))
+                for i, (own, *row) in enumerate(zip(*numbers, strict=True)):
+                    if own != cell:
+                        finish()
+                        cell = own
+                    held.append((*row, hashes[words.first[i] : words.first[i + 1]]))
+                yield links()
+        finish()
+        yield links()
+
+    cells = cells.select("cell", "node", "component", "block").join(texts, "node").select("cell", "node", "component", "block", "text")
+    across = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long").checkpoint()
+    if not across.isEmpty():
+        classes = connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(across))
 
     found = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).isNull().alias("none"))
     found = found.join(classes, found.text_hash == classes.node, "left")
