@@ -8,7 +8,7 @@ import re
 import pytest
 
 from tidemark.llm.language_trees import count_contexts, identify_language
-from tidemark.llm.licence_digests import NOTICES, TEXTS, match_licences
+from tidemark.llm.licence_digests import NOTICES, TEXTS, document_licences, match_licences
 from tidemark.llm.prefix_hashes import Powers, characters, common_extension, compare_with_next, prefixes, same_span
 from tidemark.llm.target_ratio import layout_counts, score_against_target
 from tidemark.llm.tool_calls import link_tool_calls
@@ -130,6 +130,13 @@ def test_licences_match_whatever_their_layout(spark):
     assert match_licences(docs.limit(0), NOTICES).count() == 0
 
 
+def test_notices_in_wide_lines_are_found(spark, tmp_path):
+    texts = ["/" + "*" * 80 + " Released under the MIT License. " + "*" * 80 + "/\ncode", "Licensed" + " " * 200 + "under CC BY 4.0.", "released"]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id: r.notices for r in document_licences(spark, str(tmp_path)).collect()} == {0: ["MIT"], 1: ["CC-BY-4.0"], 2: []}
+
+
 def test_calls_follow_what_they_use(spark):
     # Made-up chats with a made-up tool.
     schemas = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}, "additionalProperties": False}}

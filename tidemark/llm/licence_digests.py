@@ -116,8 +116,7 @@ def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     `notices`, a sorted list of licence names.
     """
     docs = read_source(spark, sf_dir, "documents").select("doc_id", "text")
-    longest = max(len(text) for _, text in NOTICES) + 20
-    lines = F.filter(F.split("text", "\n"), lambda x: F.length(x).between(1, longest) & F.lower(x).rlike("licen[cs]ed|released"))
+    lines = F.filter(F.split("text", "\n"), lambda x: F.lower(x).rlike("licen[cs]ed|released"))
     lines = docs.select("doc_id", F.explode(lines).alias("line"))
     named = match_licences(lines, NOTICES, "line").where("licence is not null")
     named = named.groupBy("doc_id").agg(F.sort_array(F.collect_set("licence")).alias("notices"))
