@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tidemark.llm.curriculum import default_plan, in_training_order, mix_sources
+from tidemark.llm.curriculum import default_plan, document_mix, in_training_order, mix_sources
 from tidemark.llm.packing import best_fit, pack, token_pieces
 from tidemark.llm.sharding import minimax_cuts, shard_evenly
 
@@ -52,6 +52,13 @@ def test_training_order_keeps_the_columns(spark):
     assert in_training_order(spark, docs.limit(0), "").count() == 0
 
 
+def test_the_mix_is_sorted_by_first_position(spark, tmp_path):
+    rows = [(i, "word " * (i % 7), "en", "web" if i % 3 else "books", 5 * (i % 7)) for i in range(300)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    first = [r.positions[0] if r.positions else 2.0 for r in document_mix(spark, str(tmp_path)).collect()]
+    assert len(first) == 300 and first == sorted(first)
+
+
 def test_cuts_have_the_least_possible_largest_shard():
     rng = random.Random(2)
     for _ in range(60):

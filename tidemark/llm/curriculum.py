@@ -119,10 +119,14 @@ def default_plan(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words training takes from each document, and when it comes to it."""
+    """How many words training takes from each document, and when it comes to it.
+
+    Sorted by the first time that training comes to a document; those that it leaves out are last.
+    """
     docs = read_source(spark, sf_dir, "documents")
     mixed = mix_sources(docs, default_plan(docs))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "positions")
+    mixed = mixed.select("doc_id", "size", "source_size", "target", "taken", "positions")
+    return mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
