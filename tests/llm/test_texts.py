@@ -8,7 +8,7 @@ import re
 import pytest
 
 from tidemark.llm.language_trees import count_contexts, identify_language
-from tidemark.llm.licence_digests import NOTICES, TEXTS, document_licences, match_licences
+from tidemark.llm.licence_digests import NOTICES, TEXTS, document_licences, match_licences, whole_licences
 from tidemark.llm.prefix_hashes import Powers, characters, common_extension, compare_with_next, prefixes, same_span
 from tidemark.llm.target_ratio import layout_counts, score_against_target
 from tidemark.llm.tool_calls import link_tool_calls
@@ -137,6 +137,16 @@ def test_notices_in_wide_lines_are_found(spark, tmp_path):
     assert {r.doc_id: r.notices for r in document_licences(spark, str(tmp_path)).collect()} == {0: ["MIT"], 1: ["CC-BY-4.0"], 2: []}
 
 
+def test_whole_texts_of_common_licences_are_known(spark, tmp_path):
+    known = whole_licences()
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MPL-2.0", "MIT", "ISC"} <= {name for name, _ in known}
+    rows = [(i, text.replace("\n", " \r\n"), "en", "web", len(text)) for i, (_, text) in enumerate(known)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.licence for r in document_licences(spark, str(tmp_path)).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(known)}
+
+
 def test_calls_follow_what_they_use(spark):
     # Made-up chats with a made-up tool.
     schemas = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}, "additionalProperties": False}}

@@ -6,6 +6,8 @@ that differ in these alone have one digest.  Digests are then joined to those of
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ NOTICES = [
     ("CC0-1.0", "Released under CC0 1.0."),
 ]
 
-#: Whole licences, without their copyright lines.
+#: Short whole licences, without their copyright lines.  Longer ones are in the folder `licences`.
 TEXTS = [
     (
         "MIT",
@@ -78,6 +80,16 @@ THIS SOFTWARE.""",
 ]
 
 
+def whole_licences() -> list[tuple[str, str]]:
+    """(licence, text) of all known whole licences.
+
+    A file of the folder `licences` is named by its licence; what follows a "_" tells apart the
+    wordings of one licence.
+    """
+    files = sorted((resources.files("tidemark.llm") / "licences").iterdir(), key=lambda file: file.name)
+    return TEXTS + [(file.name.removesuffix(".txt").split("_")[0], file.read_text("utf-8")) for file in files]
+
+
 def canonical(text: Column) -> Column:
     """A text's canonical form: lower-case words in usual spellings, one space apart.
 
@@ -120,5 +132,5 @@ def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     lines = docs.select("doc_id", F.explode(lines).alias("line"))
     named = match_licences(lines, NOTICES, "line").where("licence is not null")
     named = named.groupBy("doc_id").agg(F.sort_array(F.collect_set("licence")).alias("notices"))
-    whole = match_licences(docs, TEXTS + NOTICES).select("doc_id", "digest", "licence")
+    whole = match_licences(docs, whole_licences() + NOTICES).select("doc_id", "digest", "licence")
     return whole.join(named, "doc_id", "left").withColumn("notices", F.coalesce("notices", F.array().cast("array<string>")))
