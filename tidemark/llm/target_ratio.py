@@ -121,10 +121,19 @@ def score_against_target(
     )
 
 
-def trusted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Texts of the documents that reviewers labelled as good and not toxic."""
+#: Labelled documents that stand for the trusted ones.
+TRUSTED = 50_000
+
+
+def trusted_documents(spark: SparkSession, sf_dir: str, most: int = TRUSTED) -> DataFrame:
+    """Texts of documents that reviewers labelled as good and not toxic.
+
+    If there are more than `most`, those whose ids have the lowest hashes are taken.  Their ids are
+    few enough to be broadcast, so no text is moved to find them.
+    """
     good = read_source(spark, sf_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
-    return read_source(spark, sf_dir, "documents").join(good, "doc_id", "left_semi").select("text")
+    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return read_source(spark, sf_dir, "documents").join(F.broadcast(good), "doc_id", "left_semi").select("text")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
