@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import generate
 from tidemark.plans.generate import SALE_RANGES, RawTables, allocate_keys, append_generated_sales_to
-from tidemark.plans.refresh_jobs import generated_sales_to_fact
+from tidemark.plans.standing_jobs import generated_sales_to_fact
 from tidemark.plans.warehouse import Sources
 
 AS_OF = dt.datetime(2025, 2, 1, 10, 30, 15)
@@ -18,8 +18,7 @@ def raw(spark, data_dir):
     import tempfile
 
     src = Sources(spark, f"{data_dir}/sf0.001")
-    tables = RawTables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    tables.load(src)
+    tables = RawTables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), src)
     return src, tables
 
 
@@ -32,7 +31,7 @@ def test_random_sales_draw_existing_parents_and_ranges(spark, raw):
     src, tables = raw
     before = tables.sales().count()
     last_ticket = tables.sales().agg(F.max("ss_ticket_number")).first()[0]
-    sales, _ = append_generated_sales_to(tables, src, 200, as_of=AS_OF, seed=7)
+    sales, _ = append_generated_sales_to(tables, 200, as_of=AS_OF, seed=7)
     rows = sales.collect()
     assert sorted(r["ss_ticket_number"] for r in rows) == list(range(last_ticket + 1, last_ticket + 201))
     customers = {r[0] for r in src.customer().select("c_customer_sk").collect()}
@@ -50,7 +49,7 @@ def test_random_sales_draw_existing_parents_and_ranges(spark, raw):
 def test_new_customer_per_sale_ignores_a_given_customer(spark, raw):
     src, tables = raw
     last_customer = tables.customers().agg(F.max("c_customer_sk")).first()[0]
-    sales, customers = append_generated_sales_to(tables, src, 5, new_customer=True, customer_id=1, as_of=AS_OF, seed=3)
+    sales, customers = append_generated_sales_to(tables, 5, new_customer=True, customer_id=1, as_of=AS_OF, seed=3)
     got = sorted((r["ss_ticket_number"], r["ss_customer_sk"]) for r in sales.collect())
     assert [c for _, c in got] == list(range(last_customer + 1, last_customer + 6))
     names = sorted((r["c_customer_sk"], r["c_customer_id"], r["c_first_name"], r["c_first_sales_date_sk"]) for r in customers.collect())
@@ -62,13 +61,13 @@ def test_unknown_customer_fails_and_writes_nothing(spark, raw):
     src, tables = raw
     before = tables.sales().count()
     with pytest.raises(ValueError):
-        append_generated_sales_to(tables, src, 10, customer_id=-1, as_of=AS_OF)
+        append_generated_sales_to(tables, 10, customer_id=-1, as_of=AS_OF)
     assert tables.sales().count() == before
 
 
 def test_given_customer(spark, raw):
     src, tables = raw
-    sales, _ = append_generated_sales_to(tables, src, 10, customer_id=1, as_of=AS_OF, seed=1)
+    sales, _ = append_generated_sales_to(tables, 10, customer_id=1, as_of=AS_OF, seed=1)
     assert {r[0] for r in sales.select("ss_customer_sk").collect()} == {1}
 
 

@@ -5,11 +5,11 @@ import decimal
 import duckdb
 import pytest
 
-from tidemark.plans import generate, load_jobs, lookups, monitoring, refresh_jobs
+from tidemark.plans import generate, load_jobs, lookups, monitoring, refresh_jobs, repair_jobs
 
 TABLES = (
     "customer_src", "item_src", "store_src", "store_sales_src", "date_dim", "time_dim", "task_history",
-    "customer_changes", "item_changes", "store_changes", "store_sales_changes",
+    "customer_changes", "item_changes", "store_changes", "store_sales_changes", "change_deliveries",
 )
 
 CASES = {
@@ -31,6 +31,7 @@ CASES = {
     "snapshot_diff_customer": (refresh_jobs.snapshot_diff_customer, refresh_jobs.SNAPSHOT_DIFF_CUSTOMER_SQL),
     "catch_up_silver_customer": (refresh_jobs.catch_up_silver_customer, refresh_jobs.CATCH_UP_SILVER_CUSTOMER_SQL),
     "catch_up_dim_customer": (refresh_jobs.catch_up_dim_customer, refresh_jobs.CATCH_UP_DIM_CUSTOMER_SQL),
+    "late_change_rows": (repair_jobs.late_change_rows, repair_jobs.LATE_CHANGE_ROWS_SQL),
     "newest_customers": (lookups.newest_customers, lookups.NEWEST_CUSTOMERS_SQL),
     "sales_of_customers": (lookups.sales_of_customers, lookups.SALES_OF_CUSTOMERS_SQL),
     "sample_n_customers": (lookups.sample_n_customers, lookups.SAMPLE_N_CUSTOMERS_SQL),

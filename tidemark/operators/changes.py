@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import minute_tick
@@ -32,6 +32,78 @@ def with_tick(changes: DataFrame, ts_col: str = "_commit_ts", name: str = "_tick
     return changes.withColumn(name, minute_tick(ts_col))
 
 
+def change_rank() -> Column:
+    """Orders the changes of one key: by `_seq`, and at equal `_seq` a DELETE before any other."""
+    return F.struct("_seq", (F.col("_action") != F.lit("DELETE")).alias("up"))
+
+
+def _ends(columns: Sequence[str]) -> tuple[Column, Column]:
+    """What finds a key's last change, and whether another one ties with it: both are aggregated by `max`."""
+    live = F.col("_action") != F.lit("DELETE")
+    # The hash skips NULLs, so where they stand is hashed as well.
+    h = F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns])
+    top = F.struct(F.col("_seq"), live.alias("up"), h.alias("h"), F.struct(*columns).alias("row"))
+    return top.alias("__top"), F.struct(F.col("_seq"), live.alias("up"), F.bitwise_not(h).alias("nh")).alias("__low")
+
+
+def _tied() -> Column:
+    """Two different INSERT or UPDATE rows share the highest `_seq`."""
+    return (
+        F.col("__top.up")
+        & F.col("__low.up")
+        & (F.col("__low._seq") == F.col("__top._seq"))
+        & (F.bitwise_not(F.col("__low.nh")) != F.col("__top.h"))
+    )
+
+
+def reject_reasons(changes: DataFrame, keys: Sequence[str], by: Sequence[str] = ("_tick",)) -> DataFrame:
+    """`changes` with `_reason`: why a row can't be applied, NULL if it can.
+
+    The first that holds counts: `unknown_action`; `null_key`, a key column is NULL; `conflict`, two
+    different INSERT or UPDATE rows share the highest `_seq` of the row's key (and `by` group).  A
+    conflict rejects every change of its key and group.
+    """
+    known = F.coalesce(F.col("_action").isin(*ACTIONS), F.lit(False))
+    keyed = F.lit(True)
+    for k in keys:
+        keyed = keyed & F.col(k).isNotNull()
+    top, low = _ends([c for c in changes.columns if c not in by])
+    group = [*keys, *by]
+    ends = changes.filter(known & keyed).select(*group, top, low)
+    tied = ends.groupBy(*group).agg(F.max("__top").alias("__top"), F.max("__low").alias("__low")).filter(_tied())
+    marked = changes.join(tied.select(*group, F.lit(True).alias("__tied")), group, "left")
+    reason = F.when(~known, "unknown_action").when(~keyed, "null_key").when(F.col("__tied"), "conflict")
+    return marked.select(*changes.columns, reason.alias("_reason"))
+
+
+def late_deliveries(deliveries: DataFrame, keys: Sequence[str], table: str = "table_name", file: str = "file_no") -> DataFrame:
+    """Changes that came after their minute was applied, with `superseded` and `placed_tick`.
+
+    Each `file` is one batch, applied in ascending order.  A change is late if an earlier file held one
+    of any table with the same minute or a later one.  It is superseded, and changes nothing, if a file
+    up to its own held a newer change of its key; else it takes effect in `placed_tick`, the newest
+    minute that had come by then.  Copies count once, in their first file.
+    """
+    columns = [c for c in deliveries.columns if c != file]
+    changes = deliveries.groupBy(*columns).agg(F.min(file).alias(file))
+    changes = with_tick(changes)
+    # One row for each file: a running maximum over them is short work.
+    files = changes.groupBy(file).agg(F.max("_tick").alias("__newest"))
+    order = Window.orderBy(file)
+    files = files.select(
+        file,
+        F.max("__newest").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("__before"),
+        F.max("__newest").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("__now"),
+    )
+    same_key = Window.partitionBy(table, *keys).orderBy(file).rangeBetween(Window.unboundedPreceding, 0)
+    ranked = changes.withColumn("__last", F.max(change_rank()).over(same_key))
+    late = ranked.join(files, file).filter(F.col("_tick") <= F.col("__before"))
+    superseded = F.col("__last") > change_rank()
+    return late.select(
+        file, *columns, superseded.alias("superseded"), F.when(~superseded, F.col("__now")).alias("placed_tick")
+    )
+
+
 def net_changes(changes: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Reduce changes to one net change per key (and per `by` group, such as a tick).
 
@@ -43,29 +115,15 @@ def net_changes(changes: DataFrame, keys: Sequence[str], by: Sequence[str] = ())
     changes of a hot key are combined before the shuffle.
     """
     data_cols = [c for c in changes.columns if c not in by]
-    live = F.col("_action") != F.lit("DELETE")
-    # The hash skips NULLs, so where they stand is hashed as well.
-    h = F.xxhash64(*[F.col(c) for c in data_cols], *[F.col(c).isNull() for c in data_cols])
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    ranked = changes.filter(cond).select(
-        *[F.col(c) for c in by],
-        *[F.col(c) for c in keys if c not in by],
-        F.struct(F.col("_seq"), live.alias("up"), h.alias("h"), F.struct(*data_cols).alias("row")).alias("__top"),
-        F.struct(F.col("_seq"), live.alias("up"), F.bitwise_not(h).alias("nh")).alias("__low"),
-    )
+    ranked = changes.filter(cond).select(*[F.col(c) for c in by], *[F.col(c) for c in keys if c not in by], *_ends(data_cols))
     group = [*by, *[k for k in keys if k not in by]]
     agg = ranked.groupBy(*group).agg(F.max("__top").alias("__top"), F.max("__low").alias("__low"))
-    conflict = (
-        F.col("__top.up")
-        & F.col("__low.up")
-        & (F.col("__low._seq") == F.col("__top._seq"))
-        & (F.bitwise_not(F.col("__low.nh")) != F.col("__top.h"))
-    )
     checked = agg.filter(
         F.when(
-            conflict,
+            _tied(),
             F.raise_error(
                 F.concat(
                     F.lit("two different INSERT/UPDATE changes of one key share the highest _seq: "),

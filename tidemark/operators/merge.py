@@ -17,11 +17,13 @@ to a new folder; a table is never overwritten in place while it is being read.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import ts_literal
 from tidemark.operators.changes import live_flag
 
 
@@ -139,12 +141,14 @@ def scd2_merge(
     from_col: str = "from_dt",
     to_col: str = "to_dt",
     flag_col: str = "current_flag",
+    reopened: dt.datetime | None = None,
 ) -> DataFrame:
     """Apply `scd2_events` to a type 2 dimension.
 
     The current version of a key whose first event closes is closed at that event's as-of time;
     each opening event adds a version from its as-of time to the next event's (or open-ended and
-    current).  History rows are kept as they are.
+    current).  History rows are kept as they are.  `reopened` is the as-of time of a tick that is applied
+    again for late changes: a version that opened at that time and that they replace goes.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(tick).asc())
     nxt = F.lead(as_of).over(w)
@@ -159,6 +163,9 @@ def scd2_merge(
     closes = ordered.filter((F.col("__n") == 1) & F.col("__close")).select(*keys, F.col(as_of).alias("__close_at"))
     joined = dim.join(closes, list(keys), "left")
     closing = F.col(flag_col) & F.col("__close_at").isNotNull()
+    if reopened is not None:
+        undone = closing & (F.col(from_col) == ts_literal(reopened)) & (F.col("__close_at") == ts_literal(reopened))
+        joined = joined.filter(~F.coalesce(undone, F.lit(False)))
     updated = joined.select(
         *[
             F.when(closing, F.col("__close_at")).otherwise(F.col(c)).alias(c)

@@ -19,7 +19,7 @@ from tidemark.functions.columns import clock_text, concat_text, ts_literal, unif
 from tidemark.plans.bootstrap import with_created_date, with_sold_date_time
 from tidemark.plans.warehouse import Sources
 from tidemark.sources import schemas
-from tidemark.sources.tables import append_rows, conform_schema, materialize, new_run_folder
+from tidemark.sources.tables import append_rows, conform_schema, empty_table, materialize, new_run_folder
 
 # Ranges (both ends included) of the drawn sales columns: column -> (low, high).
 SALE_RANGES = {
@@ -137,37 +137,39 @@ def generate_sales(
 
 
 class RawTables:
-    """The raw customer and sales tables of a warehouse folder, loaded from the source."""
+    """The live raw customer and sales tables: the source's rows, read in place, and what was appended since.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Appended rows are written once, as INSERT changes under `root`.  They belong to the raw tables and are
+    at the same time the feeds from which a refresh reads what is new since its last run.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, src: Sources):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.src = src
+        self.feed_paths = {name: f"{self.root}/appended/{name}" for name in ("customer_changes", "store_sales_changes")}
+        for name, path in self.feed_paths.items():
+            empty_table(spark, schemas.FEED_SCHEMAS[name]).write.mode("ignore").parquet(path)
 
-    @property
-    def customer_path(self) -> str:
-        return f"{self.root}/bronze/customer"
-
-    @property
-    def sales_path(self) -> str:
-        return f"{self.root}/bronze/store_sales"
-
-    def load(self, src: Sources) -> None:
-        materialize(conform_schema(with_created_date(src.customer(), src.date_dim()), schemas.RAW_CUSTOMER), self.customer_path)
-        materialize(
-            conform_schema(with_sold_date_time(src.store_sales(), src.date_dim(), src.time_dim()), schemas.RAW_STORE_SALES),
-            self.sales_path,
-        )
+    def appended(self, feed: str) -> DataFrame:
+        return self.spark.read.schema(schemas.FEED_SCHEMAS[feed]).parquet(self.feed_paths[feed])
 
     def customers(self) -> DataFrame:
-        return self.spark.read.schema(schemas.RAW_CUSTOMER).parquet(self.customer_path)
+        source = conform_schema(with_created_date(self.src.customer(), self.src.date_dim()), schemas.RAW_CUSTOMER)
+        return source.unionByName(conform_schema(self.appended("customer_changes"), schemas.RAW_CUSTOMER))
 
     def sales(self) -> DataFrame:
-        return self.spark.read.schema(schemas.RAW_STORE_SALES).parquet(self.sales_path)
+        dated = with_sold_date_time(self.src.store_sales(), self.src.date_dim(), self.src.time_dim())
+        appended = conform_schema(self.appended("store_sales_changes"), schemas.RAW_STORE_SALES)
+        return conform_schema(dated, schemas.RAW_STORE_SALES).unionByName(appended)
+
+    def append(self, feed: str, rows: DataFrame, at: dt.datetime) -> None:
+        """Append rows committed at `at` to the raw table that `feed` describes."""
+        append_rows(as_insert_changes(rows, at), self.feed_paths[feed], schemas.FEED_SCHEMAS[feed])
 
 
 def append_generated_sales_to(
     raw: RawTables,
-    src: Sources,
     n: int = 10,
     new_customer: bool = False,
     customer_id: int | None = None,
@@ -192,12 +194,12 @@ def append_generated_sales_to(
         if customers.filter(F.col("c_customer_sk") == F.lit(customer_id)).limit(1).count() == 0:
             raise ValueError(f"customer {customer_id} does not exist")
     sales = materialize(
-        generate_sales(raw.sales(), customers, src.item(), src.store(), n, as_of, seed, customer_id, base),
+        generate_sales(raw.sales(), customers, raw.src.item(), raw.src.store(), n, as_of, seed, customer_id, base),
         f"{work}/sales",
     )
     if new_customers is not None:
-        append_rows(new_customers, raw.customer_path, schemas.RAW_CUSTOMER)
-    append_rows(sales, raw.sales_path, schemas.RAW_STORE_SALES)
+        raw.append("customer_changes", new_customers, as_of)
+    raw.append("store_sales_changes", sales, as_of)
     return sales, new_customers
 
 
@@ -226,11 +228,8 @@ def as_insert_changes(rows: DataFrame, commit_ts: dt.datetime) -> DataFrame:
 GENERATION_TIME = dt.datetime(2025, 2, 1, 10, 30)
 
 
-def _raw_tables(spark: SparkSession, source_dir: str, job: str) -> tuple[Sources, RawTables]:
-    src = Sources(spark, source_dir)
-    raw = RawTables(spark, new_run_folder(spark, job))
-    raw.load(src)
-    return src, raw
+def _raw_tables(spark: SparkSession, source_dir: str, job: str) -> RawTables:
+    return RawTables(spark, new_run_folder(spark, job), Sources(spark, source_dir))
 
 
 def allocate_customer_keys(spark: SparkSession, source_dir: str, n: int = 1000) -> DataFrame:
@@ -240,27 +239,27 @@ def allocate_customer_keys(spark: SparkSession, source_dir: str, n: int = 1000)
 
 def create_customers(spark: SparkSession, source_dir: str, n: int = 1000, created: dt.date = GENERATION_TIME.date()) -> DataFrame:
     """n new customers appended to the raw customer table; returns them as written."""
-    _, raw = _raw_tables(spark, source_dir, "new-customers")
+    raw = _raw_tables(spark, source_dir, "new-customers")
     rows = materialize(generate_customers(raw.customers(), n, created), f"{raw.root}/generated/customers")
-    append_rows(rows, raw.customer_path, schemas.RAW_CUSTOMER)
+    raw.append("customer_changes", rows, dt.datetime.combine(created, dt.time()))
     return rows
 
 
 def create_sales_random_customer(spark: SparkSession, source_dir: str, n: int = 1000, as_of: dt.datetime = GENERATION_TIME, seed: int | None = None) -> DataFrame:
-    src, raw = _raw_tables(spark, source_dir, "new-sales")
-    return append_generated_sales_to(raw, src, n, as_of=as_of, seed=seed)[0]
+    raw = _raw_tables(spark, source_dir, "new-sales")
+    return append_generated_sales_to(raw, n, as_of=as_of, seed=seed)[0]
 
 
 def create_sales_new_customers(spark: SparkSession, source_dir: str, n: int = 1000, as_of: dt.datetime = GENERATION_TIME, seed: int | None = None) -> DataFrame:
-    src, raw = _raw_tables(spark, source_dir, "new-sales")
-    return append_generated_sales_to(raw, src, n, new_customer=True, as_of=as_of, seed=seed)[0]
+    raw = _raw_tables(spark, source_dir, "new-sales")
+    return append_generated_sales_to(raw, n, new_customer=True, as_of=as_of, seed=seed)[0]
 
 
 def create_sales_given_customer(
     spark: SparkSession, source_dir: str, n: int = 1000, customer_id: int = 1, as_of: dt.datetime = GENERATION_TIME, seed: int | None = None
 ) -> DataFrame:
-    src, raw = _raw_tables(spark, source_dir, "new-sales")
-    return append_generated_sales_to(raw, src, n, customer_id=customer_id, as_of=as_of, seed=seed)[0]
+    raw = _raw_tables(spark, source_dir, "new-sales")
+    return append_generated_sales_to(raw, n, customer_id=customer_id, as_of=as_of, seed=seed)[0]
 
 
 def append_generated_sales(
@@ -273,8 +272,8 @@ def append_generated_sales(
     seed: int | None = None,
 ) -> DataFrame:
     """Append generated sales (and new customers when asked); one result row per sale."""
-    src, raw = _raw_tables(spark, source_dir, "new-sales")
-    sales, _ = append_generated_sales_to(raw, src, n, new_customer, customer_id, as_of, seed)
+    raw = _raw_tables(spark, source_dir, "new-sales")
+    sales, _ = append_generated_sales_to(raw, n, new_customer, customer_id, as_of, seed)
     return generation_result(sales, new_customer)
 
 

@@ -71,12 +71,12 @@ class BatchResult:
 def tick_nets(changes: DataFrame, keys: tuple[str, ...], as_of: dt.datetime | None = None) -> DataFrame:
     """Net change per (tick, key), with `_tick` and its `_as_of` time.
 
-    Ticks are UTC minutes of `_commit_ts`, and a tick's changes take effect at the end of its
-    minute.  With `as_of`, the whole input is one tick taking effect at `as_of`.
+    Ticks are UTC minutes of `_commit_ts`, unless the changes say in `_tick` where they take effect; a
+    tick's changes take effect at the end of its minute.  With `as_of`, the whole input is one tick taking effect at `as_of`.
     """
     checked = validate_actions(changes)
     if as_of is None:
-        ticked = with_tick(checked)
+        ticked = checked if "_tick" in checked.columns else with_tick(checked)
     else:
         ticked = checked.withColumn("_tick", ts_literal(as_of))
     nets = net_changes(ticked, keys, by=["_tick"])
@@ -98,10 +98,12 @@ def apply_changes(
     feeds: dict[str, DataFrame],
     work: str,
     as_of: dt.datetime | None = None,
+    reopened: dt.datetime | None = None,
 ) -> BatchResult:
     """New states of the tables touched by one batch of changes (see the module docstring).
 
-    `work` is a folder owned by this batch for its intermediate results.
+    `work` is a folder owned by this batch for its intermediate results.  `reopened` is a tick that was
+    applied before and now gets late changes.
     """
     spark = next(iter(state.values())).sparkSession
 
@@ -128,7 +130,8 @@ def apply_changes(
         before = state[silver_key]
         out.tables[silver_key] = soft_delete_upsert(before, changes, key)
         events = stage(scd2_events(before, changes, key, compare, values=list(columns)), f"{feed}_events")
-        out.tables[dim_key] = scd2_merge(state[dim_key], events, key)
+        again = None if reopened is None else reopened + dt.timedelta(minutes=1)
+        out.tables[dim_key] = scd2_merge(state[dim_key], events, key, reopened=again)
         timelines[key[0]] = (
             events.filter(F.col("__open")).groupBy(*key).agg(F.min("_tick").alias("_tick")).withColumn("live", F.lit(True))
         )

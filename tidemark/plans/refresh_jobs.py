@@ -40,17 +40,23 @@ SALES_FEEDS = ("store_sales_changes",)
 MID_JANUARY_2025 = dt.datetime(2025, 1, 15)
 
 
-def refreshed(spark: SparkSession, source_dir: str, feeds: Sequence[str] = FEEDS, clean_slate: bool = False) -> TableVersions:
-    """Build the start state (or empty tables), then drain the given feeds through the refresh."""
+def refreshed(
+    spark: SparkSession, source_dir: str, feeds: Sequence[str] = FEEDS, clean_slate: bool = False, **options
+) -> TableVersions:
+    """Build the start state (or empty tables), then drain the given feeds through the refresh.
+
+    `options` go to `run_refresh`.
+    """
     src = Sources(spark, source_dir)
     root = new_run_folder(spark, "refresh")
     feed_paths = {f: src.feed_path(f) for f in feeds}
     wh = Warehouse(spark, f"{root}/start")
     if clean_slate:
         wh.create_empty()
-        return run_refresh(spark, f"{root}/live", feed_paths, start_paths={k: wh.path(*k) for k in incremental.WRITE_ORDER})
-    start = bootstrap.build_start_state(src, wh, tables_fed_by(feeds))
-    return run_refresh(spark, f"{root}/live", feed_paths, start_paths={k: wh.path(*k) for k in start})
+        start = incremental.WRITE_ORDER
+    else:
+        start = bootstrap.build_start_state(src, wh, tables_fed_by(feeds))
+    return run_refresh(spark, f"{root}/live", feed_paths, start_paths={k: wh.path(*k) for k in start}, **options)
 
 
 # The silver and gold tables each feed changes: a feed touches its silver table and dimension;
@@ -248,28 +254,6 @@ def create_empty_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def generated_sales_to_fact(
-    spark: SparkSession, source_dir: str, n: int = 100, as_of: dt.datetime | None = None, seed: int | None = None
-) -> DataFrame:
-    """Append generated sales to the raw table, deliver them as INSERT changes in one tick, run
-    the refresh, and return the fact rows of the new tickets."""
-    from tidemark.plans.generate import GENERATION_TIME, RawTables, append_generated_sales_to, as_insert_changes
-
-    as_of = as_of or GENERATION_TIME
-    src = Sources(spark, source_dir)
-    root = new_run_folder(spark, "generated-to-fact")
-    start = bootstrap.build_start_state(src, Warehouse(spark, f"{root}/start"))
-    raw = RawTables(spark, f"{root}/raw")
-    raw.load(src)
-    sales, _ = append_generated_sales_to(raw, src, n, as_of=as_of, seed=seed)
-    feed_path = f"{root}/feeds/store_sales_changes"
-    as_insert_changes(sales, as_of).write.mode("overwrite").parquet(feed_path)
-    start_paths = {k: f"{root}/start/{k[0]}/{k[1]}" for k in start}
-    versions = run_refresh(spark, f"{root}/live", {"store_sales_changes": feed_path}, start_paths=start_paths)
-    new_tickets = sales.select(F.col("ss_ticket_number").alias("ticket_number"))
-    return versions.read(FACT).join(new_tickets, "ticket_number", "left_semi")
-
-
 def ingest_change_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the four feeds as streams in bronze change folders; count landed rows per date and action."""
     from tidemark.streaming.ingest import land_change_feeds, landed_counts

@@ -6,10 +6,13 @@ minutes (ticks), in time order across all feeds, so the tables don't depend on w
 together.  A run that drains the feeds applies everything at its end.  A continuous run holds back
 the newest minutes, and the next drain applies what is still held.
 
-A change may come after its minute was applied.  It is still applied if no change of its key from
-that minute or later has been; otherwise it would undo a newer one, so it is kept in
+A change may come after its minute was applied.  If no newer change of its key (by `_seq`) has come, it
+takes effect in the newest minute; otherwise it would undo the newer one, so it is kept in
 `late_changes` and not applied.
 
+A change that can't be applied stops the refresh.  With `quarantine`, it is set aside with the reason,
+and the rest is applied.
+
 New table states are written to folders named by the commit and published by a commit record (see
 `TableVersions`), which also says how far the landed changes are applied.  A replayed batch that a
 commit covers is skipped, and work that failed half-way is redone from the last commit.
@@ -19,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from tidemark.operators.changes import with_tick
+from tidemark.functions.columns import ts_literal
+from tidemark.operators.changes import ACTIONS, change_rank, reject_reasons, with_tick
 from tidemark.plans.incremental import (
     DIM_CUSTOMER,
     DIM_ITEM,
@@ -42,7 +47,7 @@ from tidemark.plans.incremental import (
 from tidemark.plans.rules import FEED_KEYS
 from tidemark.plans.warehouse import PARTS
 from tidemark.sources import schemas
-from tidemark.sources.tables import read_changes
+from tidemark.sources.tables import empty_table, materialize, read_changes
 from tidemark.streaming.state import Progress, TableVersions
 
 log = logging.getLogger(__name__)
@@ -71,7 +76,10 @@ FEED_OF_TABLE = {
     DIM_ITEM: "item_changes",
     FACT: "store_sales_changes",
 }
-RUN_LOG = "name STRING, state STRING, scheduled_time TIMESTAMP_NTZ, query_start_time TIMESTAMP_NTZ, completed_time TIMESTAMP_NTZ"
+RUN_LOG = (
+    "name STRING, state STRING, error_message STRING, scheduled_time TIMESTAMP_NTZ, "
+    "query_start_time TIMESTAMP_NTZ, completed_time TIMESTAMP_NTZ"
+)
 
 # Landed changes have the columns of all feeds.
 _COLUMNS = dict(pair for ddl in schemas.FEED_SCHEMAS.values() for pair in schemas.columns(ddl))
@@ -98,13 +106,24 @@ class Refresher:
     """Lands each micro-batch and applies the landed changes by complete minutes.
 
     `hold` is how many minutes before the newest change, over all feeds, are still waited for;
-    without it, micro-batches are only landed, and `apply_landed` applies them.
+    without it, micro-batches are only landed, and `apply_landed` applies them.  `quarantine` sets changes
+    aside that can't be applied.  `before_task` is called with a task's name before it writes its table;
+    what it raises fails that task, as a drill for alerts and restarts.
     """
 
-    def __init__(self, spark: SparkSession, root: str, hold: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        hold: int | None = None,
+        quarantine: bool = False,
+        before_task: Callable[[str], None] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.hold = hold
+        self.quarantine = quarantine
+        self.before_task = before_task
         self.versions = TableVersions(spark, self.root)
 
     @property
@@ -123,8 +142,20 @@ class Refresher:
     def late_changes(self) -> str:
         return f"{self.root}/late_changes"
 
+    @property
+    def rejected_changes(self) -> str:
+        return f"{self.root}/rejected_changes"
+
+    def rejected(self) -> DataFrame:
+        """The changes set aside, with all their columns, `_feed`, `_tick` and `_reason`."""
+        ddl = LANDED.replace("batch_id BIGINT", "_reason STRING, batch_id BIGINT")
+        try:
+            return self.spark.read.schema(ddl).parquet(self.rejected_changes)
+        except AnalysisException:  # none so far
+            return empty_table(self.spark, ddl)
+
     def runs(self) -> DataFrame:
-        """The run log: the tasks that ran for each tick, and those that failed."""
+        """The run log: the tasks that ran for each tick, and those that failed, with the error."""
         return self.spark.read.schema(f"{RUN_LOG}, batch_id BIGINT").parquet(self.run_log)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -135,8 +166,8 @@ class Refresher:
         if self.hold is not None:
             self.apply_landed(self.hold)
 
-    def apply_landed(self, hold: int | None = None) -> None:
-        """Apply the landed changes of all minutes, or of those more than `hold` before the newest."""
+    def apply_landed(self, hold: int | None = None, until: dt.datetime | None = None) -> None:
+        """Apply the landed changes of all minutes, of those more than `hold` before the newest, or of those up to `until`."""
         last, paths = self.versions.latest()
         done = self.versions.progress()
         try:
@@ -145,39 +176,62 @@ class Refresher:
             return
         waiting = landed.filter(F.col("batch_id") >= done.first_open)
         if done.tick is not None:
-            waiting = waiting.filter((F.col("batch_id") > done.landed) | (F.col("_tick") > F.lit(done.tick)))
+            waiting = waiting.filter((F.col("batch_id") > done.landed) | (F.col("_tick") > ts_literal(done.tick)))
         newest, seen = waiting.agg(F.max("_tick"), F.max("batch_id")).first()
         if newest is None:
             return
         upto = newest if hold is None else newest - dt.timedelta(minutes=hold + 1)
+        upto = upto if until is None else min(upto, until)
         upto = max(upto, done.tick or upto)
-        ready = waiting.filter(F.col("_tick") <= F.lit(upto))
+        ready = waiting.filter(F.col("_tick") <= ts_literal(upto))
         oldest = dict(ready.groupBy("_feed").agg(F.min("_tick")).collect())
         if not oldest:
             return
 
-        feeds, late = {}, []
+        feeds, late, rejected = {}, [], []
         for name in FEEDS:
             if name not in oldest:
                 continue
-            rows = ready.filter(F.col("_feed") == name)
+            columns = schemas.column_names(schemas.FEED_SCHEMAS[name])
+            rows = ready.filter(F.col("_feed") == name).select(*columns, "_tick")
+            if self.quarantine:
+                checked = materialize(reject_reasons(rows, FEED_KEYS[name]), f"{self.root}/work/batch={last + 1}/{name}_checked")
+                rejected.append(checked.filter(F.col("_reason").isNotNull()).distinct().withColumn("_feed", F.lit(name)))
+                rows = checked.filter(F.col("_reason").isNull()).drop("_reason")
             if done.tick is not None and oldest[name] <= done.tick:
-                applied = landed.filter(
-                    (F.col("_feed") == name)
-                    & (F.col("batch_id") <= done.landed)
-                    & F.col("_tick").between(F.lit(oldest[name]), F.lit(done.tick))
-                )
-                applied = applied.groupBy(*FEED_KEYS[name]).agg(F.max("_tick").alias("__applied"))
-                rows = rows.join(applied, list(FEED_KEYS[name]), "left")
-                undoes = F.coalesce(F.col("_tick") <= F.col("__applied"), F.lit(False))
-                late.append(rows.filter(undoes).select(*landed.drop("batch_id").columns))
-                rows = rows.filter(~undoes)
-            feeds[name] = rows.select(*schemas.column_names(schemas.FEED_SCHEMAS[name]))
-        if late:
-            reduce(DataFrame.unionByName, late).write.mode("overwrite").parquet(f"{self.late_changes}/batch_id={last + 1}")
-        held = None if hold is None else waiting.filter(F.col("_tick") > F.lit(upto)).agg(F.min("batch_id")).first()[0]
+                history = landed.filter((F.col("batch_id") <= done.landed) & F.col("_tick").between(ts_literal(oldest[name]), ts_literal(done.tick)))
+                rows, superseded = self._place_late(name, rows, history, done.tick, upto)
+                late.append(superseded.withColumn("_feed", F.lit(name)))
+            feeds[name] = rows
+        for parts, folder in ((late, self.late_changes), (rejected, self.rejected_changes)):
+            if parts:
+                rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+                rows.write.mode("overwrite").parquet(f"{folder}/batch_id={last + 1}")
+        whole = hold is None and until is None
+        held = None if whole else waiting.filter(F.col("_tick") > ts_literal(upto)).agg(F.min("batch_id")).first()[0]
         progress = Progress(upto, max(seen, done.landed), seen + 1 if held is None else held)
-        self.apply(feeds, last + 1, paths, progress=progress)
+        self.apply(feeds, last + 1, paths, progress=progress, reopened=done.tick if upto == done.tick else None)
+
+    def _place_late(
+        self, name: str, rows: DataFrame, history: DataFrame, applied: dt.datetime, upto: dt.datetime
+    ) -> tuple[DataFrame, DataFrame]:
+        """Changes of one feed with late ones moved to the minute `upto`, and the late ones that newer changes supersede.
+
+        `history` holds the landed changes since the oldest late one.  Copies of applied changes count
+        as superseded.
+        """
+        keys = list(FEED_KEYS[name])
+        before = history.filter((F.col("_feed") == name) & F.col("_action").isin(*ACTIONS))
+        refused = self.rejected().filter((F.col("_feed") == name) & (F.col("_reason") == "conflict")).select(*keys, "_tick")
+        before = before.join(refused, [*keys, "_tick"], "left_anti")
+        before = before.groupBy(*keys).agg(F.max(change_rank()).alias("__before"))
+        together = rows.groupBy(*keys).agg(F.max(change_rank()).alias("__together"))
+        ranked = rows.join(before, keys, "left").join(together, keys, "left")
+        is_late = F.col("_tick") <= ts_literal(applied)
+        old = is_late & F.coalesce((change_rank() <= F.col("__before")) | (change_rank() < F.col("__together")), F.lit(False))
+        placed = F.when(is_late, ts_literal(upto)).otherwise(F.col("_tick")).alias("_tick")
+        columns = [c for c in rows.columns if c != "_tick"]
+        return ranked.filter(~old).select(*columns, placed), ranked.filter(old).select(*rows.columns)
 
     def apply(
         self,
@@ -186,18 +240,21 @@ class Refresher:
         paths: dict,
         as_of: dt.datetime | None = None,
         progress: Progress = Progress(),
+        reopened: dt.datetime | None = None,
     ) -> None:
         """Apply changes to the last commit's tables and commit the result as `batch_id`."""
         begun = started = utc_now()
         task, runs = ROOT_TASK, []
         try:
             state = self.versions.state()
-            result = apply_changes(state, feeds, f"{self.root}/work/batch={batch_id}", as_of)
+            result = apply_changes(state, feeds, f"{self.root}/work/batch={batch_id}", as_of, reopened)
             new_paths = dict(paths)
             for key in WRITE_ORDER:
                 if key not in result.tables:
                     continue
                 task, started = TASKS[key], utc_now()
+                if self.before_task is not None:
+                    self.before_task(task)
                 if key in result.partial and key in PARTS:
                     new_paths[key] = self.write_parts(key, result.partial[key], state[key], batch_id)
                 else:
@@ -207,17 +264,34 @@ class Refresher:
             if result.tick_orphans is not None:
                 result.tick_orphans.write.mode("overwrite").parquet(f"{self.orphan_log}/batch_id={batch_id}")
             self.versions.commit(batch_id, new_paths, progress)
-        except Exception:
-            failed = [(task, "FAILED", progress.tick or as_of, started, utc_now())]
-            self.spark.createDataFrame(failed, RUN_LOG).write.mode("append").parquet(f"{self.run_log}/batch_id={batch_id}")
+        except Exception as error:
+            self._log_failure(task, started, str(error)[:2000], feeds, batch_id, as_of)
             raise
         if result.ticks is not None:
             runs += [(feed, ROOT_TASK, begun, utc_now()) for feed in feeds]
             tasks = self.spark.createDataFrame(runs, "_feed STRING, name STRING, query_start_time TIMESTAMP_NTZ, completed_time TIMESTAMP_NTZ")
             ran = result.ticks.join(tasks, "_feed").groupBy("name", F.col("_tick").alias("scheduled_time"))
             ran = ran.agg(F.min("query_start_time").alias("query_start_time"), F.max("completed_time").alias("completed_time"))
-            ran = ran.withColumn("state", F.lit("SUCCEEDED")).select(*schemas.column_names(RUN_LOG))
-            ran.write.mode("append").parquet(f"{self.run_log}/batch_id={batch_id}")
+            ran = ran.withColumns({"state": F.lit("SUCCEEDED"), "error_message": F.lit(None).cast("string")})
+            ran.select(*schemas.column_names(RUN_LOG)).write.mode("append").parquet(f"{self.run_log}/batch_id={batch_id}")
+
+    def _log_failure(self, task: str, started: dt.datetime, error: str, feeds: dict, batch_id: int, as_of: dt.datetime | None) -> None:
+        """Log a failed run of `task` for each tick of the batch in which it had changes."""
+        own = {FEED_OF_TABLE[key] for key, name in TASKS.items() if name == task} or set(feeds)
+        ticks = []
+        for name in own & set(feeds):
+            rows = feeds[name].dropna(subset=list(FEED_KEYS[name]))
+            rows = rows if as_of is None else rows.withColumn("_tick", ts_literal(as_of))
+            ticks.append((rows if "_tick" in rows.columns else with_tick(rows)).select("_tick"))
+        failed = reduce(DataFrame.unionByName, ticks).distinct().select(
+            F.lit(task).alias("name"),
+            F.lit("FAILED").alias("state"),
+            F.lit(error).alias("error_message"),
+            F.col("_tick").alias("scheduled_time"),
+            ts_literal(started).alias("query_start_time"),
+            ts_literal(utc_now()).alias("completed_time"),
+        )
+        failed.write.mode("append").parquet(f"{self.run_log}/batch_id={batch_id}")
 
     def write_parts(self, key, update, table: DataFrame, batch_id: int) -> dict:
         """Rewrite only the parts of `table` that hold old rows of touched keys or new images.
@@ -284,13 +358,16 @@ def run_refresh(
     max_files_per_trigger: int | None = None,
     start_paths: dict[tuple[str, str], str] | None = None,
     hold: int | None = None,
+    until: dt.datetime | None = None,
+    quarantine: bool = False,
 ) -> TableVersions:
     """Process every available change and return the committed tables.
 
     If runs follow each other while feeds are still being written, `hold` leaves that many of the
-    newest minutes, and the newest itself, to the next run.
+    newest minutes, and the newest itself, to the next run.  `until` leaves all minutes after it.
+    `quarantine` sets changes aside that can't be applied, instead of failing.
     """
-    refresher = Refresher(spark, root)
+    refresher = Refresher(spark, root, quarantine=quarantine)
     _start(refresher, feed_paths, start, start_paths, max_files_per_trigger, availableNow=True).awaitTermination()
-    refresher.apply_landed(hold)
+    refresher.apply_landed(hold, until)
     return refresher.versions

@@ -128,5 +128,17 @@ class TableVersions:
         df = self.spark.read.schema(DDL[key]).option("recursiveFileLookup", "true").parquet(*paths)
         return df.select(*schemas.column_names(DDL[key]))
 
+    def add_rows(self, key: tuple[str, str], rows: DataFrame, batch_id: int) -> None:
+        """Commit a table with `rows` added as `batch_id`; of a table in parts, only the parts that get rows are written."""
+        paths = self.latest()[1]
+        if key in PARTS:
+            parts = {r[0] for r in rows.select(PARTS[key]()).distinct().collect()}
+            if not parts:
+                return
+            folders = {**paths[key], **self.write(key, self.read(key, parts).unionByName(rows), batch_id)}
+        else:
+            folders = self.write(key, self.read(key).unionByName(rows), batch_id)
+        self.commit(batch_id, {**paths, key: folders}, self._progress)
+
     def state(self) -> dict[tuple[str, str], DataFrame]:
         return {key: self.read(key) for key in self.latest()[1]}
