@@ -1,13 +1,14 @@
-"""A batch rewrites only the month parts it touches; the others keep their folders."""
+"""A batch reads and rewrites only the parts that hold its keys; the others keep their folders."""
 
 import tempfile
 
 import duckdb
 
-from conftest import as_dicts
 from test_refresh_restart import start_paths
-from tidemark.plans.incremental import FACT, SILVER_SALES
+from tidemark.plans.incremental import DIM_CUSTOMER, FACT
+from tidemark.plans.warehouse import PART_KEYS
 from tidemark.streaming.refresh import run_refresh
+from tidemark.streaming.state import TableVersions
 
 
 def one_update(src: str, folder: str) -> None:
@@ -31,15 +32,34 @@ def one_update(src: str, folder: str) -> None:
     )
 
 
-def test_one_change_rewrites_one_part(spark, data_dir):
+def one_name(src: str, folder: str) -> None:
+    """A made-up feed of one UPDATE: customer 2 gets another first name."""
+    duckdb.connect().execute(
+        f"""
+        copy (
+          select * replace ('Changed' as c_first_name), cast(null as date) as c_created_date,
+                 'UPDATE' as _action, false as _is_update, cast(1 as bigint) as _seq, timestamp '2025-01-03 04:05:06' as _commit_ts
+          from '{src}/customer_src.parquet' where c_customer_sk = 2
+        ) to '{folder}/part-0.parquet' (format parquet)
+        """
+    )
+
+
+def test_one_change_rewrites_one_part(spark, data_dir, monkeypatch):
     src = f"{data_dir}/sf0.001"
-    feed_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    one_update(src, feed_dir)
+    feeds = {f: tempfile.mkdtemp(prefix="run-", dir="/tmp") for f in ("store_sales_changes", "customer_changes")}
+    one_update(src, feeds["store_sales_changes"])
+    one_name(src, feeds["customer_changes"])
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    versions = run_refresh(spark, root, {"store_sales_changes": feed_dir}, start_paths=start_paths(spark, src))
+    starts = start_paths(spark, src)
+    read = {}
+    plain = TableVersions.read
+    monkeypatch.setattr(TableVersions, "read", lambda self, key, parts=None: read.setdefault(key, []).append(parts) or plain(self, key, parts))
+    versions = run_refresh(spark, root, feeds, start_paths=starts)
     _, folders = versions.latest()
-    for key in (FACT, SILVER_SALES):
+    for key in PART_KEYS:
         rewritten = {p for p, f in folders[key].items() if "/batch=0/" in f}
         assert len(rewritten) == 1, (key, rewritten)
-        assert len(folders[key]) > 10
-    assert len(as_dicts(versions.read(FACT).filter("quantity = 3 and customer_id = 1"))) >= 1
+        assert len(folders[key]) == 16 and rewritten in read[key]
+    assert versions.read(FACT).filter("quantity = 3 and customer_id = 1").count() >= 1
+    assert [r.first_name for r in versions.read(DIM_CUSTOMER).filter("customer_id = 2 and current_flag").collect()] == ["Changed"]

@@ -83,7 +83,9 @@ def test_failure_before_commit_then_restart_and_replay(spark, small, monkeypatch
     with pytest.raises(RuntimeError):
         run_refresh(spark, root, feed_paths, start_paths=starts, max_files_per_trigger=1)
     monkeypatch.setattr(state_module.TableVersions, "commit", real_commit)
-    assert [r["state"] for r in Refresher(spark, root).runs().collect()] == ["FAILED"]
+    failed = Refresher(spark, root).runs().collect()
+    assert failed and all(r.state == "FAILED" and "before the commit of batch 0" in r.error_message for r in failed)
+    assert len({r.scheduled_time for r in failed}) == len(failed)
     versions = run_refresh(spark, root, feed_paths, start_paths=starts, max_files_per_trigger=1)
     check(spark, versions, small)
 
@@ -127,7 +129,12 @@ def test_late_change_does_not_undo_a_newer_one(spark, small):
     con = duckdb.connect()
     undoing = f"""from '{small}/item_changes.parquet' where _commit_ts < TIMESTAMP '{newer[0]}' and i_item_sk in
         (select i_item_sk from '{small}/item_changes.parquet' where _commit_ts >= TIMESTAMP '{newer[0]}')"""
-    expected_late = con.execute(f"select count(*) {undoing}").fetchone()[0]
+    # A late change counts for nothing if any newer one of its key has come, with it or before it.
+    expected_late = con.execute(
+        f"""select count(*) from '{small}/item_changes.parquet' a where _commit_ts < TIMESTAMP '{newer[0]}' and exists
+            (select 1 from '{small}/item_changes.parquet' b where a.i_item_sk = b.i_item_sk
+             and (b._seq > a._seq or b._seq = a._seq and a._action = 'DELETE' and b._action <> 'DELETE'))"""
+    ).fetchone()[0]
     assert expected_late > 0
     assert spark.read.parquet(Refresher(spark, root).late_changes).count() == expected_late
 

@@ -17,7 +17,6 @@ the batch's changes, not by the tables.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -50,20 +49,9 @@ FACT = ("gold", "fact_store_sales")
 WRITE_ORDER = (SILVER_CUSTOMER, SILVER_STORE, SILVER_ITEM, SILVER_SALES, DIM_CUSTOMER, DIM_STORE, DIM_ITEM, FACT)
 
 
-@dataclass
-class PartUpdate:
-    """A merge that can run on a subset of a table: every row of the touched `keys`, and every new
-    image in `changes`, lies in the parts the subset is read from."""
-
-    keys: list[str]
-    changes: DataFrame
-    merge: Callable[[DataFrame], DataFrame]
-
-
 @dataclass
 class BatchResult:
     tables: dict[tuple[str, str], DataFrame] = field(default_factory=dict)
-    partial: dict[tuple[str, str], PartUpdate] = field(default_factory=dict)
     tick_orphans: DataFrame | None = None
     ticks: DataFrame | None = None  # the ticks (`_tick`) of each feed (`_feed`)
 
@@ -99,12 +87,15 @@ def apply_changes(
     work: str,
     as_of: dt.datetime | None = None,
     reopened: dt.datetime | None = None,
+    parts: dict[tuple[str, str], DataFrame] | None = None,
 ) -> BatchResult:
     """New states of the tables touched by one batch of changes (see the module docstring).
 
     `work` is a folder owned by this batch for its intermediate results.  `reopened` is a tick that was
-    applied before and now gets late changes.
+    applied before and now gets late changes.  For tables stored in parts, `parts` may hold only the parts
+    with the changed keys; the new state returned is then that of these parts.
     """
+    own = state | (parts or {})
     spark = next(iter(state.values())).sparkSession
 
     def stage(df: DataFrame, name: str) -> DataFrame:
@@ -127,11 +118,11 @@ def apply_changes(
         nets = tick_nets(feeds[feed], rules.FEED_KEYS[feed], as_of)
         changes = stage(project_changes(nets, columns, extra=["_as_of"]), f"{feed}_net")
         tick_sets.append(changes.select("_tick", F.lit(feed).alias("_feed")))
-        before = state[silver_key]
+        before = own[silver_key]
         out.tables[silver_key] = soft_delete_upsert(before, changes, key)
         events = stage(scd2_events(before, changes, key, compare, values=list(columns)), f"{feed}_events")
         again = None if reopened is None else reopened + dt.timedelta(minutes=1)
-        out.tables[dim_key] = scd2_merge(state[dim_key], events, key, reopened=again)
+        out.tables[dim_key] = scd2_merge(own[dim_key], events, key, reopened=again)
         timelines[key[0]] = (
             events.filter(F.col("__open")).groupBy(*key).agg(F.min("_tick").alias("_tick")).withColumn("live", F.lit(True))
         )
@@ -148,10 +139,7 @@ def apply_changes(
         nets = tick_nets(feeds["store_sales_changes"], rules.FEED_KEYS["store_sales_changes"], as_of)
         changes = stage(project_changes(nets, rules.silver_sales_columns(), valid=rules.valid_sale()), "store_sales_changes_net")
         tick_sets.append(changes.select("_tick", F.lit("store_sales_changes").alias("_feed")))
-        out.tables[SILVER_SALES] = soft_delete_upsert(state[SILVER_SALES], changes, rules.SALE_KEY)
-        out.partial[SILVER_SALES] = PartUpdate(
-            list(rules.SALE_KEY), changes, lambda table, c=changes: soft_delete_upsert(table, c, rules.SALE_KEY)
-        )
+        out.tables[SILVER_SALES] = soft_delete_upsert(own[SILVER_SALES], changes, rules.SALE_KEY)
         fact_cols = rules.fact_columns_from_silver()
         flagged = changes.select("_tick", "_live", *[expr.alias(n) for n, expr in fact_cols.items()])
         for key, dim, flag in (
@@ -161,11 +149,7 @@ def apply_changes(
         ):
             flagged = presence_at_tick(flagged, key, "_tick", state[dim], key, timelines[key], flag)
         flagged = stage(flagged, "store_sales_checked")
-        checks = ["__has_customer", "__has_item", "__has_store"]
-        out.tables[FACT] = fact_merge(state[FACT], flagged, rules.SALE_KEY, checks=checks)
-        out.partial[FACT] = PartUpdate(
-            list(rules.SALE_KEY), flagged, lambda table, c=flagged: fact_merge(table, c, rules.SALE_KEY, checks=checks)
-        )
+        out.tables[FACT] = fact_merge(own[FACT], flagged, rules.SALE_KEY, checks=["__has_customer", "__has_item", "__has_store"])
         out.tick_orphans = flagged.filter(
             F.col("_live") & ~(F.col("__has_customer") & F.col("__has_item") & F.col("__has_store"))
         ).select(

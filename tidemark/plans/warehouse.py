@@ -2,37 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources import schemas
 from tidemark.sources.tables import empty_table, read_source, table_scan
 
-# Tables stored in month parts, each part a folder `_part=<yyyy-MM>` (`none` for no date).  A
-# refresh batch rewrites only the parts that hold old rows of the keys it touches or new images;
-# the other parts keep their files.
+# Growing tables are stored in parts by a hash of their key, each part a folder `_part=<i>-of-<n>`.  The
+# changed keys alone tell which parts a refresh batch has to read and rewrite.
 PART_COLUMN = "_part"
-PARTS = {
-    ("gold", "fact_store_sales"): lambda: F.coalesce(F.date_format("sold_at", "yyyy-MM"), F.lit("none")),
-    ("silver", "store_sales"): lambda: F.coalesce(F.date_format("ss_sold_date", "yyyy-MM"), F.lit("none")),
+PART_KEYS = {
+    ("silver", "customer"): ("customer_id",),
+    ("gold", "dim_customer"): ("customer_id",),
+    ("silver", "store_sales"): ("ticket_number", "item_id"),
+    ("gold", "fact_store_sales"): ("ticket_number", "item_id"),
 }
 
 
-def write_table(df: DataFrame, path: str, key: tuple[str, str]) -> None:
-    """Write a table, in month parts when it is stored that way.
+def part_count(spark: SparkSession) -> int:
+    """How many parts a new table gets: the session's `tidemark.parts`, 16 by default.
+
+    A part should hold about a gigabyte.  Existing tables keep their number.
+    """
+    return int(spark.conf.get("tidemark.parts", "16"))
+
+
+def part_name(keys: Sequence[str], count: int) -> Column:
+    """The part that a row belongs to."""
+    return F.format_string(f"%05d-of-{count:05d}", F.pmod(F.xxhash64(*keys), F.lit(count)))
+
+
+def write_table(df: DataFrame, path: str, key: tuple[str, str], count: int | None = None) -> None:
+    """Write a table, in `count` parts when it is stored that way.
 
     Before a write in parts the rows are rebalanced by part: adaptive execution keeps a part's
-    rows together, splits a large month into pieces of the advisory partition size and merges
+    rows together, splits a large one into pieces of the advisory partition size and merges
     small ones, so each part gets a few well-sized files instead of one file per task.
     """
-    if key in PARTS:
-        parted = df.withColumn(PART_COLUMN, PARTS[key]()).hint("rebalance", PART_COLUMN)
+    if key in PART_KEYS:
+        part = part_name(PART_KEYS[key], count or part_count(df.sparkSession))
+        parted = df.withColumn(PART_COLUMN, part).hint("rebalance", PART_COLUMN)
         parted.write.mode("overwrite").partitionBy(PART_COLUMN).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
 
+
 DDL = {(layer, name): ddl for layer, name, ddl in schemas.WAREHOUSE_TABLES}
 
 

@@ -45,7 +45,7 @@ from tidemark.plans.incremental import (
     apply_changes,
 )
 from tidemark.plans.rules import FEED_KEYS
-from tidemark.plans.warehouse import PARTS
+from tidemark.plans.warehouse import PART_KEYS
 from tidemark.sources import schemas
 from tidemark.sources.tables import empty_table, materialize, read_changes
 from tidemark.streaming.state import Progress, TableVersions
@@ -246,8 +246,14 @@ class Refresher:
         begun = started = utc_now()
         task, runs = ROOT_TASK, []
         try:
-            state = self.versions.state()
-            result = apply_changes(state, feeds, f"{self.root}/work/batch={batch_id}", as_of, reopened)
+            touched = {
+                key: self.versions.touched_parts(key, feeds[feed], FEED_KEYS[feed])
+                for key, feed in FEED_OF_TABLE.items()
+                if key in PART_KEYS and feed in feeds
+            }
+            parts = {key: self.versions.read(key, names) for key, names in touched.items()}
+            work = f"{self.root}/work/batch={batch_id}"
+            result = apply_changes(self.versions.state(), feeds, work, as_of, reopened, parts)
             new_paths = dict(paths)
             for key in WRITE_ORDER:
                 if key not in result.tables:
@@ -255,8 +261,8 @@ class Refresher:
                 task, started = TASKS[key], utc_now()
                 if self.before_task is not None:
                     self.before_task(task)
-                if key in result.partial and key in PARTS:
-                    new_paths[key] = self.write_parts(key, result.partial[key], state[key], batch_id)
+                if key in touched:
+                    new_paths[key] = self.versions.rewrite_parts(key, touched[key], result.tables[key], batch_id)
                 else:
                     new_paths[key] = self.versions.write(key, result.tables[key], batch_id)
                 runs.append((FEED_OF_TABLE[key], task, started, utc_now()))
@@ -293,23 +299,6 @@ class Refresher:
         )
         failed.write.mode("append").parquet(f"{self.run_log}/batch_id={batch_id}")
 
-    def write_parts(self, key, update, table: DataFrame, batch_id: int) -> dict:
-        """Rewrite only the parts of `table` that hold old rows of touched keys or new images.
-
-        Finding those parts scans only the key and date columns of the table; the list of parts is
-        bounded by the number of months, and it is the only thing collected.
-        """
-        part = PARTS[key]()
-        touched = update.changes.select(*update.keys).distinct()
-        old = table.join(touched, update.keys, "left_semi").select(part.alias("p"))
-        new = update.changes.select(part.alias("p"))
-        affected = {r["p"] for r in old.unionByName(new).distinct().collect()}
-        merged = update.merge(self.versions.read(key, parts=affected))
-        written = self.versions.write(key, merged, batch_id)
-        current = self.versions.latest()[1][key]
-        kept = {p: f for p, f in current.items() if p not in affected}
-        return {**kept, **written}
-
 
 def _start(refresher: Refresher, feed_paths: dict[str, str], start, start_paths, max_files_per_trigger, **trigger) -> StreamingQuery:
     if start is not None or start_paths is not None:

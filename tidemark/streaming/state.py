@@ -6,21 +6,22 @@ warehouse's state: a batch that fails before its commit leaves the previous stat
 is simply run again, and a batch that already has a commit record is skipped when it is
 replayed.  Nothing is overwritten while it can still be read.
 
-Tables stored in month parts (see `PARTS`) are recorded part by part, so a batch that touches
-a few months writes only those parts and the record points at older folders for the rest.
+Growing tables are stored in parts by key (see `PART_KEYS`) and recorded part by part, so a batch that
+touches a few parts writes only those and the record points at older folders for the rest.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.warehouse import DDL, PART_COLUMN, PARTS, read_declared, write_table
+from tidemark.plans.warehouse import DDL, PART_COLUMN, PART_KEYS, part_count, part_name, read_declared, write_table
 from tidemark.sources import schemas
 
 FOLDER = "layer STRING, name STRING, part STRING, path STRING"
@@ -76,7 +77,7 @@ class TableVersions:
         return self._progress
 
     def parts_of(self, folder: str, key: tuple[str, str]) -> dict[str | None, str]:
-        """The part folders of a table written in month parts under `folder`."""
+        """The part folders of a table written in parts under `folder`."""
         files = self.spark.read.schema(DDL[key]).parquet(folder).inputFiles()
         parts: dict[str | None, str] = {}
         for f in files:
@@ -94,7 +95,7 @@ class TableVersions:
         resolved: Folders = {}
         for key, value in folders.items():
             if isinstance(value, str):
-                resolved[key] = self.parts_of(value, key) if key in PARTS else {WHOLE: value}
+                resolved[key] = self.parts_of(value, key) if key in PART_KEYS else {WHOLE: value}
             else:
                 resolved[key] = dict(value)
         rows = []
@@ -111,11 +112,29 @@ class TableVersions:
         """Write the start state as the commit before the first batch."""
         self.commit(batch_id, {key: self.write(key, df, batch_id) for key, df in tables.items()})
 
+    def count_of(self, key: tuple[str, str]) -> int:
+        """Into how many parts a table's keys are dealt."""
+        names = self.latest()[1].get(key) if self._latest else None
+        return int(next(iter(names)).rsplit("-", 1)[1]) if names else part_count(self.spark)
+
+    def touched_parts(self, key: tuple[str, str], rows: DataFrame, columns: Sequence[str]) -> set[str]:
+        """The parts of a table that hold the keys in `columns` of `rows`; at most all parts' names are collected."""
+        names = rows.dropna(subset=list(columns)).select(part_name(columns, self.count_of(key))).distinct()
+        return {r[0] for r in names.collect()}
+
     def write(self, key: tuple[str, str], df: DataFrame, batch_id: int) -> dict[str | None, str]:
-        """Write a whole table (all its parts) for a batch; returns its folders."""
+        """Write a table, or some of its parts, for a batch; returns the folders."""
         path = self.table_folder(key, batch_id)
-        write_table(df, path, key)
-        return self.parts_of(path, key) if key in PARTS else {WHOLE: path}
+        if key not in PART_KEYS:
+            write_table(df, path, key)
+            return {WHOLE: path}
+        write_table(df, path, key, self.count_of(key))
+        return self.parts_of(path, key)
+
+    def rewrite_parts(self, key: tuple[str, str], parts: set[str], df: DataFrame, batch_id: int) -> dict[str | None, str]:
+        """Write `df` in place of the given parts; returns the folders of the whole table."""
+        kept = {part: folder for part, folder in self.latest()[1][key].items() if part not in parts}
+        return kept | self.write(key, df, batch_id)
 
     def read(self, key: tuple[str, str], parts: set | None = None) -> DataFrame:
         """A table of the latest commit, or only the given parts of a table stored in parts."""
@@ -129,16 +148,11 @@ class TableVersions:
         return df.select(*schemas.column_names(DDL[key]))
 
     def add_rows(self, key: tuple[str, str], rows: DataFrame, batch_id: int) -> None:
-        """Commit a table with `rows` added as `batch_id`; of a table in parts, only the parts that get rows are written."""
-        paths = self.latest()[1]
-        if key in PARTS:
-            parts = {r[0] for r in rows.select(PARTS[key]()).distinct().collect()}
-            if not parts:
-                return
-            folders = {**paths[key], **self.write(key, self.read(key, parts).unionByName(rows), batch_id)}
-        else:
-            folders = self.write(key, self.read(key).unionByName(rows), batch_id)
-        self.commit(batch_id, {**paths, key: folders}, self._progress)
+        """Commit a table in parts with `rows` added as `batch_id`; without rows, nothing is committed."""
+        parts = self.touched_parts(key, rows, PART_KEYS[key])
+        if parts:
+            folders = self.rewrite_parts(key, parts, self.read(key, parts).unionByName(rows), batch_id)
+            self.commit(batch_id, {**self.latest()[1], key: folders}, self._progress)
 
     def state(self) -> dict[tuple[str, str], DataFrame]:
         return {key: self.read(key) for key in self.latest()[1]}
