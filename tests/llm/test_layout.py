@@ -1,15 +1,19 @@
 """Mixing, sharding and packing: the promised totals, places and bounds on small made-up tables."""
 
 import base64
+import os
 import random
+import zlib
 from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidemark.llm.curriculum import default_plan, document_mix, in_training_order, mix_sources
-from tidemark.llm.packing import best_fit, pack, token_pieces
+from tidemark.llm.packing import best_fit, document_packing, pack, pack_documents, token_pieces
 from tidemark.llm.sharding import minimax_cuts, shard_evenly
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -88,6 +92,8 @@ def test_shards_are_even_and_keep_equal_texts(spark):
     assert sorted(totals) == list(range(7)) and max(totals.values()) < 1.03 * sum(totals.values()) / 7
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(len(s) == 1 for s in where.values())
+    by_shard = shard_evenly(docs, 7).groupBy("shard").agg(F.sum("size").alias("size")).collect()
+    assert {r.shard: r["size"] for r in by_shard} == totals
     assert shard_evenly(docs.limit(0), 7).count() == 0
 
 
@@ -134,3 +140,24 @@ def test_token_pieces_join_to_the_whole_text(spark, tmp_path):
         assert [p[0] for p in own] == list(range(len(own))) and all(p[2] == len(p[3]) for p in own)
         assert [p[1] for p in own] == [sum(q[2] for q in own[:i]) for i in range(len(own))]
         assert all(p[2] == 32 for p in own[1:]) and own[0][2] <= 32
+
+
+# Made up: special tokens as text, contractions, runs of blanks, characters of several bytes.
+ODD_TEXTS = ["a<|endoftext|> b", "<|endoftext|>", "It's  1,000\n\n\tDON'T\u00a0x ", "naïve 東京 🙂🙂\r\n é \x00\x85", None, "", "word " * 9000]
+
+
+def test_packed_ids_are_those_of_the_tokenizer(spark, tmp_path):
+    docs = spark.createDataFrame([(i, t, "x", 7) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string, ids string, length int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    whole = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(ODD_TEXTS)}
+    rows = document_packing(spark, str(tmp_path)).collect()
+    for r in rows:
+        assert r.ids_crc32 == zlib.crc32(np.array(whole[r.doc_id][r.start : r.start + r.length], "<u4").tobytes())
+    assert sum(r.length for r in rows) == sum(map(len, whole.values()))
+
+    kept = pack_documents(spark, docs, "").collect()
+    assert len(kept) == len(rows)
+    for r in kept:
+        assert np.frombuffer(r.ids, "<u4").tolist() == whole[r.doc_id][r.start : r.start + r.length]
+    assert pack_documents(spark, docs.limit(0), "").count() == 0

@@ -123,10 +123,16 @@ def test_licences_match_whatever_their_layout(spark):
         (7, "", None),
         (7, "", None),
         (8, "word " * 50_000, None),
+        (9, "Copyright 2021 Foo. Released under the MIT License.", "MIT"),
+        (10, "MIT License Copyright (c) 2021 A. Made-Up Name " + " ".join(mit.split()[2:]), "MIT"),
+        (11, "SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+        (12, "The copyright of 1999 was mine.", None),
+        (13, "The copyright of 2001 is yours.", None),
     ]
     docs = spark.createDataFrame(rows, "doc_id int, text string, digest string")
     found = match_licences(docs, TEXTS + NOTICES).collect()
     assert sorted((r.doc_id, r.licence or "") for r in found) == sorted((i, x or "") for i, _, x in rows)
+    assert len({r.digest for r in found if r.doc_id in (7, 12, 13)}) == 3
     assert match_licences(docs.limit(0), NOTICES).count() == 0
 
 
@@ -175,3 +181,22 @@ def test_calls_follow_what_they_use(spark):
     late = next(r.linked for r in rows if r.call_id == "late")
     assert late == '{"arguments":{"a":1},"call_id":"late","content":"first","name":"add"}' == json.dumps(json.loads(late), separators=(",", ":"))
     assert link_tool_calls(calls.limit(0), results, schemas).count() == 0
+
+
+def test_any_arguments_are_survived(spark):
+    # Made-up arguments: half an emoji, deep nesting, numbers that aren't JSON, types in a list.
+    schemas = {"t": {"properties": {"n": {"type": ["integer", "null"], "enum": [1, None, "\ud83d"]}}}}
+    texts = {
+        '{"n": 1.0}': None,
+        '{"n": null}': None,
+        '{"n": true}': "arguments.n is no integer or null",
+        '{"n": 2}': "arguments.n is none of the allowed values",
+        '{"m": "\\ud83d"}': None,
+        '{"m": NaN}': "arguments aren't JSON",
+        "[" * 200_000 + "]" * 200_000: "arguments aren't JSON",
+    }
+    calls = [(1, f"c{i}", i, "t", text, None) for i, text in enumerate(texts)]
+    calls = spark.createDataFrame(calls, "conv_id int, call_id string, turn int, name string, arguments string, uses array<string>")
+    rows = link_tool_calls(calls, spark.createDataFrame([], "conv_id int, call_id string, turn int, content string"), schemas).collect()
+    assert [r.fault for r in rows] == list(texts.values())
+    assert json.loads(rows[4].linked)["arguments"] == {"m": "\ud83d"} and "NaN" in json.loads(rows[5].linked)["arguments"]

@@ -41,6 +41,12 @@ NOTICES = [
     ("CC0-1.0", "Released under CC0 1.0."),
 ]
 
+#: Names that the usual machine-readable line may give.
+IDENTIFIERS = """0BSD AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 BSD-2-Clause BSD-3-Clause CC-BY-4.0 CC-BY-NC-4.0 CC-BY-SA-4.0
+CC0-1.0 EPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0-only GPL-3.0-or-later ISC LGPL-2.1-only LGPL-2.1-or-later
+LGPL-3.0-only LGPL-3.0-or-later MIT MPL-2.0 Unlicense Zlib""".split()
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in IDENTIFIERS]
+
 #: Short whole licences, without their copyright lines.  Longer ones are in the folder `licences`.
 TEXTS = [
     (
@@ -90,16 +96,27 @@ def whole_licences() -> list[tuple[str, str]]:
     return TEXTS + [(file.name.removesuffix(".txt").split("_")[0], file.read_text("utf-8")) for file in files]
 
 
+#: A copyright statement, in lower case: it begins a line or sentence or follows a title, and goes on to
+#: the end of its line or to where the licence itself begins.
+COPYRIGHT = (
+    r"(?m)(?:^|(?<=[.;:]\s)|(?<=licen[cs]e\s))\W*(?:portions\s+)?(?:copyright|\(c\)|©).*?\b(?:19|20)\d\d\b.*?"
+    r"(?=$|\b(?:released under|licen[cs]ed under|permission (?:is|to)|redistribution and use|this work is)\b)"
+)
+#: A title such as "MIT License", on its own line or before the first sentence.
+TITLE = r"\A\s*(?:the )?[\w .-]{1,40} licen[cs]e\s*(?:\n|(?=permission (?:is|to)\b))"
+
+
 def canonical(text: Column) -> Column:
     """A text's canonical form: lower-case words in usual spellings, one space apart.
 
-    Lines that state a copyright (the word, or the sign, with a year) are left out, as are titles
-    of a single line that end in "License".  Null gives null.
+    Copyright statements (the word, or the sign, with a year) and titles that end in "License" are left
+    out, unless nothing else would remain.  Null gives null.
     """
-    text = F.regexp_replace(F.lower(text), r"(?m)^.*(?:copyright|\(c\)|©).*\b(?:19|20)\d\d\b.*$", "")
-    text = F.regexp_replace(text, r"\A\s*(?:the )?[\w .-]{1,40} licen[cs]e\s*\n", "")
+    lower = F.lower(text)
+    bare = F.regexp_replace(F.regexp_replace(lower, COPYRIGHT, ""), TITLE, "")
+    bare = F.when(bare.rlike(r"[\p{L}\p{N}]"), bare).otherwise(lower)
     # Two spaces between words, so that neighbours don't share the one that bounds them.
-    words = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
+    words = F.concat(F.lit(" "), F.regexp_replace(bare, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     for other, usual in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {other.replace(' ', '  ')} "), F.lit(f" {usual.replace(' ', '  ')} "))
     return F.trim(F.replace(words, F.lit("  "), F.lit(" ")))
@@ -128,7 +145,7 @@ def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     `notices`, a sorted list of licence names.
     """
     docs = read_source(spark, sf_dir, "documents").select("doc_id", "text")
-    lines = F.filter(F.split("text", "\n"), lambda x: F.lower(x).rlike("licen[cs]ed|released"))
+    lines = F.filter(F.split("text", "\n"), lambda x: F.lower(x).rlike("licen[cs]ed|released|spdx-license"))
     lines = docs.select("doc_id", F.explode(lines).alias("line"))
     named = match_licences(lines, NOTICES, "line").where("licence is not null")
     named = named.groupBy("doc_id").agg(F.sort_array(F.collect_set("licence")).alias("notices"))

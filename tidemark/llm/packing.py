@@ -18,10 +18,12 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.tables import read_source, shared_root
+from tidemark.sources.tables import materialize, new_run_folder, read_source, shared_root
 
 LENGTH = 1024
 END = 2
+#: A text that has an id of its own, the one after those of the file.
+SPECIAL = "<|endoftext|>"
 #: How the vocabulary's texts are split before byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -42,13 +44,13 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.value.splitlines())}
-        encoder = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoder = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
         for whole in batches:
             for at in range(0, len(whole), 256):
                 batch = whole.slice(at, 256)
                 rows = []
                 for i, value in enumerate(batch.column(1)):
-                    ids = np.array([*encoder.encode_ordinary(value.as_py() or ""), end], dtype="<u4")
+                    ids = np.array([*encoder.encode(value.as_py() or "", allowed_special="all"), end], dtype="<u4")
                     first = (len(ids) - 1) % length + 1
                     cuts = [0, *range(first, len(ids) + 1, length)]
                     rows += [(i, n, a, b - a, ids[a:b].tobytes()) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
@@ -138,11 +140,16 @@ def pack(pieces: DataFrame, capacity: int = LENGTH, spare: int = 4, group: int =
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = token_pieces(docs)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """The pieces of all documents with their token ids, each with its place in the training sequences.
+
+    `ids` holds little-endian unsigned 32-bit numbers: a sequence is its pieces' ids in order of `offset`.
+    """
+    pieces = token_pieces(docs).withColumn("__row", F.monotonically_increasing_id())
+    pieces = materialize(pieces, new_run_folder(spark, "pieces"))
+    return pack(pieces.drop("ids")).join(pieces.select("__row", "ids"), "__row").drop("__row")
 
 
 def document_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
-    return pack_documents(spark, read_source(spark, sf_dir, "documents"), sf_dir)
+    pieces = token_pieces(read_source(spark, sf_dir, "documents"))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

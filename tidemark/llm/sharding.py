@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.sources.tables import read_source
+from tidemark.sources.tables import read_source, shared_root
 
 
 def shards_needed(ends: list[int], capacity: int, start: int = 0) -> int:
@@ -82,7 +82,9 @@ def shard_evenly(
     docs = docs.withColumn("__part", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"))
     counts = docs.groupBy("shard", "__part").agg(F.count("*").alias("rows"))
     before = Window.partitionBy("shard").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select("shard", "__part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("__before"))
+    shared_root(docs.sparkSession)
+    # Written, so that the join below isn't one of the same plan with itself.
+    counts = counts.select("shard", "__part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("__before")).checkpoint()
     number = F.row_number().over(Window.partitionBy("shard", "__part").orderBy(key, "__atom", "size"))
     numbered = docs.withColumn("__number", number).join(counts, ["shard", "__part"])
     return numbered.withColumn("slot", F.col("__before") + F.col("__number") - 1).drop("__atom", "__part", "__before", "__number")

@@ -8,6 +8,7 @@ and each linked call is written as canonical JSON: equal content gives equal tex
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from typing import Any
 
@@ -29,19 +30,42 @@ TYPES: dict[str, Any] = {
 
 
 def canonical_json(value: Any) -> str:
-    """JSON with sorted keys and no optional white space."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no optional white space; half a surrogate pair stays escaped."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return re.sub("[\ud800-\udfff]", lambda x: f"\\u{ord(x[0]):04x}", text)
+
+
+def read_json(text: str) -> Any:
+    """The value of a JSON text.  NaN and infinities aren't JSON; what nests too deeply to be read is an error too."""
+
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} isn't JSON")
+
+    try:
+        value = json.loads(text, parse_constant=refuse)
+        canonical_json(value)
+    except RecursionError:
+        raise ValueError("the JSON nests too deeply") from None
+    return value
+
+
+def is_of(value: Any, kind: str) -> bool:
+    """Whether a value has a JSON type: true and false are no numbers, and 1.0 is an integer."""
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, TYPES[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
 
 
 def fault(value: Any, schema: dict, place: str = "arguments") -> str | None:
     """The first way in which a value breaks a schema, or None.
 
-    Knows the keywords type, enum, required, properties, additionalProperties (true or false) and items.
+    Knows the keywords type (a name or a list of them), enum, required, properties, additionalProperties (true or false) and items.
     """
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{place} is no {kind}"
-    if "enum" in schema and value not in schema["enum"]:
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(is_of(value, kind) for kind in kinds):
+        return f"{place} is no {' or '.join(kinds)}"
+    if "enum" in schema and not any(value == x and isinstance(value, bool) == isinstance(x, bool) for x in schema["enum"]):
         return f"{place} is none of the allowed values"
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -112,7 +136,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
             for row in batch.select(["call_id", "name", "arguments", "content"]).to_pylist():
                 schema = schemas.get(row["name"])
                 try:
-                    row["arguments"] = json.loads(row["arguments"] or "null")
+                    row["arguments"] = read_json(row["arguments"] or "null")
                     faults.append("the tool is unknown" if schema is None else fault(row["arguments"], schema))
                 except ValueError:
                     faults.append("arguments aren't JSON")
