@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.sources.tables import read_source, shared_root
+from tidemark.sources.tables import read_source
 
 
 def shards_needed(ends: list[int], capacity: int, start: int = 0) -> int:
@@ -75,16 +75,15 @@ def shard_evenly(
     atoms = docs.groupBy("__atom").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).orderBy("__atom").collect()
     cuts = minimax_cuts([a["size"] for a in atoms], shards)
     begins = [atoms[c]["__atom"] if c < len(atoms) else 1 << bits for c in cuts]
-    shard = F.size(F.filter(F.array(*map(F.lit, begins)), lambda x: x <= F.col("__atom"))) if begins else F.lit(0)
-    docs = docs.withColumn("shard", shard.cast("int"))
+    # Plain comparisons: the optimiser loses columns when it moves a filter on the result of a lambda function.
+    shard = sum(((F.col("__atom") >= b).cast("int") for b in begins), F.lit(0))
+    docs = docs.withColumn("shard", shard)
 
     parts = max(1, sum(a["rows"] for a in atoms) // run)
     docs = docs.withColumn("__part", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"))
     counts = docs.groupBy("shard", "__part").agg(F.count("*").alias("rows"))
     before = Window.partitionBy("shard").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    shared_root(docs.sparkSession)
-    # Written, so that the join below isn't one of the same plan with itself.
-    counts = counts.select("shard", "__part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("__before")).checkpoint()
+    counts = counts.select("shard", "__part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("__before"))
     number = F.row_number().over(Window.partitionBy("shard", "__part").orderBy(key, "__atom", "size"))
     numbered = docs.withColumn("__number", number).join(counts, ["shard", "__part"])
     return numbered.withColumn("slot", F.col("__before") + F.col("__number") - 1).drop("__atom", "__part", "__before", "__number")
