@@ -65,7 +65,7 @@ def check_against_model(spark, src, clean_slate):
     for name, key in TABLES.items():
         df = versions.read(key)
         assert_same_rows(as_dicts(df), expected[name], df.columns)
-    orphans = spark.read.parquet(Refresher(spark, versions.root).orphan_log).drop("batch_id")
+    orphans = Refresher(spark, versions.root).orphans()
     assert_same_rows(as_dicts(orphans), expected["tick_orphans"], orphans.columns)
 
 

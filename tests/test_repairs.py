@@ -11,6 +11,7 @@ from conftest import as_dicts, assert_same_rows
 from model import Model, feeds
 from test_refresh_model import KEYS, SOURCE_TABLES, TABLES, without_ties
 from test_refresh_restart import start_paths
+from tidemark.operators.changes import surplus_rows
 from tidemark.plans import repair_jobs
 from tidemark.plans.incremental import DIM_CUSTOMER, DIM_ITEM, FACT, SILVER_CUSTOMER
 from tidemark.plans.refresh_jobs import refreshed
@@ -172,3 +173,50 @@ def test_rebuild_equals_the_live_rows(spark, small):
     fact = warehouse.read(*FACT)
     assert_same_rows(as_dicts(fact), [r for r in sales if all(r[k] in v for k, v in live.items())], fact.columns[:10])
     assert warehouse.read(*SILVER_CUSTOMER).count() == warehouse.read(*DIM_CUSTOMER).count()
+
+
+def test_restore_then_go_on(spark, small):
+    """Back to a moment between two backups, and before the first one; the refresh then ends as if nothing had happened."""
+    at, first = dt.datetime(2025, 1, 15), dt.datetime(2025, 1, 8)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = {f: f"{small}/{f}.parquet" for f in FEEDS}
+    versions = run_refresh(spark, root, paths, start_paths=start_paths(spark, small), backups=[first, dt.datetime(2025, 1, 22)])
+    end = versions.latest()[0]
+    check_tables(versions, expected_tables(small))
+    orphans = Refresher(spark, root).orphans().count()
+
+    early = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for t in SOURCE_TABLES:
+        os.symlink(f"{small}/{t}.parquet", f"{early}/{t}.parquet")
+    for f in FEEDS:
+        duckdb.connect().execute(f"copy (from '{small}/{f}.parquet' where _commit_ts < timestamp '{at}') to '{early}/{f}.parquet' (format parquet)")
+    refresher = Refresher(spark, root)
+    refresher.restore(at)
+    assert refresher.versions.latest()[0] == end + 2  # one commit goes back, one applies the week up to the moment
+    check_tables(refresher.versions, expected_tables(early))
+
+    refresher.restore(dt.datetime(2025, 1, 1))
+    assert refresher.versions.progress().tick is None
+    check_tables(run_refresh(spark, root, paths), expected_tables(small))
+    assert Refresher(spark, root).orphans().count() == orphans
+
+
+def test_fact_drift_is_explained_by_deletes(spark, small):
+    tables = refreshed(spark, small)
+    rebuilt = repair_jobs.rebuild_warehouse_from_changes(spark, small)
+    drift = repair_jobs.fact_drift(tables, rebuilt).cache()
+    fact = tables.read(FACT)
+    left = fact.exceptAll(drift.filter("found_in = 'refreshed'").select(*fact.columns))
+    right = rebuilt.exceptAll(drift.filter("found_in = 'rebuilt'").select(*fact.columns))
+    assert left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+    deleted = "customer_deleted or item_deleted or store_deleted"
+    assert drift.filter("found_in = 'refreshed'").count() > 0
+    assert drift.filter(f"(found_in = 'refreshed') <> ({deleted})").isEmpty()
+
+
+def test_surplus_rows_count_repeats(spark):
+    ddl = "a INT, b STRING"
+    left = spark.createDataFrame([(1, None), (1, None), (1, None), (2, "x")], ddl)
+    right = spark.createDataFrame([(1, None), (2, "x"), (3, "y")], ddl)
+    got = sorted(map(tuple, surplus_rows(left, right, ("old", "new")).collect()), key=str)
+    assert got == [("new", 3, "y"), ("old", 1, None), ("old", 1, None)]

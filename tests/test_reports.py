@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from tidemark.plans.reports import retention, sales_by_month
+from tidemark.plans.reports import bought_together, retention, sales_by_month
 from tidemark.sources import schemas
 
 JAN, FEB, APR = dt.datetime(2024, 1, 31, 23), dt.datetime(2024, 2, 1), dt.datetime(2024, 4, 30)
@@ -53,3 +53,13 @@ def test_retention_counts_customers_once_a_month(spark):
         (january, 3, 2, 1, None),
         (april, 0, 1, 1, Decimal("4.00")),
     ]
+
+
+def test_pairs_of_items_count_tickets_not_lines(spark):
+    rows = [
+        (1, 1, 7, 1, JAN, "1"), (1, 1, 5, 1, JAN, "1"), (1, 1, 5, 1, JAN, "1"), (1, 1, 6, 1, JAN, "1"),
+        (2, 1, 5, 1, JAN, "1"), (2, 1, 7, 1, None, None), (3, 1, 6, 1, JAN, "1"), (4, 1, None, 1, JAN, "1"),
+    ]
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in bought_together(fact(spark, rows)).collect()}
+    assert got == {(5, 7): (2, 2, 2, 2.0), (5, 6): (1, 2, 2, 1.0), (6, 7): (1, 2, 2, 1.0)}
+    assert bought_together(fact(spark, [])).count() == 0

@@ -166,6 +166,19 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], columns:
     )
 
 
+def surplus_rows(left: DataFrame, right: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rows that one of two tables with the same columns holds more often, as often as the difference.
+
+    `found_in` says which table, by its name in `names`.  Whole rows are compared, and NULL equals
+    NULL.  Planned as one aggregation over both tables, so each is read and shuffled once.
+    """
+    both = left.withColumn("__n", F.lit(1)).unionByName(right.withColumn("__n", F.lit(-1)))
+    counts = both.groupBy(*left.columns).agg(F.sum("__n").alias("__n")).filter(F.col("__n") != 0)
+    found_in = F.when(F.col("__n") > 0, names[0]).otherwise(names[1])
+    copies = F.explode(F.sequence(F.lit(1), F.abs("__n")))
+    return counts.select(found_in.alias("found_in"), *left.columns, copies.alias("__copy")).drop("__copy")
+
+
 def apply_net_changes(old: DataFrame, net: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """A snapshot changed by one net change per key: DELETE removes the key, else the image replaces or adds it."""
     touched = net.select(*keys)

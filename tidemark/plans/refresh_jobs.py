@@ -123,12 +123,7 @@ def refresh_from_clean_slate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tick_orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per tick, the live sales lines the fact refused for a missing customer, item or store."""
-    versions = refreshed(spark, source_dir)
-    log = Refresher(spark, versions.root).orphan_log
-    return spark.read.schema(
-        "tick_start TIMESTAMP_NTZ, ticket_number BIGINT, item_id BIGINT, customer_id BIGINT, store_id BIGINT, "
-        "missing_customer BOOLEAN, missing_item BOOLEAN, missing_store BOOLEAN, batch_id BIGINT"
-    ).parquet(log).drop("batch_id")
+    return Refresher(spark, refreshed(spark, source_dir).root).orphans()
 
 
 def customer_as_of(spark: SparkSession, source_dir: str, at: dt.datetime = MID_JANUARY_2025) -> DataFrame:

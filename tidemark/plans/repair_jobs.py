@@ -9,10 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ts_literal
-from tidemark.operators.changes import apply_net_changes, late_deliveries, net_changes, validate_actions, with_tick
+from tidemark.operators.changes import apply_net_changes, late_deliveries, net_changes, surplus_rows, validate_actions, with_tick
 from tidemark.operators.relational import star_join
 from tidemark.plans import bootstrap, rules
-from tidemark.plans.incremental import DIM_CUSTOMER, DIM_ITEM, DIM_STORE, FACT, SILVER_SALES
+from tidemark.plans.incremental import (
+    DIM_CUSTOMER,
+    DIM_ITEM,
+    DIM_STORE,
+    FACT,
+    SILVER_CUSTOMER,
+    SILVER_ITEM,
+    SILVER_SALES,
+    SILVER_STORE,
+)
 from tidemark.plans.refresh_jobs import MID_JANUARY_2025, refreshed
 from tidemark.plans.warehouse import Sources, Warehouse
 from tidemark.sources import schemas
@@ -140,6 +149,44 @@ def rebuild_warehouse_from_changes(spark: SparkSession, source_dir: str) -> Data
     return rebuild_from_changes(spark, source_dir, new_run_folder(spark, "rebuild")).read(*FACT)
 
 
+def fact_drift(refreshed_tables: TableVersions, rebuilt: DataFrame) -> DataFrame:
+    """Rows that the refreshed fact and a rebuilt one don't share, and whether their customer, item or store is deleted.
+
+    A refresh keeps the sales of what is deleted later, and refuses those that come before their
+    customer, item or store; a rebuild does neither.
+    """
+    drift = surplus_rows(refreshed_tables.read(FACT), rebuilt, ("refreshed", "rebuilt"))
+    columns = drift.columns
+    for silver, key, flag in (
+        (SILVER_CUSTOMER, "customer_id", "customer_deleted"),
+        (SILVER_ITEM, "item_id", "item_deleted"),
+        (SILVER_STORE, "store_id", "store_deleted"),
+    ):
+        deleted = refreshed_tables.read(silver).filter("is_deleted").select(key, F.lit(True).alias(flag)).distinct()
+        drift = drift.join(deleted, key, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
+        columns = [*columns, flag]
+    return drift.select(*columns)
+
+
+def fact_drift_from_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the warehouse from all feeds, rebuild another from the same changes, and compare their facts."""
+    return fact_drift(refreshed(spark, source_dir), rebuild_warehouse_from_changes(spark, source_dir))
+
+
+def restore_warehouse_to_moment(spark: SparkSession, source_dir: str, at: dt.datetime = MID_JANUARY_2025) -> DataFrame:
+    """Refresh with backups a week before and after `at`, go back to `at`, and return the fact as it stood then.
+
+    The refresh then goes on to the end; the returned rows are those from before it did.
+    """
+    week = dt.timedelta(days=7)
+    refresher = Refresher(spark, refreshed(spark, source_dir, backups=[at - week, at + week]).root)
+    refresher.restore(at)
+    fact = refresher.versions.read(FACT)
+    src = Sources(spark, source_dir)
+    run_refresh(spark, refresher.root, {f: src.feed_path(f) for f in FEEDS})
+    return fact
+
+
 # Reference SQL (DuckDB, the delivery log as a view under its name).
 
 LATE_CHANGE_ROWS_SQL = """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.history import version_at
+from tidemark.operators.relational import attach_scalar
 from tidemark.plans.incremental import DIM_ITEM, DIM_STORE, FACT
 from tidemark.plans.refresh_jobs import refreshed
 
@@ -48,3 +49,27 @@ def retention(fact: DataFrame) -> DataFrame:
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Retention by month of first purchase after a refresh from all feeds."""
     return retention(refreshed(spark, source_dir).read(FACT))
+
+
+def bought_together(fact: DataFrame) -> DataFrame:
+    """Every pair of items that share a ticket: on how many tickets, and how many times as often as by chance.
+
+    Lines without an item count only as part of their ticket.  A ticket's pairs come from a join on the
+    ticket, so no ticket is held in memory whole.  The join and the counts of tickets use one
+    shuffle of the lines.
+    """
+    lines = fact.select("ticket_number", "item_id").filter(F.col("ticket_number").isNotNull())
+    lines = lines.repartition("ticket_number").distinct()
+    baskets = lines.filter(F.col("item_id").isNotNull())
+    items = baskets.groupBy("item_id").agg(F.count("*").alias("item_tickets"))
+    others = items.select(F.col("item_id").alias("other_item_id"), F.col("item_tickets").alias("other_item_tickets"))
+    pairs = baskets.join(baskets.select("ticket_number", F.col("item_id").alias("other_item_id")), "ticket_number")
+    pairs = pairs.filter("item_id < other_item_id").groupBy("item_id", "other_item_id").agg(F.count("*").alias("ticket_count"))
+    pairs = attach_scalar(pairs.join(items, "item_id").join(others, "other_item_id"), lines.agg(F.count_distinct("ticket_number")), "tickets")
+    lift = F.col("ticket_count") * F.col("tickets") / (F.col("item_tickets").cast("double") * F.col("other_item_tickets"))
+    return pairs.select("item_id", "other_item_id", "ticket_count", "item_tickets", "other_item_tickets", lift.alias("lift"))
+
+
+def items_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of items on one ticket after a refresh from all feeds."""
+    return bought_together(refreshed(spark, source_dir).read(FACT))

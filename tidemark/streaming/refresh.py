@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +81,11 @@ RUN_LOG = (
     "query_start_time TIMESTAMP_NTZ, completed_time TIMESTAMP_NTZ"
 )
 
+ORPHANS = (
+    "tick_start TIMESTAMP_NTZ, ticket_number BIGINT, item_id BIGINT, customer_id BIGINT, store_id BIGINT, "
+    "missing_customer BOOLEAN, missing_item BOOLEAN, missing_store BOOLEAN, batch_id BIGINT"
+)
+
 # Landed changes have the columns of all feeds.
 _COLUMNS = dict(pair for ddl in schemas.FEED_SCHEMAS.values() for pair in schemas.columns(ddl))
 LANDED = ", ".join(f"{n} {t}" for n, t in _COLUMNS.items()) + ", _feed STRING, _tick TIMESTAMP_NTZ, batch_id BIGINT"
@@ -146,13 +151,23 @@ class Refresher:
     def rejected_changes(self) -> str:
         return f"{self.root}/rejected_changes"
 
-    def rejected(self) -> DataFrame:
-        """The changes set aside, with all their columns, `_feed`, `_tick` and `_reason`."""
-        ddl = LANDED.replace("batch_id BIGINT", "_reason STRING, batch_id BIGINT")
+    def _written(self, path: str, ddl: str) -> DataFrame:
+        """Rows that the commits wrote beside the tables, without those of commits that a restore undid."""
         try:
-            return self.spark.read.schema(ddl).parquet(self.rejected_changes)
+            rows = self.spark.read.schema(ddl).parquet(path)
         except AnalysisException:  # none so far
             return empty_table(self.spark, ddl)
+        for back_to, own in self.versions.undone():
+            rows = rows.filter((F.col("batch_id") <= back_to) | (F.col("batch_id") >= own))
+        return rows
+
+    def rejected(self) -> DataFrame:
+        """The changes set aside, with all their columns, `_feed`, `_tick` and `_reason`."""
+        return self._written(self.rejected_changes, LANDED.replace("batch_id BIGINT", "_reason STRING, batch_id BIGINT"))
+
+    def orphans(self) -> DataFrame:
+        """The live sales lines that the fact refused, by minute, and which of their keys were missing."""
+        return self._written(self.orphan_log, ORPHANS).drop("batch_id")
 
     def runs(self) -> DataFrame:
         """The run log: the tasks that ran for each tick, and those that failed, with the error."""
@@ -212,6 +227,16 @@ class Refresher:
         progress = Progress(upto, max(seen, done.landed), seen + 1 if held is None else held)
         self.apply(feeds, last + 1, paths, progress=progress, reopened=done.tick if upto == done.tick else None)
 
+    def restore(self, at: dt.datetime) -> None:
+        """Put all tables back to how they stood when every minute before `at`, and none since, was applied.
+
+        Goes back to the newest commit from before `at` and applies the landed changes from there up to
+        `at`.  `run_refresh` goes on from the restored state.  Rows that other jobs added to the tables
+        since that commit are gone.
+        """
+        self.versions.restore(at)
+        self.apply_landed(until=(at - dt.timedelta(microseconds=1)).replace(second=0, microsecond=0))
+
     def _place_late(
         self, name: str, rows: DataFrame, history: DataFrame, applied: dt.datetime, upto: dt.datetime
     ) -> tuple[DataFrame, DataFrame]:
@@ -349,14 +374,18 @@ def run_refresh(
     hold: int | None = None,
     until: dt.datetime | None = None,
     quarantine: bool = False,
+    backups: Sequence[dt.datetime] = (),
 ) -> TableVersions:
     """Process every available change and return the committed tables.
 
     If runs follow each other while feeds are still being written, `hold` leaves that many of the
     newest minutes, and the newest itself, to the next run.  `until` leaves all minutes after it.
-    `quarantine` sets changes aside that can't be applied, instead of failing.
+    `quarantine` sets changes aside that can't be applied, instead of failing.  Each run's tables can be
+    restored later; `backups` names minutes after which this run keeps a state on its way, too.
     """
     refresher = Refresher(spark, root, quarantine=quarantine)
     _start(refresher, feed_paths, start, start_paths, max_files_per_trigger, availableNow=True).awaitTermination()
+    for minute in sorted(backups):
+        refresher.apply_landed(until=minute if until is None else min(minute, until))
     refresher.apply_landed(hold, until)
     return refresher.versions

@@ -4,7 +4,8 @@ Each batch writes every table it changes to new folders named by the batch id, a
 one commit record listing the folders of every table.  The latest commit record is the
 warehouse's state: a batch that fails before its commit leaves the previous state in force and
 is simply run again, and a batch that already has a commit record is skipped when it is
-replayed.  Nothing is overwritten while it can still be read.
+replayed.  Nothing is overwritten while it can still be read, so every commit is also a backup:
+`restore` makes an earlier one the state again, by a commit of its own.
 
 Growing tables are stored in parts by key (see `PART_KEYS`) and recorded part by part, so a batch that
 touches a few parts writes only those and the record points at older folders for the rest.
@@ -21,12 +22,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import ts_literal
 from tidemark.plans.warehouse import DDL, PART_COLUMN, PART_KEYS, part_count, part_name, read_declared, write_table
 from tidemark.sources import schemas
 
 FOLDER = "layer STRING, name STRING, part STRING, path STRING"
 PROGRESS = "tick TIMESTAMP_NTZ, landed BIGINT, first_open BIGINT"
-RECORD = f"{FOLDER}, {PROGRESS}, batch_id BIGINT"
+RECORD = f"{FOLDER}, {PROGRESS}, restored BIGINT, batch_id BIGINT"
 WHOLE = None  # the part name of a table stored in one folder
 
 Folders = dict[tuple[str, str], dict[str | None, str]]
@@ -62,15 +64,20 @@ class TableVersions:
             last = records.agg(F.max("batch_id")).first()[0]
             if last is None:
                 raise FileNotFoundError(f"no committed batch under {self.root}")
-            folders: Folders = {}
-            for r in records.filter(F.col("batch_id") == last).collect():
-                self._progress = Progress(r["tick"], r["landed"], r["first_open"])
-                entry = folders.setdefault((r["layer"], r["name"]), {})
-                if r["path"] is not None:
-                    entry[r["part"]] = r["path"]
+            folders, self._progress = self._state_of(records, last)
             self._latest = (int(last), folders)
         return self._latest
 
+    def _state_of(self, records: DataFrame, batch_id: int) -> tuple[Folders, Progress]:
+        """The folders and the progress that one commit recorded."""
+        folders, progress = {}, Progress()
+        for r in records.filter(F.col("batch_id") == batch_id).collect():
+            progress = Progress(r["tick"], r["landed"], r["first_open"])
+            entry = folders.setdefault((r["layer"], r["name"]), {})
+            if r["path"] is not None:
+                entry[r["part"]] = r["path"]
+        return folders, progress
+
     def progress(self) -> Progress:
         """How far the landed changes are applied in the last commit."""
         self.latest()
@@ -86,11 +93,11 @@ class TableVersions:
                 parts[unquote(m.group(1))] = f[: m.end() - 1]
         return parts
 
-    def commit(self, batch_id: int, folders: dict, progress: Progress = Progress()) -> None:
+    def commit(self, batch_id: int, folders: dict, progress: Progress = Progress(), restored: int | None = None) -> None:
         """Record the folders of every table as the state after `batch_id`.
 
         A value may be a folder path (a whole table, or a table in parts whose part folders are
-        listed from it) or a mapping of part to folder.
+        listed from it) or a mapping of part to folder.  `restored` is the commit that this one goes back to.
         """
         resolved: Folders = {}
         for key, value in folders.items():
@@ -101,13 +108,35 @@ class TableVersions:
         rows = []
         for (layer, name), parts in sorted(resolved.items()):
             if not parts:
-                rows.append((layer, name, None, None, *progress))
+                rows.append((layer, name, None, None, *progress, restored))
             for part, path in sorted(parts.items(), key=lambda kv: str(kv[0])):
-                rows.append((layer, name, part, path, *progress))
-        record = self.spark.createDataFrame(rows, f"{FOLDER}, {PROGRESS}")
+                rows.append((layer, name, part, path, *progress, restored))
+        record = self.spark.createDataFrame(rows, f"{FOLDER}, {PROGRESS}, restored BIGINT")
         record.coalesce(1).write.mode("overwrite").json(f"{self.commits}/batch_id={batch_id}")
         self._latest, self._progress = (batch_id, resolved), progress
 
+    def undone(self) -> list[tuple[int, int]]:
+        """For each restore, the commit that it went back to and its own; what was committed between them no longer counts."""
+        records = self.spark.read.schema(RECORD).json(self.commits)
+        return [tuple(r) for r in records.filter(F.col("restored").isNotNull()).select("restored", "batch_id").distinct().collect()]
+
+    def restore(self, before: dt.datetime) -> None:
+        """Go back to the newest commit that holds no change of the minute `before` or a later one.
+
+        That may be the start state.  The landed changes stay, so the refresh can apply them again from there.
+        """
+        records = self.spark.read.schema(RECORD).json(self.commits)
+        for back_to, own in self.undone():
+            records = records.filter((F.col("batch_id") <= back_to) | (F.col("batch_id") >= own))
+        kept = records.filter(F.col("tick").isNull() | (F.col("tick") < ts_literal(before)))
+        chosen = kept.agg(F.max("batch_id")).first()[0]
+        if chosen is None:
+            raise ValueError(f"no commit under {self.root} is older than {before}")
+        last = self.latest()[0]
+        if chosen == last:
+            return
+        self.commit(last + 1, *self._state_of(kept, chosen), restored=chosen)
+
     def initialize(self, tables: dict[tuple[str, str], DataFrame], batch_id: int = -1) -> None:
         """Write the start state as the commit before the first batch."""
         self.commit(batch_id, {key: self.write(key, df, batch_id) for key, df in tables.items()})
