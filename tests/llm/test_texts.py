@@ -2,12 +2,15 @@
 
 import hashlib
 import json
+import math
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
-from tidemark.llm.language_trees import count_contexts, identify_language
+from tidemark.llm.language_trees import code_lengths, context_codes, context_trees, count_contexts, identify_language
 from tidemark.llm.licence_digests import NOTICES, TEXTS, document_licences, match_licences, whole_licences
 from tidemark.llm.prefix_hashes import Powers, characters, common_extension, compare_with_next, prefixes, same_span
 from tidemark.llm.target_ratio import layout_counts, score_against_target
@@ -70,6 +73,38 @@ def test_languages_of_unseen_texts(spark):
     assert identify_language(docs.limit(0), counts).count() == 0
 
 
+def chance(seen, before, byte):
+    """Probability of a byte after others, by the rule of partial matching, from all learned (context, byte) pairs."""
+
+    def after(context):
+        counts = Counter(b for c, b in seen if c.endswith(context))
+        shorter = after(context[1:]) if context else dict.fromkeys(range(256), 1 / 256)
+        if not counts:
+            return shorter
+        total, rest = counts.total(), sum(p for b, p in shorter.items() if b not in counts)
+        escape = len(counts) / (total + len(counts))
+        return {b: counts[b] / total * (1 - escape) if b in counts else escape * p / rest for b, p in shorter.items()}
+
+    return after(before)[byte]
+
+
+def test_code_lengths_match_partial_matching_by_hand():
+    learned = [["abracadabra", "ab é", ""], ["дом дома", "abba Я"]]
+    pairs = []
+    for texts in learned:
+        padded = [b"   " + t.encode() for t in texts]
+        pairs.append([(t[i - 3 : i], t[i]) for t in padded for i in range(3, len(t))])
+    codes = np.array([int.from_bytes(c + bytes([b])) for p in pairs for c, b in p], np.uint32)
+    levels = context_trees(codes, np.repeat([0, 1], [len(p) for p in pairs]), np.ones(len(codes)), 2)
+    text = "abrab дом éz\x00 Я".encode()
+    found = code_lengths(context_codes(np.frombuffer(text, np.uint8), np.array([0, 6, len(text)])), levels)
+    for begin, end in ((0, 6), (6, len(text))):
+        padded = b"   " + text[begin:end]
+        for i in range(end - begin):
+            expected = [-math.log(chance(p, padded[i : i + 3], padded[i + 3])) for p in pairs]
+            assert found[begin + i] == pytest.approx(expected, rel=1e-4)
+
+
 def test_span_equality_and_common_extension_match_comparing_characters():
     rng, powers = random.Random(4), Powers()
     for _ in range(60):

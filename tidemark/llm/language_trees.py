@@ -4,11 +4,15 @@ For each language, a tree of byte contexts of up to three bytes counts which byt
 context predicts the bytes it has seen and leaves an escape probability, by how many different
 ones it has seen, to the next shorter context.  With frozen counts, that fixes the probability of
 every byte after every context.  The language that gives a text the shortest code is the answer.
+
+The trees are sparse: a context with the byte after it is one number, and only those that were seen
+are kept, in sorted arrays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,50 +23,29 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import split_words
 from tidemark.sources.tables import read_source
 
-#: Symbols of the trees: 64 bytes or groups of bytes.
-SYMBOLS = 64
+#: Bytes in the longest context.
 ORDER = 3
 
 
-def _symbols() -> np.ndarray:
-    """The symbol of each byte.
+def context_codes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte of the texts, the three bytes before it and itself as one 32-bit number.
 
-    White space, digits and other ASCII signs are one symbol each, and letters ignore case.  Later
-    bytes of longer characters share 32 symbols and first bytes 3.
+    A text begins as if after spaces.
     """
-    out = np.full(256, 2, dtype=np.int32)
-    out[[32, *range(9, 14)]] = 0
-    out[ord("0") : ord("9") + 1] = 1
-    for i in range(26):
-        out[[ord("a") + i, ord("A") + i]] = 3 + i
-    out[0x80:0xC0] = 29 + np.arange(64) % 32
-    out[0xC0:0xE0], out[0xE0:0xF0], out[0xF0:] = 61, 62, 63
-    return out
-
-
-_SYMBOL = _symbols()
-
-
-def contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of the texts, the three symbols before it as a number, and its own symbol.
-
-    A text begins as if after white space.
-    """
-    own = _SYMBOL[data]
-    before = np.zeros_like(own)
+    codes = data.astype(np.uint32)
     starts, ends = offsets[:-1], offsets[1:]
     for back in range(1, ORDER + 1):
-        shifted = np.zeros_like(own)
-        shifted[back:] = own[:-back] if len(own) > back else own[:0]
+        before = np.full(len(data), ord(" "), dtype=np.uint32)
+        before[back:] = data[:-back]
         for k in range(back):
             at = starts + k
-            shifted[at[at < ends]] = 0
-        before += shifted * SYMBOLS ** (back - 1)
-    return before, own
+            before[at[at < ends]] = ord(" ")
+        codes |= before << np.uint32(8 * back)
+    return codes
 
 
 def count_contexts(docs: DataFrame, text: str = "text", label: str = "lang", most_rows: int = 20_000) -> DataFrame:
-    """How often each symbol follows each context, by label: (label, context, symbol, n).
+    """How often each byte follows each context of three bytes, by label: (label, code, n).
 
     Learns from about `most_rows` rows of each label, picked by a hash of the text, and from their
     whole texts.  Rows with a null text or label are left out.
@@ -76,77 +59,94 @@ def count_contexts(docs: DataFrame, text: str = "text", label: str = "lang", mos
         for whole in batches:
             for value in pc.unique(whole.column(0)).to_pylist():
                 texts = split_words(whole.filter(pc.equal(whole.column(0), value)).column(1))
-                before, own = contexts(texts.data, texts.offsets)
-                codes, n = np.unique(before * SYMBOLS + own, return_counts=True)
+                codes, n = np.unique(context_codes(texts.data, texts.offsets), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([value] * len(codes)), pa.array(codes // SYMBOLS, pa.int32()), pa.array(codes % SYMBOLS, pa.int32()), pa.array(n, pa.int64())],
-                    ["label", "context", "symbol", "n"],
+                    [pa.array([value] * len(codes)), pa.array(codes, pa.int64()), pa.array(n, pa.int64())], ["label", "code", "n"]
                 )
 
-    counts = picked.mapInArrow(count, "label string, context int, symbol int, n long")
-    return counts.groupBy("label", "context", "symbol").agg(F.sum("n").alias("n"))
+    return picked.mapInArrow(count, "label string, code long, n long").groupBy("label", "code").agg(F.sum("n").alias("n"))
 
 
-def code_lengths(context: np.ndarray, symbol: np.ndarray, n: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """Code length in nats of every symbol after each context in `seen`, then after each of two symbols.
+class Level(NamedTuple):
+    """Contexts of one length, for all languages: what was seen, and what it costs in nats by language."""
+
+    codes: np.ndarray  # contexts with the byte after them, ascending
+    costs: np.ndarray
+    contexts: np.ndarray  # the contexts alone, ascending
+    escapes: np.ndarray  # what is added if another byte follows
 
-    A context's escape probability is the number of its different symbols over that number plus its
-    count; it is shared among the symbols it hasn't seen as the shorter context predicts them.
-    """
 
-    def predict(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        total, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
-        unseen = np.where(counts > 0, 0.0, shorter)
-        rest = unseen.sum(1, keepdims=True)
-        escape = np.where(kinds > 0, kinds / np.maximum(total + kinds, 1), 1.0)
-        escape = np.where(rest > 0, escape, 0.0)
-        own = counts / np.maximum(total, 1) * (1 - escape)
-        return own + escape * unseen / np.where(rest > 0, rest, 1.0)
-
-    chances = np.full((1, SYMBOLS), 1 / SYMBOLS)
-    for order in range(ORDER):
-        size = SYMBOLS**order
-        counts = np.bincount((context % size) * SYMBOLS + symbol, weights=n, minlength=size * SYMBOLS).reshape(size, SYMBOLS)
-        chances = predict(counts, np.tile(chances, (size // len(chances), 1)))
-    counts = np.zeros((len(seen), SYMBOLS))
-    counts[np.searchsorted(seen, context), symbol] = n
-    longest = predict(counts, chances[seen % len(chances)])
-    return -np.log(np.concatenate((longest, chances))).astype(np.float32)
+def context_trees(codes: np.ndarray, languages: np.ndarray, n: np.ndarray, count: int) -> list[Level]:
+    """The trees of `count` languages, longest contexts first, from how often each code was seen in each.
+
+    A context's escape probability is the number of its different bytes over that number plus its
+    count; it is shared among the bytes it hasn't seen as the shorter context predicts them.
+    """
+    levels, shorter_codes, shorter = [], np.zeros(1, np.uint32), np.full((1, count), 1 / 256)
+    for order in range(ORDER + 1):
+        own, place = np.unique(codes & np.uint32((1 << 8 * (order + 1)) - 1), return_inverse=True)
+        seen = np.bincount(place * count + languages, weights=n, minlength=len(own) * count).reshape(-1, count)
+        contexts, first, context = np.unique(own >> np.uint32(8), return_index=True, return_inverse=True)
+        # What the shorter context says: each code without its first byte was seen there, too.
+        less = shorter[np.searchsorted(shorter_codes, own & np.uint32((1 << 8 * order) - 1))]
+        total, kinds = np.add.reduceat(seen, first), np.add.reduceat((seen > 0).astype(np.int64), first)
+        unseen = np.maximum(1 - np.add.reduceat(np.where(seen > 0, less, 0), first), 1e-12)
+        escape = np.where(kinds == 0, 1.0, np.where(kinds == 256, 0.0, kinds / np.maximum(total + kinds, 1)))
+        scale = escape / unseen
+        chances = np.where(seen > 0, seen / np.maximum(total, 1)[context] * (1 - escape[context]), scale[context] * less)
+        costs, escapes = (-np.log(np.maximum(x, 1e-300)).astype(np.float32) for x in (chances, scale))
+        levels.insert(0, Level(own, costs, contexts, escapes))
+        shorter_codes, shorter = own, chances
+    return levels
+
+
+def code_lengths(codes: np.ndarray, levels: list[Level]) -> np.ndarray:
+    """Code length in nats, by language, of the last byte of each code after the bytes before it."""
+    out = np.zeros((len(codes), levels[0].costs.shape[1]), np.float32)
+    left = np.arange(len(codes))
+    for order, level in zip(range(ORDER, -1, -1), levels, strict=True):
+        at = np.minimum(np.searchsorted(level.codes, codes), len(level.codes) - 1)
+        known = level.codes[at] == codes
+        out[left[known]] += level.costs[at[known]]
+        left, codes = left[~known], codes[~known]
+        context = codes >> np.uint32(8)
+        at = np.minimum(np.searchsorted(level.contexts, context), len(level.contexts) - 1)
+        known = level.contexts[at] == context
+        out[left[known]] += level.escapes[at[known]]
+        codes = codes & np.uint32((1 << 8 * order) - 1)
+    out[left] += np.float32(np.log(256))  # bytes that no text had
+    return out
 
 
 def identify_language(docs: DataFrame, counts: DataFrame, text: str = "text") -> DataFrame:
     """`docs` with `lang_pred` and `score`.
 
-    `counts` comes from `count_contexts`.  The trees hold at most 64^4 counts for each language,
-    whatever the size of the corpus, and every task gets them whole.  `score`, 0 to 1, is the
+    `counts` comes from `count_contexts`.  The trees grow with the rows that were learned from, which
+    are bounded, not with the corpus; every task gets them whole.  `score`, 0 to 1, is the
     answer's probability if all languages are equally likely.  A text that is null or has no letter
     is `und` with score 0, as is every text if nothing was learned.  Columns with these names are
     replaced.
     """
     docs = docs.drop("lang_pred", "score")
     table = counts.toArrow()
-    label, context, symbol, n = (table.column(c).to_numpy() for c in ("label", "context", "symbol", "n"))
-    labels = sorted(set(label))
-    seen = np.unique(context)
-    lengths = [code_lengths(context[label == x], symbol[label == x], n[label == x], seen) for x in labels]
-    row = len(seen) + np.arange(SYMBOLS**ORDER, dtype=np.int32) % SYMBOLS ** (ORDER - 1)
-    row[seen] = np.arange(len(seen))
-    trees = docs.sparkSession.sparkContext.broadcast((labels, row, np.stack(lengths, -1).reshape(-1, len(labels)) if labels else None))
+    labels = sorted(pc.unique(table.column("label")).to_pylist())
+    language = pc.index_in(table.column("label"), pa.array(labels, pa.string())).to_numpy()
+    codes, n = table.column("code").to_numpy().astype(np.uint32), table.column("n").to_numpy()
+    trees = docs.sparkSession.sparkContext.broadcast((labels, context_trees(codes, language, n, len(labels)) if labels else []))
     at = [c.lower() for c in docs.columns].index(text.lower())
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels, row, lengths = trees.value
+        labels, levels = trees.value
         for whole in batches:
             for start in range(0, len(whole), 256):
                 batch = whole.slice(start, 256)
                 texts = split_words(batch.column(at))
                 total = np.zeros((len(batch), max(1, len(labels))))
                 if labels:
-                    before, own = contexts(texts.data, texts.offsets)
-                    place = row[before] * SYMBOLS + own
+                    lengths = code_lengths(context_codes(texts.data, texts.offsets), levels)
                     full = np.flatnonzero(np.diff(texts.offsets))
                     if len(full):
-                        total[full] = np.add.reduceat(lengths[place], texts.offsets[full], axis=0, dtype=np.float64)
+                        total[full] = np.add.reduceat(lengths, texts.offsets[full], axis=0, dtype=np.float64)
                 best = total.argmin(1)
                 score = 1 / np.exp(total.min(1, keepdims=True) - total).sum(1)
                 letters = pc.fill_null(pc.match_substring_regex(batch.column(at), r"\p{L}"), False).to_numpy(zero_copy_only=False)
