@@ -3,6 +3,7 @@
 import hashlib
 import json
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -134,6 +135,8 @@ def test_texts_are_compared_with_the_next_one(spark, part_bytes):
         edited = own[: len(own) - quarter] + after[:quarter]
         assert (r.n_chars, r.edited_sha256) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
         assert 0 <= r.near_next <= 1 and 0 <= r.near_edited <= 1
+        assert r.same_start == len(os.path.commonprefix([own, edited]))
+        assert r.near_edited >= 0.7 or len(own) < 300
         assert (r.fingerprint == rows[(i + 1) % 40].fingerprint) == (own == after)
         if len(own) > 300 and own != after:
             assert r.near_edited > 0.3 > r.near_next

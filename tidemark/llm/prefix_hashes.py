@@ -85,15 +85,14 @@ def common_extension(a: list[np.ndarray], i: int, b: list[np.ndarray], j: int, p
     return low
 
 
-def fingerprint(text: np.ndarray, powers: Powers) -> str:
-    """Length and prefix hashes at picked places, as text; equal texts have equal fingerprints.
+def fingerprint(text: np.ndarray, hashes: list[np.ndarray]) -> str:
+    """Length and prefix hashes (from `prefixes`) at picked places, as text; equal texts have equal fingerprints.
 
     A place's level is the number of low zero bits in the hash of the characters before it; a text
     keeps the places of the highest level that leaves about 2 * PLACES of them, and its two ends.
     Places at round numbers in its second half, 8 to 17 of them, tell how far two texts begin alike,
     whatever is in them.
     """
-    hashes = prefixes(text, powers)
     n = max(0, len(text) - AROUND)
     mixed = np.zeros(n, dtype=np.uint64)
     for column in range(AROUND):
@@ -125,10 +124,27 @@ def _spans(records: np.ndarray, least: int, powers: Powers) -> tuple[np.ndarray,
     return out, lengths
 
 
+def common_beginning(left: np.ndarray, right: np.ndarray) -> int:
+    """How many characters two texts begin with alike, up to the last place that both fingerprints keep.
+
+    Once two prefixes differ, all longer ones do, so a binary search over the shared places finds it.
+    """
+    places, i, j = np.intersect1d(left["at"], right["at"], return_indices=True)
+    low, high = 0, len(places) - 1
+    while low < high:
+        middle = (low + high + 1) // 2
+        x, y = left[i[middle]], right[j[middle]]
+        if x["low"] == y["low"] and x["high"] == y["high"]:
+            low = middle
+        else:
+            high = middle - 1
+    return int(places[low])
+
+
 def likeness(a: str, b: str, powers: Powers) -> float:
     """Share of the longer text, 0 to 1, that lies in spans which both fingerprints hold.
 
-    If more than half of the longer text is a common beginning, it is at least that, to a sixteenth.
+    It is at least the share of their common beginning, as far as the places that both keep tell.
     """
     if a == b:
         return 1.0
@@ -142,9 +158,7 @@ def likeness(a: str, b: str, powers: Powers) -> float:
     size = np.zeros(len(hashes), dtype=np.int64)
     size[place[: len(x)]] = nx
     common = int((both * size).sum())
-    begins = set(left[left["level"] == ROUND].tolist()) & set(right[right["level"] == ROUND].tolist())
-    common = max([common, *(place[0] for place in begins)])
-    return common / longer
+    return max(common, common_beginning(left, right)) / longer
 
 
 def compare_with_next(docs: DataFrame, text: str = "text", key: str = "doc_id", part_bytes: int = 8 << 20) -> DataFrame:
@@ -152,8 +166,9 @@ def compare_with_next(docs: DataFrame, text: str = "text", key: str = "doc_id",
 
     The edited copy has its last quarter replaced by as many first characters of the next text, by
     ascending `key`; after the last comes the first.  Returns `key`, n_chars, edited_sha256,
-    fingerprint, edited_fingerprint, near_edited and near_next.  A null text is empty; rows with a
-    null key come first; rows with equal keys follow one another by their text.
+    fingerprint, edited_fingerprint, near_edited, near_next, and same_start: how many characters the text
+    and its edited copy begin with alike, found by binary search.  `key` must be a number.  A null text is
+    empty; rows with a null key come first; rows with equal keys follow one another by their text.
 
     Keys are cut into ranges of about `part_bytes` of text.  Each range goes to one task with the
     text that follows it.
@@ -172,10 +187,10 @@ def compare_with_next(docs: DataFrame, text: str = "text", key: str = "doc_id",
     # The first text of each range follows the last of the range before; one row for each range.
     firsts = dealt.groupBy("part").agg(F.min("key").alias("key"))
     order = [r["part"] for r in firsts.select("part").orderBy("part").collect()]
-    before = F.create_map(*[F.lit(x) for i, p in enumerate(order) for x in (p, order[i - 1])]) if order else F.lit(None).cast("map<int,int>")
+    before = docs.sparkSession.createDataFrame([(p, order[i - 1]) for i, p in enumerate(order)], "part int, before int")
     heads = dealt.join(F.broadcast(firsts), (dealt.part == firsts.part) & dealt.key.eqNullSafe(firsts.key), "left_semi")
     heads = heads.groupBy("part").agg(F.min("text").alias("follows"))
-    heads = heads.select(F.get(F.array(F.try_element_at(before, F.col("part"))), F.lit(0)).cast("int").alias("part"), "follows")
+    heads = heads.join(F.broadcast(before), "part").select(F.col("before").alias("part"), "follows")
 
     def compare(table: pa.Table, follows: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("text", "ascending")])
@@ -183,24 +198,38 @@ def compare_with_next(docs: DataFrame, text: str = "text", key: str = "doc_id",
             table = table.take(pc.sort_indices(table, [("key", "ascending"), ("text", "ascending")], null_placement="at_start"))
         powers, rows = Powers(), []
         texts = table.column("text")
+
+        def hashed(text: str) -> tuple[list[np.ndarray], str]:
+            letters = characters(text)
+            hashes = prefixes(letters, powers)
+            return hashes, fingerprint(letters, hashes)
+
         own = texts[0].as_py()
-        mark = fingerprint(characters(own), powers)
+        hashes, mark = hashed(own)
         for i in range(len(table)):
             after = texts[i + 1].as_py() if i + 1 < len(table) else follows.column("follows")[0].as_py()
-            after_mark = fingerprint(characters(after), powers)
+            after_hashes, after_mark = hashed(after)
             quarter = len(own) // 4
             edited = own[: len(own) - quarter] + after[:quarter]
-            edited_mark = fingerprint(characters(edited), powers)
+            edited_hashes, edited_mark = hashed(edited)
             digest = hashlib.sha256(edited.encode()).hexdigest()
             rows.append(
-                (len(own), digest, mark, edited_mark, likeness(mark, edited_mark, powers), likeness(mark, after_mark, powers))
+                (
+                    len(own),
+                    digest,
+                    mark,
+                    edited_mark,
+                    likeness(mark, edited_mark, powers),
+                    likeness(mark, after_mark, powers),
+                    common_extension(hashes, 0, edited_hashes, 0, powers),
+                )
             )
-            own, mark = after, after_mark
-        names = ["n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+            own, hashes, mark = after, after_hashes, after_mark
+        names = ["n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "same_start"]
         return pa.table({"key": table.column("key"), **dict(zip(names, map(list, zip(*rows, strict=True)), strict=True))})
 
     kind = docs.schema["key"].dataType.simpleString()
-    schema = f"key {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    schema = f"key {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, same_start long"
     return dealt.groupBy("part").cogroup(heads.groupBy("part")).applyInArrow(compare, schema).withColumnRenamed("key", key)
 
 
