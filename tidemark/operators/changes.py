@@ -173,10 +173,16 @@ def surplus_rows(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Dat
     NULL.  Planned as one aggregation over both tables, so each is read and shuffled once.
     """
     both = left.withColumn("__n", F.lit(1)).unionByName(right.withColumn("__n", F.lit(-1)))
-    counts = both.groupBy(*left.columns).agg(F.sum("__n").alias("__n")).filter(F.col("__n") != 0)
-    found_in = F.when(F.col("__n") > 0, names[0]).otherwise(names[1])
-    copies = F.explode(F.sequence(F.lit(1), F.abs("__n")))
-    return counts.select(found_in.alias("found_in"), *left.columns, copies.alias("__copy")).drop("__copy")
+    return net_rows(both, "__n", "found_in", names)
+
+
+def net_rows(rows: DataFrame, sign: str, label: str, names: Sequence[str]) -> DataFrame:
+    """Rows whose signs (1 or -1) don't cancel out, as often as their sum; `label` is the first name for positive sums."""
+    columns = [c for c in rows.columns if c != sign]
+    counts = rows.groupBy(*columns).agg(F.sum(sign).alias("__sum")).filter(F.col("__sum") != 0)
+    name = F.when(F.col("__sum") > 0, names[0]).otherwise(names[1]).alias(label)
+    copies = F.explode(F.sequence(F.lit(1), F.abs("__sum")))
+    return counts.select(name, *columns, copies.alias("__copy")).drop("__copy")
 
 
 def apply_net_changes(old: DataFrame, net: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,6 +117,16 @@ def refresh_warehouse_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return refreshed(spark, source_dir).read(FACT)
 
 
+def publish_warehouse_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh from all feeds, publish the rows that each tick took out of each table and put in, and count them."""
+    refresher = Refresher(spark, refreshed(spark, source_dir, publish=True).root)
+    counts = [
+        refresher.published(key).select("tick_start", F.lit(key[0]).alias("layer"), F.lit(key[1]).alias("table_name"), "_action")
+        for key in incremental.WRITE_ORDER
+    ]
+    return reduce(DataFrame.unionByName, counts).groupBy("tick_start", "layer", "table_name", "_action").agg(F.count("*").alias("row_count"))
+
+
 def refresh_from_clean_slate(spark: SparkSession, source_dir: str) -> DataFrame:
     """All four feeds applied to empty tables; the final fact."""
     return refreshed(spark, source_dir, clean_slate=True).read(FACT)

@@ -32,6 +32,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions.columns import ts_literal
 from tidemark.operators.changes import ACTIONS, change_rank, reject_reasons, with_tick
+from tidemark.operators.published import publish_moves
 from tidemark.plans.incremental import (
     DIM_CUSTOMER,
     DIM_ITEM,
@@ -45,7 +46,7 @@ from tidemark.plans.incremental import (
     apply_changes,
 )
 from tidemark.plans.rules import FEED_KEYS
-from tidemark.plans.warehouse import PART_KEYS
+from tidemark.plans.warehouse import DDL, PART_KEYS
 from tidemark.sources import schemas
 from tidemark.sources.tables import empty_table, materialize, read_changes
 from tidemark.streaming.state import Progress, TableVersions
@@ -112,8 +113,9 @@ class Refresher:
 
     `hold` is how many minutes before the newest change, over all feeds, are still waited for;
     without it, micro-batches are only landed, and `apply_landed` applies them.  `quarantine` sets changes
-    aside that can't be applied.  `before_task` is called with a task's name before it writes its table;
-    what it raises fails that task, as a drill for alerts and restarts.
+    aside that can't be applied.  `publish` also writes the rows that each minute took out of each table and
+    put in.  `before_task` is called with a task's name before it writes its table; what it raises fails
+    that task, as a drill for alerts and restarts.
     """
 
     def __init__(
@@ -123,12 +125,14 @@ class Refresher:
         hold: int | None = None,
         quarantine: bool = False,
         before_task: Callable[[str], None] | None = None,
+        publish: bool = False,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.hold = hold
         self.quarantine = quarantine
         self.before_task = before_task
+        self.publish = publish
         self.versions = TableVersions(spark, self.root)
 
     @property
@@ -169,6 +173,24 @@ class Refresher:
         """The live sales lines that the fact refused, by minute, and which of their keys were missing."""
         return self._written(self.orphan_log, ORPHANS).drop("batch_id")
 
+    def published(self, key: tuple[str, str]) -> DataFrame:
+        """What the commits so far changed in one table: its columns, `_action` (INSERT or DELETE) and `tick_start`.
+
+        Applied by `batch_id` and then by minute, the rows lead from the table's first state to its latest.
+        """
+        rows = self._written(self._published_folder(key), f"{DDL[key]}, _action STRING, tick_start TIMESTAMP_NTZ, batch_id BIGINT")
+        return rows.filter(F.col("batch_id") <= self.versions.latest()[0])
+
+    def _published_folder(self, key: tuple[str, str]) -> str:
+        return f"{self.root}/published/{key[0]}/{key[1]}"
+
+    def _publish(self, moves: dict[tuple[str, str], DataFrame], batch_id: int) -> None:
+        """Write what a batch changes in each table; tables that it leaves alone get no rows, whatever a failed attempt wrote."""
+        for key in WRITE_ORDER:
+            none = empty_table(self.spark, f"{DDL[key]}, _action STRING, tick_start TIMESTAMP_NTZ")
+            rows = publish_moves(moves[key]) if key in moves else none
+            rows.select(*none.columns).write.mode("overwrite").parquet(f"{self._published_folder(key)}/batch_id={batch_id}")
+
     def runs(self) -> DataFrame:
         """The run log: the tasks that ran for each tick, and those that failed, with the error."""
         return self.spark.read.schema(f"{RUN_LOG}, batch_id BIGINT").parquet(self.run_log)
@@ -294,6 +316,8 @@ class Refresher:
             task, started = ROOT_TASK, begun
             if result.tick_orphans is not None:
                 result.tick_orphans.write.mode("overwrite").parquet(f"{self.orphan_log}/batch_id={batch_id}")
+            if self.publish:
+                self._publish(result.moves, batch_id)
             self.versions.commit(batch_id, new_paths, progress)
         except Exception as error:
             self._log_failure(task, started, str(error)[:2000], feeds, batch_id, as_of)
@@ -352,15 +376,16 @@ def start_refresh(
     max_files_per_trigger: int | None = None,
     start_paths: dict[tuple[str, str], str] | None = None,
     hold: int = 5,
+    publish: bool = False,
 ) -> StreamingQuery:
     """Start (or resume) the continuous refresh of the warehouse kept under `root`.
 
     On the first start, `start` gives the eight silver and gold tables to begin from (copied into
     the warehouse), or `start_paths` the folders where they are already written.  The query runs
     until stopped.  A minute is applied once a change more than `hold` minutes younger has come in
-    any feed; `run_refresh` applies the rest.
+    any feed; `run_refresh` applies the rest.  `publish` writes what each minute changed in each table, too.
     """
-    refresher = Refresher(spark, root, hold)
+    refresher = Refresher(spark, root, hold, publish=publish)
     return _start(refresher, feed_paths, start, start_paths, max_files_per_trigger, processingTime=processing_time)
 
 
@@ -375,15 +400,17 @@ def run_refresh(
     until: dt.datetime | None = None,
     quarantine: bool = False,
     backups: Sequence[dt.datetime] = (),
+    publish: bool = False,
 ) -> TableVersions:
     """Process every available change and return the committed tables.
 
     If runs follow each other while feeds are still being written, `hold` leaves that many of the
     newest minutes, and the newest itself, to the next run.  `until` leaves all minutes after it.
     `quarantine` sets changes aside that can't be applied, instead of failing.  Each run's tables can be
-    restored later; `backups` names minutes after which this run keeps a state on its way, too.
+    restored later; `backups` names minutes after which this run keeps a state on its way, too.  `publish`
+    also writes what each minute changed in each table (see `Refresher.published`).
     """
-    refresher = Refresher(spark, root, quarantine=quarantine)
+    refresher = Refresher(spark, root, quarantine=quarantine, publish=publish)
     _start(refresher, feed_paths, start, start_paths, max_files_per_trigger, availableNow=True).awaitTermination()
     for minute in sorted(backups):
         refresher.apply_landed(until=minute if until is None else min(minute, until))
