@@ -17,7 +17,9 @@ the batch's changes, not by the tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +57,7 @@ class BatchResult:
     tables: dict[tuple[str, str], DataFrame] = field(default_factory=dict)
     tick_orphans: DataFrame | None = None
     ticks: DataFrame | None = None  # the ticks (`_tick`) of each feed (`_feed`)
-    moves: dict[tuple[str, str], DataFrame] = field(default_factory=dict)  # rows that each tick takes out of a table and puts in
+    moves: dict[tuple[str, str], Callable[[], DataFrame]] = field(default_factory=dict)  # what each tick takes out of a table and puts in
 
 
 def tick_nets(changes: DataFrame, keys: tuple[str, ...], as_of: dt.datetime | None = None) -> DataFrame:
@@ -125,8 +127,8 @@ def apply_changes(
         events = stage(scd2_events(before, changes, key, compare, values=list(columns)), f"{feed}_events")
         again = None if reopened is None else reopened + dt.timedelta(minutes=1)
         out.tables[dim_key] = scd2_merge(own[dim_key], events, key, reopened=again)
-        out.moves[silver_key] = soft_delete_moves(before, changes, key)
-        out.moves[dim_key] = version_moves(own[dim_key], events, key, reopened=again)
+        out.moves[silver_key] = partial(soft_delete_moves, before, changes, key)
+        out.moves[dim_key] = partial(version_moves, own[dim_key], events, key, reopened=again)
         timelines[key[0]] = (
             events.filter(F.col("__open")).groupBy(*key).agg(F.min("_tick").alias("_tick")).withColumn("live", F.lit(True))
         )
@@ -137,8 +139,8 @@ def apply_changes(
         tick_sets.append(changes.select("_tick", F.lit("item_changes").alias("_feed")))
         out.tables[SILVER_ITEM] = soft_delete_upsert(state[SILVER_ITEM], changes, rules.ITEM_KEY)
         out.tables[DIM_ITEM] = scd1_merge(state[DIM_ITEM], changes, rules.ITEM_KEY)
-        out.moves[SILVER_ITEM] = soft_delete_moves(state[SILVER_ITEM], changes, rules.ITEM_KEY)
-        out.moves[DIM_ITEM] = latest_row_moves(state[DIM_ITEM], changes, rules.ITEM_KEY)
+        out.moves[SILVER_ITEM] = partial(soft_delete_moves, state[SILVER_ITEM], changes, rules.ITEM_KEY)
+        out.moves[DIM_ITEM] = partial(latest_row_moves, state[DIM_ITEM], changes, rules.ITEM_KEY)
         timelines["item_id"] = changes.select("item_id", "_tick", F.col("_live").alias("live"))
 
     if "store_sales_changes" in feeds:
@@ -157,8 +159,8 @@ def apply_changes(
         flagged = stage(flagged, "store_sales_checked")
         checks = ["__has_customer", "__has_item", "__has_store"]
         out.tables[FACT] = fact_merge(own[FACT], flagged, rules.SALE_KEY, checks=checks)
-        out.moves[SILVER_SALES] = soft_delete_moves(own[SILVER_SALES], changes, rules.SALE_KEY)
-        out.moves[FACT] = latest_row_moves(own[FACT], flagged, rules.SALE_KEY, checks)
+        out.moves[SILVER_SALES] = partial(soft_delete_moves, own[SILVER_SALES], changes, rules.SALE_KEY)
+        out.moves[FACT] = partial(latest_row_moves, own[FACT], flagged, rules.SALE_KEY, checks)
         out.tick_orphans = flagged.filter(
             F.col("_live") & ~(F.col("__has_customer") & F.col("__has_item") & F.col("__has_store"))
         ).select(

@@ -184,11 +184,11 @@ class Refresher:
     def _published_folder(self, key: tuple[str, str]) -> str:
         return f"{self.root}/published/{key[0]}/{key[1]}"
 
-    def _publish(self, moves: dict[tuple[str, str], DataFrame], batch_id: int) -> None:
+    def _publish(self, moves: dict[tuple[str, str], Callable[[], DataFrame]], batch_id: int) -> None:
         """Write what a batch changes in each table; tables that it leaves alone get no rows, whatever a failed attempt wrote."""
         for key in WRITE_ORDER:
             none = empty_table(self.spark, f"{DDL[key]}, _action STRING, tick_start TIMESTAMP_NTZ")
-            rows = publish_moves(moves[key]) if key in moves else none
+            rows = publish_moves(moves[key]()) if key in moves else none
             rows.select(*none.columns).write.mode("overwrite").parquet(f"{self._published_folder(key)}/batch_id={batch_id}")
 
     def runs(self) -> DataFrame:
