@@ -1,15 +1,18 @@
 """Published changes against a model that compares the tables right before and after every tick."""
 
 import datetime as dt
+import os
 from collections import Counter, defaultdict
 
 from conftest import as_dicts
 from model import Model, feeds
 from test_refresh_model import TABLES, without_ties
 from test_refresh_restart import start_paths
+from test_repairs import deliver
+from tidemark.plans.incremental import DIM_CUSTOMER, SILVER_CUSTOMER
 from tidemark.plans.refresh_jobs import publish_warehouse_changes, refreshed
 from tidemark.plans.rules import FEED_KEYS
-from tidemark.plans.warehouse import DDL
+from tidemark.plans.warehouse import DDL, read_declared
 from tidemark.sources import schemas
 from tidemark.sources.tables import new_run_folder
 from tidemark.streaming.refresh import FEEDS, Refresher, run_refresh
@@ -87,6 +90,24 @@ def test_restarts_lose_and_repeat_nothing(spark, sf0001):
     check_published(Refresher(spark, root), sf0001)
 
 
+def test_late_changes_are_published_too(spark, sf0001):
+    """A made-up change that comes after its minute was applied replaces the version which that minute opened."""
+    root, feed, start = new_run_folder(spark, "published"), new_run_folder(spark, "feed"), start_paths(spark, sf0001)
+    os.makedirs(feed)
+    for file, seq, name in (("a", 5, "old"), ("b", 6, "new")):
+        deliver(sf0001, feed, file, "customer_changes", 2, {"c_first_name": name, "_seq": seq, "_at": f"10:00:{seq * 8}"})
+        versions = run_refresh(spark, root, {"customer_changes": feed}, start_paths=start, publish=True)
+    for key in (SILVER_CUSTOMER, DIM_CUSTOMER):
+        final = versions.read(key)
+        moves = Refresher(spark, root).published(key)
+        rows = Counter(tuple(r) for r in read_declared(spark, start[key], DDL[key]).collect())
+        for r in moves.orderBy("batch_id", "tick_start", "_action").select("_action", *final.columns).collect():
+            rows[tuple(r)[1:]] += 1 if r["_action"] == "INSERT" else -1
+            assert rows[tuple(r)[1:]] >= 0
+        assert +rows == Counter(tuple(r) for r in final.collect())
+        assert moves.select("batch_id").distinct().count() == 2
+
+
 def test_published_counts(spark, sf0001):
     expected = Counter()
     columns = {name: schemas.column_names(DDL[key]) for name, key in TABLES.items()}
