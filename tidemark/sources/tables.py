@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,15 +76,30 @@ def stream_glob(path: str) -> str:
 def read_changes(spark: SparkSession, path: str, ddl: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A change feed read as a stream with a declared schema; each change is delivered once.
 
+    The feed's files may lie in subfolders, whose names mean nothing.
     Offsets live in the checkpoint of the query that consumes the stream, so changes that were
     already processed are not read again after a restart.
     """
-    reader = spark.readStream.schema(ddl)
+    reader = spark.readStream.schema(ddl).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_glob(path))
 
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """List files in a few tasks for each core, where Spark would start one for each of up to 10,000 files."""
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, min(int(before), 4 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and stream checkpoints.
 

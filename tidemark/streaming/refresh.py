@@ -48,7 +48,7 @@ from tidemark.plans.incremental import (
 from tidemark.plans.rules import FEED_KEYS
 from tidemark.plans.warehouse import DDL, PART_KEYS
 from tidemark.sources import schemas
-from tidemark.sources.tables import empty_table, materialize, read_changes
+from tidemark.sources.tables import empty_table, many_small_files, materialize, read_changes
 from tidemark.streaming.state import Progress, TableVersions
 
 log = logging.getLogger(__name__)
@@ -411,7 +411,8 @@ def run_refresh(
     also writes what each minute changed in each table (see `Refresher.published`).
     """
     refresher = Refresher(spark, root, quarantine=quarantine, publish=publish)
-    _start(refresher, feed_paths, start, start_paths, max_files_per_trigger, availableNow=True).awaitTermination()
+    with many_small_files(spark):
+        _start(refresher, feed_paths, start, start_paths, max_files_per_trigger, availableNow=True).awaitTermination()
     for minute in sorted(backups):
         refresher.apply_landed(until=minute if until is None else min(minute, until))
     refresher.apply_landed(hold, until)
