@@ -5,8 +5,8 @@ Every merge takes the table before a batch and the batch's *net changes per tick
 INSERT/UPDATE with a valid image.  Ticks are applied in time order with the same result as
 applying them one by one, but in a single pass:
 
-* the table is joined once to the touched keys (one row per key, so nothing multiplies, and
-  adaptive execution broadcasts that side when its measured size is small);
+* the table meets the touched keys once: sales and soft deletes in one shuffle with the changes, which also
+  deals the rows into the table's parts; dimensions in a join with one row per key;
 * untouched rows pass through unchanged;
 * the touched keys' new rows are computed from the per-key sequence of net changes with
   aggregations and windows partitioned by key.
@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from tidemark.functions.columns import ts_literal
 from tidemark.operators.changes import live_flag
@@ -50,12 +51,24 @@ def _and_all(cols: Sequence[Column]) -> Column:
     return out
 
 
+def _by_key(rows: DataFrame, keys: Sequence[str], pieces: int | None) -> tuple[DataFrame, WindowSpec]:
+    """Rows and a window over each key; with `pieces`, keys are dealt into so many by the hash that also makes a table's parts.
+
+    If that is a multiple of the parts, the rows of a piece lie in one part and can be written as they are.
+    """
+    if pieces is None:
+        return rows, Window.partitionBy(*keys)
+    dealt = rows.withColumn("__piece", F.pmod(F.xxhash64(*keys), F.lit(pieces))).repartition("__piece")
+    return dealt, Window.partitionBy("__piece", *keys)
+
+
 def soft_delete_upsert(
     target: DataFrame,
     changes: DataFrame,
     keys: Sequence[str],
     tick: str = "_tick",
     deleted: str = "is_deleted",
+    pieces: int | None = None,
 ) -> DataFrame:
     """Apply projected net changes as soft-delete upserts, tick by tick.
 
@@ -63,22 +76,25 @@ def soft_delete_upsert(
     DELETE (or an invalid image) sets the tombstone on the key's rows and keeps their values; a
     DELETE of an absent key does nothing.  Over several ticks the key ends as its last change
     says, with the values of the last live image applied (or its rows from before the batch).
+    `pieces` deals the result for a table in parts (see `_by_key`).
     """
     columns = [c for c in target.columns if c != deleted]
     per_key = changes.groupBy(*keys).agg(
         F.max(F.struct(F.col(tick), F.col("_live"))).alias("__last"),
         F.max(F.when(F.col("_live"), F.struct(F.col(tick), F.struct(*columns).alias("row")))).alias("__img"),
     )
-    from_changes = per_key.filter(F.col("__img").isNotNull()).select(
-        *[F.col(f"__img.row.{c}").alias(c) for c in columns],
+    from_changes = per_key.select(
+        *[F.col(c) if c in keys else F.col(f"__img.row.{c}").alias(c) for c in columns],
         (~F.col("__last._live")).alias(deleted),
+        F.lit(True).alias("__new"),
+        F.col("__img").isNotNull().alias("__image"),
     )
-    marks = per_key.select(*keys, F.lit(True).alias("__touched"), F.col("__img").isNull().alias("__keep"))
-    joined = target.join(marks, list(keys), "left")
-    kept = joined.filter(F.col("__touched").isNull() | F.col("__keep")).withColumn(
-        deleted, F.when(F.col("__touched"), F.lit(True)).otherwise(F.col(deleted))
-    )
-    return kept.select(*target.columns).unionByName(from_changes.select(*target.columns))
+    before = target.withColumns({"__new": F.lit(False), "__image": F.lit(False)})
+    rows, key = _by_key(before.unionByName(from_changes), keys, pieces)
+    rows = rows.withColumns({"__touched": F.max("__new").over(key), "__replaced": F.max("__image").over(key)})
+    kept = rows.filter(F.when(F.col("__new"), F.col("__image")).otherwise(~F.col("__replaced")))
+    tombstone = F.when(F.col("__touched") & ~F.col("__new"), F.lit(True)).otherwise(F.col(deleted))
+    return kept.withColumn(deleted, tombstone).select(*target.columns)
 
 
 def scd2_events(
@@ -194,19 +210,23 @@ def fact_merge(
     keys: Sequence[str],
     checks: Sequence[str] = (),
     tick: str = "_tick",
+    pieces: int | None = None,
 ) -> DataFrame:
     """Upsert a fact: a touched key's rows are replaced by one row from its last change when that
     change is live and passes every check column (such as dimension keys present at that tick),
     else removed.  Rows of untouched keys stay, whatever happens to their dimensions later.
+    `pieces` deals the result for a table in parts (see `_by_key`).
     """
     columns = fact.columns
     keep = _and_all([F.col("_live"), *[F.coalesce(F.col(c), F.lit(False)) for c in checks]])
     last = changes.groupBy(*keys).agg(
         F.max(F.struct(F.col(tick), keep.alias("keep"), F.struct(*columns).alias("row"))).alias("__last")
     )
-    rows = last.filter(F.col("__last.keep")).select(*[F.col(f"__last.row.{c}").alias(c) for c in columns])
-    untouched = fact.join(last.select(*keys), list(keys), "left_anti")
-    return untouched.unionByName(rows)
+    changed = last.select(*[F.col(f"__last.row.{c}").alias(c) for c in columns], F.lit(True).alias("__new"), F.col("__last.keep").alias("__keep"))
+    before = fact.withColumns({"__new": F.lit(False), "__keep": F.lit(True)})
+    rows, key = _by_key(before.unionByName(changed), keys, pieces)
+    rows = rows.withColumn("__touched", F.max("__new").over(key))
+    return rows.filter(F.col("__keep") & (F.col("__new") == F.col("__touched"))).select(*columns)
 
 
 def presence_at_tick(

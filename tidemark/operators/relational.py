@@ -14,6 +14,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.sources.tables import materialize
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -93,15 +95,22 @@ def cohort_join(facts: DataFrame, cohort: DataFrame, fact_key: str, cohort_key:
     return facts.join(keys, fact_key, "left_semi").select(*facts.columns)
 
 
-def star_join(fact: DataFrame, dims: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+def star_join(fact: DataFrame, dims: Sequence[tuple[str, DataFrame, str]], work: str | None = None) -> DataFrame:
     """Keep fact rows whose keys all exist in their dimensions, taking no dimension columns.
 
     `dims` holds (fact column, dimension, dimension column).  Semi joins never fan a fact row out
-    over several versions of one key.
+    over several versions of one key.  With a folder `work`, the keys that a dimension lacks are written
+    there first.  They are few as a rule; Spark then sees their size and leaves the facts unshuffled.
     """
     out = fact
     for fact_col, dim, dim_col in dims:
-        out = out.join(dim.select(F.col(dim_col).alias(fact_col)), fact_col, "left_semi")
+        known = dim.select(F.col(dim_col).alias(fact_col))
+        if work is None:
+            out = out.join(known, fact_col, "left_semi")
+            continue
+        keyed = F.col(fact_col).isNotNull()
+        missing = fact.select(fact_col).filter(keyed).distinct().join(known, fact_col, "left_anti")
+        out = out.filter(keyed).join(materialize(missing, f"{work}/missing_{fact_col}"), fact_col, "left_anti")
     return out.select(*fact.columns)
 
 

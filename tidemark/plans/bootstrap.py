@@ -4,7 +4,7 @@ dimensions and the sales fact.
 Each table function takes its input DataFrames and returns one table, so the same functions
 build a sampled warehouse (each layer reading the previous layer) or the full silver and gold
 start state (reading the whole source).  Cleaning and dimension seeding are narrow
-transformations with no shuffle; the fact's key checks are semi joins.
+transformations with no shuffle; the fact leaves out the sales of keys that a dimension lacks.
 """
 
 from __future__ import annotations
@@ -137,11 +137,15 @@ def dim_store(silver: DataFrame) -> DataFrame:
     return silver.select(*[cols[n].alias(n) for n in schemas.column_names(schemas.DIM_STORE)])
 
 
-def fact_store_sales(silver: DataFrame, customers: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
-    """Silver sales whose customer, item and store exist, with calendar parts of the sale time."""
+def fact_store_sales(silver: DataFrame, customers: DataFrame, items: DataFrame, stores: DataFrame, work: str | None = None) -> DataFrame:
+    """Silver sales whose customer, item and store exist, with calendar parts of the sale time.
+
+    `work` is that of `star_join`.
+    """
     known = star_join(
         silver,
         [("customer_id", customers, "customer_id"), ("item_id", items, "item_id"), ("store_id", stores, "store_id")],
+        work,
     )
     cols = rules.fact_columns_from_silver()
     return known.select(*[cols[n].alias(n) for n in schemas.column_names(schemas.FACT_STORE_SALES)])
@@ -223,9 +227,13 @@ def put_gold(
     out[("gold", "dim_customer")] = d_customer
     out[("gold", "dim_item")] = d_item
     out[("gold", "dim_store")] = d_store
-    out[("gold", "fact_store_sales")] = wh.write(
-        "gold", "fact_store_sales", fact_store_sales(s_sales, d_customer, d_item, d_store)
-    )
+    out[("gold", "fact_store_sales")] = put_fact(wh, s_sales, d_customer, d_item, d_store)
+
+
+def put_fact(wh: Warehouse, sales: DataFrame, customers: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
+    """Write the sales fact; the written silver sales lie in the fact's parts already."""
+    fact = fact_store_sales(sales, customers, items, stores, f"{wh.root}/work")
+    return wh.write("gold", "fact_store_sales", fact, dealt=True)
 
 
 def build_start_state(
@@ -257,12 +265,8 @@ def build_start_state(
         if ("gold", d) in wanted:
             out[("gold", d)] = wh.write("gold", d, seed(out[("silver", base)]))
     if ("gold", "fact_store_sales") in wanted:
-        out[("gold", "fact_store_sales")] = wh.write(
-            "gold",
-            "fact_store_sales",
-            fact_store_sales(
-                out[("silver", "store_sales")], out[("gold", "dim_customer")], out[("gold", "dim_item")], out[("gold", "dim_store")]
-            ),
+        out[("gold", "fact_store_sales")] = put_fact(
+            wh, out[("silver", "store_sales")], out[("gold", "dim_customer")], out[("gold", "dim_item")], out[("gold", "dim_store")]
         )
     return {k: v for k, v in out.items() if k in wanted}
 

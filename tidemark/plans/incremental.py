@@ -37,6 +37,7 @@ from tidemark.operators.merge import (
 )
 from tidemark.operators.published import latest_row_moves, soft_delete_moves, version_moves
 from tidemark.plans import rules
+from tidemark.plans.warehouse import piece_count
 from tidemark.sources.tables import materialize
 
 SILVER_CUSTOMER = ("silver", "customer")
@@ -51,6 +52,9 @@ FACT = ("gold", "fact_store_sales")
 # The order tables are written in within a batch: silver, then dimensions, then the fact.
 WRITE_ORDER = (SILVER_CUSTOMER, SILVER_STORE, SILVER_ITEM, SILVER_SALES, DIM_CUSTOMER, DIM_STORE, DIM_ITEM, FACT)
 
+# The tables in parts whose new rows come dealt into those parts.
+DEALT = (SILVER_CUSTOMER, SILVER_SALES, FACT)
+
 
 @dataclass
 class BatchResult:
@@ -101,6 +105,7 @@ def apply_changes(
     """
     own = state | (parts or {})
     spark = next(iter(state.values())).sparkSession
+    pieces = piece_count(spark)
 
     def stage(df: DataFrame, name: str) -> DataFrame:
         return materialize(df, f"{work.rstrip('/')}/{name}")
@@ -123,7 +128,7 @@ def apply_changes(
         changes = stage(project_changes(nets, columns, extra=["_as_of"]), f"{feed}_net")
         tick_sets.append(changes.select("_tick", F.lit(feed).alias("_feed")))
         before = own[silver_key]
-        out.tables[silver_key] = soft_delete_upsert(before, changes, key)
+        out.tables[silver_key] = soft_delete_upsert(before, changes, key, pieces=pieces if silver_key in DEALT else None)
         events = stage(scd2_events(before, changes, key, compare, values=list(columns)), f"{feed}_events")
         again = None if reopened is None else reopened + dt.timedelta(minutes=1)
         out.tables[dim_key] = scd2_merge(own[dim_key], events, key, reopened=again)
@@ -147,7 +152,7 @@ def apply_changes(
         nets = tick_nets(feeds["store_sales_changes"], rules.FEED_KEYS["store_sales_changes"], as_of)
         changes = stage(project_changes(nets, rules.silver_sales_columns(), valid=rules.valid_sale()), "store_sales_changes_net")
         tick_sets.append(changes.select("_tick", F.lit("store_sales_changes").alias("_feed")))
-        out.tables[SILVER_SALES] = soft_delete_upsert(own[SILVER_SALES], changes, rules.SALE_KEY)
+        out.tables[SILVER_SALES] = soft_delete_upsert(own[SILVER_SALES], changes, rules.SALE_KEY, pieces=pieces)
         fact_cols = rules.fact_columns_from_silver()
         flagged = changes.select("_tick", "_live", *[expr.alias(n) for n, expr in fact_cols.items()])
         for key, dim, flag in (
@@ -158,7 +163,7 @@ def apply_changes(
             flagged = presence_at_tick(flagged, key, "_tick", state[dim], key, timelines[key], flag)
         flagged = stage(flagged, "store_sales_checked")
         checks = ["__has_customer", "__has_item", "__has_store"]
-        out.tables[FACT] = fact_merge(own[FACT], flagged, rules.SALE_KEY, checks=checks)
+        out.tables[FACT] = fact_merge(own[FACT], flagged, rules.SALE_KEY, checks=checks, pieces=pieces)
         out.moves[SILVER_SALES] = partial(soft_delete_moves, own[SILVER_SALES], changes, rules.SALE_KEY)
         out.moves[FACT] = partial(latest_row_moves, own[FACT], flagged, rules.SALE_KEY, checks)
         out.tick_orphans = flagged.filter(

@@ -30,21 +30,29 @@ def part_count(spark: SparkSession) -> int:
     return int(spark.conf.get("tidemark.parts", "16"))
 
 
+def piece_count(spark: SparkSession) -> int:
+    """Into how many pieces a merge deals a table's keys: a multiple of the parts, at least one for each shuffle partition."""
+    parts = part_count(spark)
+    return parts * -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // parts)
+
+
 def part_name(keys: Sequence[str], count: int) -> Column:
     """The part that a row belongs to."""
     return F.format_string(f"%05d-of-{count:05d}", F.pmod(F.xxhash64(*keys), F.lit(count)))
 
 
-def write_table(df: DataFrame, path: str, key: tuple[str, str], count: int | None = None) -> None:
+def write_table(df: DataFrame, path: str, key: tuple[str, str], count: int | None = None, dealt: bool = False) -> None:
     """Write a table, in `count` parts when it is stored that way.
 
     Before a write in parts the rows are rebalanced by part: adaptive execution keeps a part's
     rows together, splits a large one into pieces of the advisory partition size and merges
-    small ones, so each part gets a few well-sized files instead of one file per task.
+    small ones, so each part gets a few well-sized files instead of one file per task.  Rows that are
+    `dealt` into parts already are written as they are.
     """
     if key in PART_KEYS:
         part = part_name(PART_KEYS[key], count or part_count(df.sparkSession))
-        parted = df.withColumn(PART_COLUMN, part).hint("rebalance", PART_COLUMN)
+        parted = df.withColumn(PART_COLUMN, part)
+        parted = parted if dealt else parted.hint("rebalance", PART_COLUMN)
         parted.write.mode("overwrite").partitionBy(PART_COLUMN).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
@@ -104,8 +112,8 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        write_table(df, self.path(layer, name), (layer, name))
+    def write(self, layer: str, name: str, df: DataFrame, dealt: bool = False) -> DataFrame:
+        write_table(df, self.path(layer, name), (layer, name), dealt=dealt)
         return self.read(layer, name)
 
     def create_empty(self) -> None:

@@ -34,6 +34,7 @@ from tidemark.functions.columns import ts_literal
 from tidemark.operators.changes import ACTIONS, change_rank, reject_reasons, with_tick
 from tidemark.operators.published import publish_moves
 from tidemark.plans.incremental import (
+    DEALT,
     DIM_CUSTOMER,
     DIM_ITEM,
     DIM_STORE,
@@ -309,7 +310,7 @@ class Refresher:
                 if self.before_task is not None:
                     self.before_task(task)
                 if key in touched:
-                    new_paths[key] = self.versions.rewrite_parts(key, touched[key], result.tables[key], batch_id)
+                    new_paths[key] = self.versions.rewrite_parts(key, touched[key], result.tables[key], batch_id, dealt=key in DEALT)
                 else:
                     new_paths[key] = self.versions.write(key, result.tables[key], batch_id)
                 runs.append((FEED_OF_TABLE[key], task, started, utc_now()))

@@ -151,19 +151,19 @@ class TableVersions:
         names = rows.dropna(subset=list(columns)).select(part_name(columns, self.count_of(key))).distinct()
         return {r[0] for r in names.collect()}
 
-    def write(self, key: tuple[str, str], df: DataFrame, batch_id: int) -> dict[str | None, str]:
-        """Write a table, or some of its parts, for a batch; returns the folders."""
+    def write(self, key: tuple[str, str], df: DataFrame, batch_id: int, dealt: bool = False) -> dict[str | None, str]:
+        """Write a table, or some of its parts, for a batch; returns the folders.  `dealt` is that of `write_table`."""
         path = self.table_folder(key, batch_id)
         if key not in PART_KEYS:
             write_table(df, path, key)
             return {WHOLE: path}
-        write_table(df, path, key, self.count_of(key))
+        write_table(df, path, key, self.count_of(key), dealt)
         return self.parts_of(path, key)
 
-    def rewrite_parts(self, key: tuple[str, str], parts: set[str], df: DataFrame, batch_id: int) -> dict[str | None, str]:
+    def rewrite_parts(self, key: tuple[str, str], parts: set[str], df: DataFrame, batch_id: int, dealt: bool = False) -> dict[str | None, str]:
         """Write `df` in place of the given parts; returns the folders of the whole table."""
         kept = {part: folder for part, folder in self.latest()[1][key].items() if part not in parts}
-        return kept | self.write(key, df, batch_id)
+        return kept | self.write(key, df, batch_id, dealt)
 
     def read(self, key: tuple[str, str], parts: set | None = None) -> DataFrame:
         """A table of the latest commit, or only the given parts of a table stored in parts."""
