@@ -1,9 +1,14 @@
 """Large tables are shuffled once in a merge, and not at all when a fact is checked against its dimensions."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidemark.operators.changes import key_marks, split_by_marks
 from tidemark.operators.merge import fact_merge, soft_delete_upsert
 from tidemark.operators.relational import star_join
+from tidemark.plans.incremental import DIM_CUSTOMER, SILVER_CUSTOMER, apply_changes
+from tidemark.sources import schemas
+from tidemark.sources.tables import conform_schema, materialize
 
 
 @pytest.fixture
@@ -42,3 +47,35 @@ def test_facts_stay_where_they_are_when_few_keys_are_missing(spark, tmp_path):
     known = star_join(facts, [("k", spark.read.parquet(f"{tmp_path}/dim"), "d")], f"{tmp_path}/work")
     assert "Exchange hashpartitioning" not in plan(known)
     assert known.exceptAll(facts.filter("k <> 3")).isEmpty() and known.count() == facts.filter("k <> 3").count()
+
+
+def test_rows_without_changed_keys_are_told_apart_unshuffled(spark, tmp_path):
+    spark.range(20_000).selectExpr("id % 10000 AS k", "if(id % 7 = 0, null, id) AS j", "'x' AS v").write.parquet(f"{tmp_path}/table")
+    table = spark.read.parquet(f"{tmp_path}/table")
+    changes = table.filter("k % 100 = 0")
+    key_marks(changes, ["k", "j"]).write.parquet(f"{tmp_path}/marks")
+    near, rest = split_by_marks(table, spark.read.parquet(f"{tmp_path}/marks"), ["k", "j"])
+    assert near.unionByName(rest).exceptAll(table).isEmpty() and near.count() + rest.count() == 20_000
+    assert changes.exceptAll(near).isEmpty() and near.count() < 400
+    assert near.columns == rest.columns == table.columns
+    for part in (near, rest):
+        part.collect()
+        assert "Exchange hashpartitioning" not in plan(part)
+
+
+def test_a_refresh_shuffles_only_rows_that_may_have_changed(spark, tmp_path):
+    """Made-up customers, of whom one changes."""
+    customer = schemas.column_names(schemas.SILVER_CUSTOMER)
+    ids = spark.range(1000).withColumnsRenamed({"id": "customer_id"}).withColumn("is_deleted", F.lit(False))
+    silver = materialize(conform_schema(ids, schemas.SILVER_CUSTOMER), f"{tmp_path}/silver")
+    dim = materialize(conform_schema(ids.withColumn("current_flag", F.lit(True)), schemas.DIM_CUSTOMER), f"{tmp_path}/dim")
+    change = spark.sql("SELECT 7L c_customer_sk, 'New' c_first_name, 'UPDATE' _action, 1L _seq, timestamp_ntz'2025-01-03 04:05:06' _commit_ts")
+    feeds = {"customer_changes": conform_schema(change, schemas.CUSTOMER_CHANGES)}
+    tables = apply_changes({SILVER_CUSTOMER: silver, DIM_CUSTOMER: dim}, feeds, f"{tmp_path}/work").tables
+    for key, count in ((SILVER_CUSTOMER, 1000), (DIM_CUSTOMER, 1001)):
+        rows = tables[key].collect()
+        assert len(rows) == count and [r.customer_id for r in rows if r.first_name == "New"] == [7]
+        # The rows that no change can concern are scanned and passed on, beside the merge.
+        last = tables[key]._jdf.queryExecution().optimizedPlan()
+        assert last.nodeName() == "Union", last.toString()
+    assert tables[SILVER_CUSTOMER].columns == customer

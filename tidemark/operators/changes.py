@@ -18,6 +18,9 @@ from tidemark.functions.columns import minute_tick
 ACTIONS = ("INSERT", "DELETE", "UPDATE")
 METADATA = ("_action", "_is_update", "_seq", "_commit_ts")
 
+# How many marks changed keys share; the marks are broadcast, as at most a million rows of 64 each.
+MARKS = 2**26
+
 
 def validate_actions(changes: DataFrame) -> DataFrame:
     """Fail the job on an `_action` other than INSERT, DELETE or UPDATE (exact, upper case)."""
@@ -185,6 +188,30 @@ def net_rows(rows: DataFrame, sign: str, label: str, names: Sequence[str]) -> Da
     return counts.select(name, *columns, copies.alias("__copy")).drop("__copy")
 
 
+def _mark(keys: Sequence[str]) -> tuple[Column, Column]:
+    """The mark of a key: a word of 64 marks and the place in it."""
+    mark = F.pmod(F.xxhash64(*keys), F.lit(MARKS))
+    return F.floor(mark / 64), (mark % 64).cast("int")
+
+
+def key_marks(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The marks that the keys of `changes` set, for `split_by_marks`."""
+    word, place = _mark(keys)
+    return changes.groupBy(word.alias("__word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("__marks"))
+
+
+def split_by_marks(table: DataFrame, marks: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table that may have a changed key, and the rest, which has none.
+
+    Every row with a changed key is in the first part, with a few whose keys share a mark.  Telling them
+    apart shuffles nothing, so a merge can shuffle the first part alone.
+    """
+    word, place = _mark(keys)
+    marked = table.join(F.broadcast(marks), word == F.col("__word"), "left")
+    near = F.coalesce(F.getbit("__marks", place) == 1, F.lit(False))
+    return marked.filter(near).select(*table.columns), marked.filter(~near).select(*table.columns)
+
+
 def apply_net_changes(old: DataFrame, net: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """A snapshot changed by one net change per key: DELETE removes the key, else the image replaces or adds it."""
     touched = net.select(*keys)

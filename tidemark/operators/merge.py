@@ -58,8 +58,12 @@ def _by_key(rows: DataFrame, keys: Sequence[str], pieces: int | None) -> tuple[D
     """
     if pieces is None:
         return rows, Window.partitionBy(*keys)
-    dealt = rows.withColumn("__piece", F.pmod(F.xxhash64(*keys), F.lit(pieces))).repartition("__piece")
-    return dealt, Window.partitionBy("__piece", *keys)
+    return deal(rows, keys, pieces), Window.partitionBy("__piece", *keys)
+
+
+def deal(rows: DataFrame, keys: Sequence[str], pieces: int) -> DataFrame:
+    """Rows dealt by key into so many pieces, with the number of their `__piece`."""
+    return rows.withColumn("__piece", F.pmod(F.xxhash64(*keys), F.lit(pieces))).repartition("__piece")
 
 
 def soft_delete_upsert(

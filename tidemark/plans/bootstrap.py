@@ -221,7 +221,7 @@ def put_gold(
     s_item: DataFrame,
     s_store: DataFrame,
 ) -> None:
-    d_customer = wh.write("gold", "dim_customer", dim_customer(s_customer))
+    d_customer = wh.write("gold", "dim_customer", dim_customer(s_customer), dealt=True)
     d_item = wh.write("gold", "dim_item", dim_item(s_item))
     d_store = wh.write("gold", "dim_store", dim_store(s_store))
     out[("gold", "dim_customer")] = d_customer
@@ -263,7 +263,7 @@ def build_start_state(
             out[("silver", name)] = wh.write("silver", name, build())
     for d, (base, seed) in dims.items():
         if ("gold", d) in wanted:
-            out[("gold", d)] = wh.write("gold", d, seed(out[("silver", base)]))
+            out[("gold", d)] = wh.write("gold", d, seed(out[("silver", base)]), dealt=True)
     if ("gold", "fact_store_sales") in wanted:
         out[("gold", "fact_store_sales")] = put_fact(
             wh, out[("silver", "store_sales")], out[("gold", "dim_customer")], out[("gold", "dim_item")], out[("gold", "dim_store")]

@@ -12,6 +12,9 @@ The per-batch intermediates (net changes per feed, type 2 version events, the sa
 their key checks) are each used by several tables, so they are written once to the batch's work
 folder and read back, which computes them once and cuts their lineage; their size is bounded by
 the batch's changes, not by the tables.
+
+Of the growing tables, only the rows whose keys may have changed go through the merges and their shuffles.
+The rest is written as it was read.
 """
 
 from __future__ import annotations
@@ -25,8 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ts_literal
-from tidemark.operators.changes import net_changes, validate_actions, with_tick
+from tidemark.operators.changes import key_marks, net_changes, split_by_marks, validate_actions, with_tick
 from tidemark.operators.merge import (
+    deal,
     fact_merge,
     presence_at_tick,
     project_changes,
@@ -53,7 +57,7 @@ FACT = ("gold", "fact_store_sales")
 WRITE_ORDER = (SILVER_CUSTOMER, SILVER_STORE, SILVER_ITEM, SILVER_SALES, DIM_CUSTOMER, DIM_STORE, DIM_ITEM, FACT)
 
 # The tables in parts whose new rows come dealt into those parts.
-DEALT = (SILVER_CUSTOMER, SILVER_SALES, FACT)
+DEALT = (SILVER_CUSTOMER, SILVER_SALES, DIM_CUSTOMER, FACT)
 
 
 @dataclass
@@ -127,13 +131,21 @@ def apply_changes(
         nets = tick_nets(feeds[feed], rules.FEED_KEYS[feed], as_of)
         changes = stage(project_changes(nets, columns, extra=["_as_of"]), f"{feed}_net")
         tick_sets.append(changes.select("_tick", F.lit(feed).alias("_feed")))
-        before = own[silver_key]
-        out.tables[silver_key] = soft_delete_upsert(before, changes, key, pieces=pieces if silver_key in DEALT else None)
+        before, dim = own[silver_key], own[dim_key]
+        growing = silver_key in DEALT
+        if growing:
+            marks = stage(key_marks(changes, key), f"{feed}_marks")
+            before, other_rows = split_by_marks(before, marks, key)
+            dim, other_versions = split_by_marks(dim, marks, key)
+        out.tables[silver_key] = soft_delete_upsert(before, changes, key, pieces=pieces if growing else None)
         events = stage(scd2_events(before, changes, key, compare, values=list(columns)), f"{feed}_events")
         again = None if reopened is None else reopened + dt.timedelta(minutes=1)
-        out.tables[dim_key] = scd2_merge(own[dim_key], events, key, reopened=again)
+        out.tables[dim_key] = scd2_merge(dim, events, key, reopened=again)
+        if growing:
+            out.tables[silver_key] = out.tables[silver_key].unionByName(other_rows)
+            out.tables[dim_key] = deal(out.tables[dim_key], key, pieces).drop("__piece").unionByName(other_versions)
         out.moves[silver_key] = partial(soft_delete_moves, before, changes, key)
-        out.moves[dim_key] = partial(version_moves, own[dim_key], events, key, reopened=again)
+        out.moves[dim_key] = partial(version_moves, dim, events, key, reopened=again)
         timelines[key[0]] = (
             events.filter(F.col("__open")).groupBy(*key).agg(F.min("_tick").alias("_tick")).withColumn("live", F.lit(True))
         )
@@ -152,7 +164,10 @@ def apply_changes(
         nets = tick_nets(feeds["store_sales_changes"], rules.FEED_KEYS["store_sales_changes"], as_of)
         changes = stage(project_changes(nets, rules.silver_sales_columns(), valid=rules.valid_sale()), "store_sales_changes_net")
         tick_sets.append(changes.select("_tick", F.lit("store_sales_changes").alias("_feed")))
-        out.tables[SILVER_SALES] = soft_delete_upsert(own[SILVER_SALES], changes, rules.SALE_KEY, pieces=pieces)
+        marks = stage(key_marks(changes, rules.SALE_KEY), "store_sales_changes_marks")
+        sales, other_sales = split_by_marks(own[SILVER_SALES], marks, rules.SALE_KEY)
+        facts, other_facts = split_by_marks(own[FACT], marks, rules.SALE_KEY)
+        out.tables[SILVER_SALES] = soft_delete_upsert(sales, changes, rules.SALE_KEY, pieces=pieces).unionByName(other_sales)
         fact_cols = rules.fact_columns_from_silver()
         flagged = changes.select("_tick", "_live", *[expr.alias(n) for n, expr in fact_cols.items()])
         for key, dim, flag in (
@@ -163,9 +178,9 @@ def apply_changes(
             flagged = presence_at_tick(flagged, key, "_tick", state[dim], key, timelines[key], flag)
         flagged = stage(flagged, "store_sales_checked")
         checks = ["__has_customer", "__has_item", "__has_store"]
-        out.tables[FACT] = fact_merge(own[FACT], flagged, rules.SALE_KEY, checks=checks, pieces=pieces)
-        out.moves[SILVER_SALES] = partial(soft_delete_moves, own[SILVER_SALES], changes, rules.SALE_KEY)
-        out.moves[FACT] = partial(latest_row_moves, own[FACT], flagged, rules.SALE_KEY, checks)
+        out.tables[FACT] = fact_merge(facts, flagged, rules.SALE_KEY, checks=checks, pieces=pieces).unionByName(other_facts)
+        out.moves[SILVER_SALES] = partial(soft_delete_moves, sales, changes, rules.SALE_KEY)
+        out.moves[FACT] = partial(latest_row_moves, facts, flagged, rules.SALE_KEY, checks)
         out.tick_orphans = flagged.filter(
             F.col("_live") & ~(F.col("__has_customer") & F.col("__has_item") & F.col("__has_store"))
         ).select(

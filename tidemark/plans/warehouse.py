@@ -53,9 +53,9 @@ def write_table(df: DataFrame, path: str, key: tuple[str, str], count: int | Non
         part = part_name(PART_KEYS[key], count or part_count(df.sparkSession))
         parted = df.withColumn(PART_COLUMN, part)
         parted = parted if dealt else parted.hint("rebalance", PART_COLUMN)
-        parted.write.mode("overwrite").partitionBy(PART_COLUMN).parquet(path)
+        parted.write.mode("overwrite").option("compression", "zstd").partitionBy(PART_COLUMN).parquet(path)
     else:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
 DDL = {(layer, name): ddl for layer, name, ddl in schemas.WAREHOUSE_TABLES}
