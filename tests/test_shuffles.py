@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tidemark.operators.changes import key_marks, split_by_marks
 from tidemark.operators.merge import fact_merge, soft_delete_upsert
 from tidemark.operators.relational import star_join
+from tidemark.plans import repair_jobs
 from tidemark.plans.incremental import DIM_CUSTOMER, SILVER_CUSTOMER, apply_changes
+from tidemark.plans.warehouse import Sources
 from tidemark.sources import schemas
 from tidemark.sources.tables import conform_schema, materialize
 
@@ -79,3 +81,12 @@ def test_a_refresh_shuffles_only_rows_that_may_have_changed(spark, tmp_path):
         last = tables[key]._jdf.queryExecution().optimizedPlan()
         assert last.nodeName() == "Union", last.toString()
     assert tables[SILVER_CUSTOMER].columns == customer
+
+
+def test_a_rebuild_shuffles_only_rows_that_may_have_changed(spark, sf0001, tmp_path, monkeypatch):
+    merged = {}
+    plain = repair_jobs.apply_net_changes
+    monkeypatch.setattr(repair_jobs, "apply_net_changes", lambda old, net, keys, columns: merged.setdefault(keys, (old, net)) and plain(old, net, keys, columns))
+    repair_jobs.rebuild_from_changes(spark, sf0001, f"{tmp_path}/rebuilt")
+    old, net = merged[("ss_ticket_number", "ss_item_sk")]
+    assert 0 < old.count() <= 2 * net.count() < Sources(spark, sf0001).store_sales().count()

@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ts_literal
-from tidemark.operators.changes import apply_net_changes, late_deliveries, net_changes, surplus_rows, validate_actions, with_tick
+from tidemark.operators.changes import (
+    apply_net_changes,
+    key_marks,
+    late_deliveries,
+    net_changes,
+    split_by_marks,
+    surplus_rows,
+    validate_actions,
+    with_tick,
+)
 from tidemark.operators.relational import star_join
 from tidemark.plans import bootstrap, rules
 from tidemark.plans.incremental import (
@@ -117,7 +126,8 @@ def recover_refused_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def rebuild_from_changes(spark: SparkSession, source_dir: str, root: str) -> Warehouse:
     """Bring the four raw tables up to date from the change feeds, then build silver and gold anew from them.
 
-    A deleted key's rows go for good; any other last change replaces or adds the key's row.
+    A deleted key's rows go for good; any other last change replaces or adds the key's row.  Only rows whose
+    keys may have changed are shuffled to meet the changes.
     """
     src, warehouse = Sources(spark, source_dir), Warehouse(spark, root)
     dates = src.date_dim()
@@ -132,7 +142,10 @@ def rebuild_from_changes(spark: SparkSession, source_dir: str, root: str) -> War
     for name, (feed, rows) in raw.items():
         keys = rules.FEED_KEYS[feed]
         last = materialize(net_changes(validate_actions(src.feed(feed)), keys), f"{root}/work/{feed}")
-        current[name] = warehouse.write("bronze", name, apply_net_changes(rows, last, keys, schemas.column_names(ddls[name])))
+        columns = schemas.column_names(ddls[name])
+        near, rest = split_by_marks(rows, materialize(key_marks(last, keys), f"{root}/work/{feed}_marks"), keys)
+        changed = apply_net_changes(near, last, keys, columns)
+        current[name] = warehouse.write("bronze", name, changed.unionByName(rest.select(*columns)))
     silver = {
         "customer": bootstrap.silver_customer,
         "store_sales": bootstrap.silver_store_sales,
