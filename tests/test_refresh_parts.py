@@ -3,12 +3,16 @@
 import tempfile
 
 import duckdb
+from pyspark.sql import functions as F
 
 from test_refresh_restart import start_paths
-from tidemark.plans.incremental import DIM_CUSTOMER, FACT
+from tidemark.operators.changes import key_marks
+from tidemark.plans.incremental import DIM_CUSTOMER, FACT, SILVER_CUSTOMER
 from tidemark.plans.warehouse import PART_KEYS
-from tidemark.streaming.refresh import run_refresh
-from tidemark.streaming.state import TableVersions
+from tidemark.sources import schemas
+from tidemark.sources.tables import conform_schema
+from tidemark.streaming.refresh import Refresher, run_refresh
+from tidemark.streaming.state import FOLDERS_OF_PART, TableVersions
 
 
 def one_update(src: str, folder: str) -> None:
@@ -63,3 +67,48 @@ def test_one_change_rewrites_one_part(spark, data_dir, monkeypatch):
         assert len(folders[key]) == 16 and rewritten in read[key]
     assert versions.read(FACT).filter("quantity = 3 and customer_id = 1").count() >= 1
     assert [r.first_name for r in versions.read(DIM_CUSTOMER).filter("customer_id = 2 and current_flag").collect()] == ["Changed"]
+
+
+def made_up_customers(spark, rows: int):
+    ids = spark.range(rows).withColumnsRenamed({"id": "customer_id"}).withColumns({"is_deleted": F.lit(False), "current_flag": F.lit(True)})
+    return {SILVER_CUSTOMER: conform_schema(ids, schemas.SILVER_CUSTOMER), DIM_CUSTOMER: conform_schema(ids, schemas.DIM_CUSTOMER)}
+
+
+def test_a_batch_writes_only_rows_that_may_have_changed(spark, tmp_path):
+    """Made-up customers in 16 parts; each batch renames one and every batch but the first deletes the one before."""
+    versions = Refresher(spark, str(tmp_path)).versions
+    versions.initialize(made_up_customers(spark, 3200))
+    for i in range(FOLDERS_OF_PART + 2):
+        refresher = Refresher(spark, str(tmp_path))
+        changes = spark.sql(
+            f"""SELECT {i}L c_customer_sk, 'New' c_first_name, 'UPDATE' _action, {i}L _seq, timestamp_ntz'2025-01-03 04:05:06' _commit_ts
+                UNION ALL SELECT {i - 1}L, 'New', 'DELETE', {i}L, timestamp_ntz'2025-01-03 04:05:06' WHERE {i} > 0"""
+        )
+        feeds = {"customer_changes": conform_schema(changes, schemas.CUSTOMER_CHANGES)}
+        refresher.apply(feeds, i, refresher.versions.latest()[1])
+        written = spark.read.parquet(refresher.versions.table_folder(SILVER_CUSTOMER, i))
+        assert written.count() < 10 or i >= FOLDERS_OF_PART - 1
+        fresh = TableVersions(spark, str(tmp_path))
+        silver, dim = fresh.read(SILVER_CUSTOMER), fresh.read(DIM_CUSTOMER)
+        assert silver.count() == silver.select("customer_id").distinct().count() == 3200
+        assert sorted(map(tuple, silver.filter("first_name = 'New'").select("customer_id", "is_deleted").collect())) == [(n, n < i) for n in range(i + 1)]
+        assert dim.count() == 3200 + i + 1
+        assert [r.customer_id for r in dim.filter("current_flag and first_name = 'New'").collect()] == [i]
+
+
+def test_a_part_takes_few_folders(spark, tmp_path):
+    """All rows of made-up customers are laid over again until their parts are full."""
+    versions = TableVersions(spark, f"{tmp_path}/live")
+    start = made_up_customers(spark, 640)[SILVER_CUSTOMER]
+    versions.initialize({SILVER_CUSTOMER: start})
+    key_marks(start, ["customer_id"]).write.parquet(f"{tmp_path}/marks")
+    parts = set(versions.latest()[1][SILVER_CUSTOMER])
+    for i in range(1, FOLDERS_OF_PART):
+        rows = start.withColumn("first_name", F.lit(str(i)))
+        versions.commit(i, {SILVER_CUSTOMER: versions.lay_over(SILVER_CUSTOMER, parts, rows, f"{tmp_path}/marks", i)})
+        assert [tuple(r) for r in TableVersions(spark, versions.root).read(SILVER_CUSTOMER).groupBy("first_name").count().collect()] == [(str(i), 640)]
+    assert versions.lay_over(SILVER_CUSTOMER, parts, start, f"{tmp_path}/marks", 9) is None
+    # A part that would get no row has to be written anew, too.
+    other = TableVersions(spark, f"{tmp_path}/other")
+    other.initialize({SILVER_CUSTOMER: start})
+    assert other.lay_over(SILVER_CUSTOMER, parts, start.limit(0), f"{tmp_path}/marks", 1) is None

@@ -20,6 +20,7 @@ METADATA = ("_action", "_is_update", "_seq", "_commit_ts")
 
 # How many marks changed keys share; the marks are broadcast, as at most a million rows of 64 each.
 MARKS = 2**26
+KEY_MARKS = "__word BIGINT, __marks BIGINT"
 
 
 def validate_actions(changes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ folder and read back, which computes them once and cuts their lineage; their siz
 the batch's changes, not by the tables.
 
 Of the growing tables, only the rows whose keys may have changed go through the merges and their shuffles.
-The rest is written as it was read.
+The rest stays as it is, and need not be written again (see `BatchResult.changed`).
 """
 
 from __future__ import annotations
@@ -63,6 +63,8 @@ DEALT = (SILVER_CUSTOMER, SILVER_SALES, DIM_CUSTOMER, FACT)
 @dataclass
 class BatchResult:
     tables: dict[tuple[str, str], DataFrame] = field(default_factory=dict)
+    # For growing tables, the new rows of the keys that may have changed, and the folder with those keys' marks.
+    changed: dict[tuple[str, str], tuple[DataFrame, str]] = field(default_factory=dict)
     tick_orphans: DataFrame | None = None
     ticks: DataFrame | None = None  # the ticks (`_tick`) of each feed (`_feed`)
     moves: dict[tuple[str, str], Callable[[], DataFrame]] = field(default_factory=dict)  # what each tick takes out of a table and puts in
@@ -114,6 +116,10 @@ def apply_changes(
     def stage(df: DataFrame, name: str) -> DataFrame:
         return materialize(df, f"{work.rstrip('/')}/{name}")
 
+    def merged(key: tuple[str, str], rows: DataFrame, others: DataFrame, feed: str) -> None:
+        out.changed[key] = rows, f"{work.rstrip('/')}/{feed}_marks"
+        out.tables[key] = rows.unionByName(others)
+
     out = BatchResult()
     timelines = {
         "customer_id": _timeline(spark, "customer_id"),
@@ -142,8 +148,8 @@ def apply_changes(
         again = None if reopened is None else reopened + dt.timedelta(minutes=1)
         out.tables[dim_key] = scd2_merge(dim, events, key, reopened=again)
         if growing:
-            out.tables[silver_key] = out.tables[silver_key].unionByName(other_rows)
-            out.tables[dim_key] = deal(out.tables[dim_key], key, pieces).drop("__piece").unionByName(other_versions)
+            merged(silver_key, out.tables[silver_key], other_rows, feed)
+            merged(dim_key, deal(out.tables[dim_key], key, pieces).drop("__piece"), other_versions, feed)
         out.moves[silver_key] = partial(soft_delete_moves, before, changes, key)
         out.moves[dim_key] = partial(version_moves, dim, events, key, reopened=again)
         timelines[key[0]] = (
@@ -167,7 +173,7 @@ def apply_changes(
         marks = stage(key_marks(changes, rules.SALE_KEY), "store_sales_changes_marks")
         sales, other_sales = split_by_marks(own[SILVER_SALES], marks, rules.SALE_KEY)
         facts, other_facts = split_by_marks(own[FACT], marks, rules.SALE_KEY)
-        out.tables[SILVER_SALES] = soft_delete_upsert(sales, changes, rules.SALE_KEY, pieces=pieces).unionByName(other_sales)
+        merged(SILVER_SALES, soft_delete_upsert(sales, changes, rules.SALE_KEY, pieces=pieces), other_sales, "store_sales_changes")
         fact_cols = rules.fact_columns_from_silver()
         flagged = changes.select("_tick", "_live", *[expr.alias(n) for n, expr in fact_cols.items()])
         for key, dim, flag in (
@@ -178,7 +184,7 @@ def apply_changes(
             flagged = presence_at_tick(flagged, key, "_tick", state[dim], key, timelines[key], flag)
         flagged = stage(flagged, "store_sales_checked")
         checks = ["__has_customer", "__has_item", "__has_store"]
-        out.tables[FACT] = fact_merge(facts, flagged, rules.SALE_KEY, checks=checks, pieces=pieces).unionByName(other_facts)
+        merged(FACT, fact_merge(facts, flagged, rules.SALE_KEY, checks=checks, pieces=pieces), other_facts, "store_sales_changes")
         out.moves[SILVER_SALES] = partial(soft_delete_moves, sales, changes, rules.SALE_KEY)
         out.moves[FACT] = partial(latest_row_moves, facts, flagged, rules.SALE_KEY, checks)
         out.tick_orphans = flagged.filter(

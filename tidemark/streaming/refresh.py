@@ -310,7 +310,9 @@ class Refresher:
                 if self.before_task is not None:
                     self.before_task(task)
                 if key in touched:
-                    new_paths[key] = self.versions.rewrite_parts(key, touched[key], result.tables[key], batch_id, dealt=key in DEALT)
+                    new_paths[key] = self.versions.lay_over(
+                        key, touched[key], *result.changed[key], batch_id, dealt=key in DEALT
+                    ) or self.versions.rewrite_parts(key, touched[key], result.tables[key], batch_id, dealt=key in DEALT)
                 else:
                     new_paths[key] = self.versions.write(key, result.tables[key], batch_id)
                 runs.append((FEED_OF_TABLE[key], task, started, utc_now()))

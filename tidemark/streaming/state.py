@@ -8,7 +8,9 @@ replayed.  Nothing is overwritten while it can still be read, so every commit is
 `restore` makes an earlier one the state again, by a commit of its own.
 
 Growing tables are stored in parts by key (see `PART_KEYS`) and recorded part by part, so a batch that
-touches a few parts writes only those and the record points at older folders for the rest.
+touches a few parts writes only those and the record points at older folders for the rest.  A batch that
+changes some rows of a part writes only the rows that its keys may concern.  They lie over the part's older
+folders, whose rows with the same key marks no longer count (see `split_by_marks`).
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -23,14 +26,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ts_literal
+from tidemark.operators.changes import KEY_MARKS, split_by_marks
 from tidemark.plans.warehouse import DDL, PART_COLUMN, PART_KEYS, part_count, part_name, read_declared, write_table
 from tidemark.sources import schemas
 
-FOLDER = "layer STRING, name STRING, part STRING, path STRING"
+FOLDER = "layer STRING, name STRING, part STRING, path STRING, older ARRAY<STRUCT<marks: STRING, path: STRING>>"
 PROGRESS = "tick TIMESTAMP_NTZ, landed BIGINT, first_open BIGINT"
 RECORD = f"{FOLDER}, {PROGRESS}, restored BIGINT, batch_id BIGINT"
 WHOLE = None  # the part name of a table stored in one folder
 
+# In how many folders a part may lie, one over the other; the next batch that touches it writes it anew.
+FOLDERS_OF_PART = 4
+
 Folders = dict[tuple[str, str], dict[str | None, str]]
 
 
@@ -48,6 +55,8 @@ class TableVersions:
         self.root = root.rstrip("/")
         self._latest: tuple[int, Folders] | None = None
         self._progress = Progress()
+        # For each part folder, those that it lies over, newest first, each with the marks of the rows that it lost since.
+        self._older: dict[str, list[tuple[str | None, str]]] = {}
 
     @property
     def commits(self) -> str:
@@ -76,6 +85,7 @@ class TableVersions:
             entry = folders.setdefault((r["layer"], r["name"]), {})
             if r["path"] is not None:
                 entry[r["part"]] = r["path"]
+                self._older[r["path"]] = [tuple(o) for o in r["older"] or []]
         return folders, progress
 
     def progress(self) -> Progress:
@@ -108,9 +118,9 @@ class TableVersions:
         rows = []
         for (layer, name), parts in sorted(resolved.items()):
             if not parts:
-                rows.append((layer, name, None, None, *progress, restored))
+                rows.append((layer, name, None, None, None, *progress, restored))
             for part, path in sorted(parts.items(), key=lambda kv: str(kv[0])):
-                rows.append((layer, name, part, path, *progress, restored))
+                rows.append((layer, name, part, path, self._older.get(path), *progress, restored))
         record = self.spark.createDataFrame(rows, f"{FOLDER}, {PROGRESS}, restored BIGINT")
         record.coalesce(1).write.mode("overwrite").json(f"{self.commits}/batch_id={batch_id}")
         self._latest, self._progress = (batch_id, resolved), progress
@@ -163,24 +173,61 @@ class TableVersions:
     def rewrite_parts(self, key: tuple[str, str], parts: set[str], df: DataFrame, batch_id: int, dealt: bool = False) -> dict[str | None, str]:
         """Write `df` in place of the given parts; returns the folders of the whole table."""
         kept = {part: folder for part, folder in self.latest()[1][key].items() if part not in parts}
-        return kept | self.write(key, df, batch_id, dealt)
+        written = self.write(key, df, batch_id, dealt)
+        self._older.update({folder: [] for folder in written.values()})
+        return kept | written
+
+    def lay_over(
+        self, key: tuple[str, str], parts: set[str], rows: DataFrame, marks: str | None, batch_id: int, dealt: bool = False
+    ) -> dict[str | None, str] | None:
+        """Write `rows` over the given parts, in place of the rows whose keys have one of the `marks` (a folder).
+
+        Returns the folders of the whole table, or None if a part has to be written anew: it lies in many
+        folders already, or none of `rows` is left for it.
+        """
+        folders = self.latest()[1][key]
+        below = {part: folders[part] for part in parts if part in folders}
+        if any(len(self._older.get(folder, [])) + 1 >= FOLDERS_OF_PART for folder in below.values()):
+            return None
+        written = self.write(key, rows, batch_id, dealt)
+        if not below.keys() <= written.keys():
+            return None
+        for part, folder in written.items():
+            self._older[folder] = [(marks, below[part]), *self._older.get(below[part], [])] if part in below else []
+        return folders | written
 
     def read(self, key: tuple[str, str], parts: set | None = None) -> DataFrame:
         """A table of the latest commit, or only the given parts of a table stored in parts."""
         folders = self.latest()[1][key]
         if WHOLE in folders:
             return read_declared(self.spark, folders[WHOLE], DDL[key])
-        paths = [p for part, p in folders.items() if parts is None or part in parts]
-        if not paths:
+        # Folders whose rows are replaced by the same later batches are read together.
+        scans: dict[tuple[str, ...], list[str]] = {}
+        for part, path in folders.items():
+            if parts is not None and part not in parts:
+                continue
+            replaced: tuple[str, ...] = ()
+            scans.setdefault(replaced, []).append(path)
+            for marks, older in self._older.get(path, []):
+                replaced = replaced if marks is None else (*replaced, marks)
+                scans.setdefault(replaced, []).append(older)
+        if not scans:
             return self.spark.createDataFrame([], schemas.struct_type(DDL[key]))
-        df = self.spark.read.schema(DDL[key]).option("recursiveFileLookup", "true").parquet(*paths)
-        return df.select(*schemas.column_names(DDL[key]))
+        rows = []
+        for replaced, paths in scans.items():
+            df = self.spark.read.schema(DDL[key]).option("recursiveFileLookup", "true").parquet(*paths)
+            for marks in replaced:
+                df = split_by_marks(df, self.spark.read.schema(KEY_MARKS).parquet(marks), PART_KEYS[key])[1]
+            rows.append(df.select(*schemas.column_names(DDL[key])))
+        return reduce(DataFrame.unionByName, rows)
 
     def add_rows(self, key: tuple[str, str], rows: DataFrame, batch_id: int) -> None:
         """Commit a table in parts with `rows` added as `batch_id`; without rows, nothing is committed."""
         parts = self.touched_parts(key, rows, PART_KEYS[key])
         if parts:
-            folders = self.rewrite_parts(key, parts, self.read(key, parts).unionByName(rows), batch_id)
+            folders = self.lay_over(key, parts, rows, None, batch_id)
+            if folders is None:
+                folders = self.rewrite_parts(key, parts, self.read(key, parts).unionByName(rows), batch_id)
             self.commit(batch_id, {**self.latest()[1], key: folders}, self._progress)
 
     def state(self) -> dict[tuple[str, str], DataFrame]:
