@@ -8,7 +8,7 @@ from tidemark.operators.merge import fact_merge, soft_delete_upsert
 from tidemark.operators.relational import star_join
 from tidemark.plans import repair_jobs
 from tidemark.plans.incremental import DIM_CUSTOMER, SILVER_CUSTOMER, apply_changes
-from tidemark.plans.warehouse import Sources
+from tidemark.plans.warehouse import Sources, write_table
 from tidemark.sources import schemas
 from tidemark.sources.tables import conform_schema, materialize
 
@@ -90,3 +90,11 @@ def test_a_rebuild_shuffles_only_rows_that_may_have_changed(spark, sf0001, tmp_p
     repair_jobs.rebuild_from_changes(spark, sf0001, f"{tmp_path}/rebuilt")
     old, net = merged[("ss_ticket_number", "ss_item_sk")]
     assert 0 < old.count() <= 2 * net.count() < Sources(spark, sf0001).store_sales().count()
+
+
+def test_a_table_in_few_parts_is_written_unshuffled(spark, tmp_path):
+    rows = conform_schema(spark.range(640).withColumnsRenamed({"id": "customer_id"}), schemas.SILVER_CUSTOMER)
+    tasks = rows.rdd.getNumPartitions()
+    write_table(rows, f"{tmp_path}/table", SILVER_CUSTOMER)
+    names = {f.rsplit("/", 1)[1].split("-")[1] for f in spark.read.parquet(f"{tmp_path}/table").inputFiles()}
+    assert len(names) == tasks and spark.read.parquet(f"{tmp_path}/table").count() == 640

@@ -21,6 +21,9 @@ PART_KEYS = {
     ("gold", "fact_store_sales"): ("ticket_number", "item_id"),
 }
 
+# Up to so many parts, each task that writes a table makes a file of a good size for every part.
+FEW_PARTS = 32
+
 
 def part_count(spark: SparkSession) -> int:
     """How many parts a new table gets: the session's `tidemark.parts`, 16 by default.
@@ -44,15 +47,16 @@ def part_name(keys: Sequence[str], count: int) -> Column:
 def write_table(df: DataFrame, path: str, key: tuple[str, str], count: int | None = None, dealt: bool = False) -> None:
     """Write a table, in `count` parts when it is stored that way.
 
-    Before a write in parts the rows are rebalanced by part: adaptive execution keeps a part's
+    Before a write in many parts the rows are rebalanced by part: adaptive execution keeps a part's
     rows together, splits a large one into pieces of the advisory partition size and merges
-    small ones, so each part gets a few well-sized files instead of one file per task.  Rows that are
-    `dealt` into parts already are written as they are.
+    small ones, so each part gets a few well-sized files instead of one file per task.  With few parts,
+    a file per task and part is large enough, and the table isn't shuffled.  Rows that are `dealt` into parts
+    already are written as they are, too.
     """
     if key in PART_KEYS:
-        part = part_name(PART_KEYS[key], count or part_count(df.sparkSession))
-        parted = df.withColumn(PART_COLUMN, part)
-        parted = parted if dealt else parted.hint("rebalance", PART_COLUMN)
+        count = count or part_count(df.sparkSession)
+        parted = df.withColumn(PART_COLUMN, part_name(PART_KEYS[key], count))
+        parted = parted if dealt or count <= FEW_PARTS else parted.hint("rebalance", PART_COLUMN)
         parted.write.mode("overwrite").option("compression", "zstd").partitionBy(PART_COLUMN).parquet(path)
     else:
         df.write.mode("overwrite").option("compression", "zstd").parquet(path)
