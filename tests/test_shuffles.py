@@ -3,14 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.changes import key_marks, split_by_marks
+from tidemark.operators.changes import key_marks, net_changes, split_by_marks
 from tidemark.operators.merge import fact_merge, soft_delete_upsert
 from tidemark.operators.relational import star_join
-from tidemark.plans import repair_jobs
-from tidemark.plans.incremental import DIM_CUSTOMER, SILVER_CUSTOMER, apply_changes
+from tidemark.operators.published import publish_moves, soft_delete_moves
+from tidemark.plans import refresh_jobs, repair_jobs
+from tidemark.plans.incremental import DIM_CUSTOMER, DIM_ITEM, DIM_STORE, FACT, SILVER_CUSTOMER, SILVER_SALES, apply_changes
 from tidemark.plans.warehouse import Sources, write_table
 from tidemark.sources import schemas
 from tidemark.sources.tables import conform_schema, materialize
+from tidemark.streaming.state import TableVersions
 
 
 @pytest.fixture
@@ -98,3 +100,21 @@ def test_a_table_in_few_parts_is_written_unshuffled(spark, tmp_path):
     write_table(rows, f"{tmp_path}/table", SILVER_CUSTOMER)
     names = {f.rsplit("/", 1)[1].split("-")[1] for f in spark.read.parquet(f"{tmp_path}/table").inputFiles()}
     assert len(names) == tasks and spark.read.parquet(f"{tmp_path}/table").count() == 640
+
+
+def test_merges_shuffle_changes_once(spark, no_automatic_broadcast):
+    changes = spark.createDataFrame([(1, 2, "b", True), (2, 2, "c", False)], "_tick INT, k INT, v STRING, _live BOOLEAN")
+    silver = spark.createDataFrame([(1, "x", False), (2, "y", False)], "k INT, v STRING, is_deleted BOOLEAN")
+    kept, fact = soft_delete_upsert(silver, changes, ["k"], pieces=6), fact_merge(silver.select("k", "v"), changes, ["k"], pieces=6)
+    assert {tuple(r) for r in kept.collect()} == {(1, "x", False), (2, "b", True)}
+    assert [tuple(r) for r in fact.collect()] == [(1, "x")]
+    assert plan(kept).count("Exchange hashpartitioning") == plan(fact).count("Exchange hashpartitioning") == 1
+
+
+def test_net_changes_carry_only_the_wanted_columns(spark):
+    rows = [(1, "a", "p", "INSERT", 1), (1, "b", "q", "INSERT", 2), (1, "b", "r", "INSERT", 2)]
+    changes = spark.createDataFrame(rows, "k INT, v STRING, other STRING, _action STRING, _seq INT")
+    nets = net_changes(changes.filter("other <> 'r'"), ["k"], columns=["k", "v"])
+    assert [r.asDict() for r in nets.collect()] == [{"k": 1, "v": "b"}]
+    with pytest.raises(Exception, match="share the highest _seq"):
+        net_changes(changes, ["k"], columns=["k", "v"]).collect()

@@ -41,12 +41,12 @@ def change_rank() -> Column:
     return F.struct("_seq", (F.col("_action") != F.lit("DELETE")).alias("up"))
 
 
-def _ends(columns: Sequence[str]) -> tuple[Column, Column]:
-    """What finds a key's last change, and whether another one ties with it: both are aggregated by `max`."""
+def _ends(columns: Sequence[str], kept: Sequence[str] | None = None) -> tuple[Column, Column]:
+    """What finds a key's last change (its `kept` columns), and whether another one ties with it: both are aggregated by `max`."""
     live = F.col("_action") != F.lit("DELETE")
     # The hash skips NULLs, so where they stand is hashed as well.
     h = F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns])
-    top = F.struct(F.col("_seq"), live.alias("up"), h.alias("h"), F.struct(*columns).alias("row"))
+    top = F.struct(F.col("_seq"), live.alias("up"), h.alias("h"), F.struct(*(kept or columns)).alias("row"))
     return top.alias("__top"), F.struct(F.col("_seq"), live.alias("up"), F.bitwise_not(h).alias("nh")).alias("__low")
 
 
@@ -108,12 +108,15 @@ def late_deliveries(deliveries: DataFrame, keys: Sequence[str], table: str = "ta
     )
 
 
-def net_changes(changes: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def net_changes(
+    changes: DataFrame, keys: Sequence[str], by: Sequence[str] = (), columns: Sequence[str] | None = None
+) -> DataFrame:
     """Reduce changes to one net change per key (and per `by` group, such as a tick).
 
     The net change is the row with the highest `_seq`; at equal `_seq` an INSERT or UPDATE ranks
     above a DELETE.  Rows with a NULL key are ignored and identical rows count once.  When two
-    different INSERT/UPDATE rows of one key tie at the top, the job fails.
+    different INSERT/UPDATE rows of one key tie at the top, the job fails.  `columns` names those that
+    are wanted, all by default; whole rows are compared in any case, but the others aren't shuffled.
 
     Planned as one hash-partitioned aggregation with map-side partial aggregation, so repeated
     changes of a hot key are combined before the shuffle.
@@ -122,7 +125,7 @@ def net_changes(changes: DataFrame, keys: Sequence[str], by: Sequence[str] = ())
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    ranked = changes.filter(cond).select(*[F.col(c) for c in by], *[F.col(c) for c in keys if c not in by], *_ends(data_cols))
+    ranked = changes.filter(cond).select(*[F.col(c) for c in by], *[F.col(c) for c in keys if c not in by], *_ends(data_cols, columns))
     group = [*by, *[k for k in keys if k not in by]]
     agg = ranked.groupBy(*group).agg(F.max("__top").alias("__top"), F.max("__low").alias("__low"))
     checked = agg.filter(
@@ -136,7 +139,7 @@ def net_changes(changes: DataFrame, keys: Sequence[str], by: Sequence[str] = ())
             ),
         ).isNull()
     )
-    return checked.select(*[F.col(c) for c in by], *[F.col(f"__top.row.{c}").alias(c) for c in data_cols])
+    return checked.select(*[F.col(c) for c in by], *[F.col(f"__top.row.{c}").alias(c) for c in columns or data_cols])
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:

@@ -83,22 +83,14 @@ def soft_delete_upsert(
     `pieces` deals the result for a table in parts (see `_by_key`).
     """
     columns = [c for c in target.columns if c != deleted]
-    per_key = changes.groupBy(*keys).agg(
-        F.max(F.struct(F.col(tick), F.col("_live"))).alias("__last"),
-        F.max(F.when(F.col("_live"), F.struct(F.col(tick), F.struct(*columns).alias("row")))).alias("__img"),
+    images = changes.select(*columns, F.struct(tick).alias("__at"), F.col("_live").alias("__live"), F.lit(False).alias(deleted))
+    rows, key = _by_key(target.unionByName(images, allowMissingColumns=True), keys, pieces)
+    new, live = F.col("__at").isNotNull(), F.col("__live")
+    rows = rows.withColumns(
+        {"__last": F.max(F.when(new, F.struct("__at", "__live"))).over(key), "__image": F.max(F.when(live, F.col("__at"))).over(key)}
     )
-    from_changes = per_key.select(
-        *[F.col(c) if c in keys else F.col(f"__img.row.{c}").alias(c) for c in columns],
-        (~F.col("__last._live")).alias(deleted),
-        F.lit(True).alias("__new"),
-        F.col("__img").isNotNull().alias("__image"),
-    )
-    before = target.withColumns({"__new": F.lit(False), "__image": F.lit(False)})
-    rows, key = _by_key(before.unionByName(from_changes), keys, pieces)
-    rows = rows.withColumns({"__touched": F.max("__new").over(key), "__replaced": F.max("__image").over(key)})
-    kept = rows.filter(F.when(F.col("__new"), F.col("__image")).otherwise(~F.col("__replaced")))
-    tombstone = F.when(F.col("__touched") & ~F.col("__new"), F.lit(True)).otherwise(F.col(deleted))
-    return kept.withColumn(deleted, tombstone).select(*target.columns)
+    kept = rows.filter(F.when(new, live & (F.col("__at") == F.col("__image"))).otherwise(F.col("__image").isNull()))
+    return kept.withColumn(deleted, F.coalesce(~F.col("__last.__live"), F.col(deleted))).select(*target.columns)
 
 
 def scd2_events(
@@ -223,14 +215,11 @@ def fact_merge(
     """
     columns = fact.columns
     keep = _and_all([F.col("_live"), *[F.coalesce(F.col(c), F.lit(False)) for c in checks]])
-    last = changes.groupBy(*keys).agg(
-        F.max(F.struct(F.col(tick), keep.alias("keep"), F.struct(*columns).alias("row"))).alias("__last")
-    )
-    changed = last.select(*[F.col(f"__last.row.{c}").alias(c) for c in columns], F.lit(True).alias("__new"), F.col("__last.keep").alias("__keep"))
-    before = fact.withColumns({"__new": F.lit(False), "__keep": F.lit(True)})
-    rows, key = _by_key(before.unionByName(changed), keys, pieces)
-    rows = rows.withColumn("__touched", F.max("__new").over(key))
-    return rows.filter(F.col("__keep") & (F.col("__new") == F.col("__touched"))).select(*columns)
+    images = changes.select(*columns, F.struct(tick).alias("__at"), keep.alias("__keep"))
+    rows, key = _by_key(fact.unionByName(images, allowMissingColumns=True), keys, pieces)
+    rows = rows.withColumn("__last", F.max("__at").over(key))
+    kept = F.when(F.col("__at").isNotNull(), F.col("__keep") & (F.col("__at") == F.col("__last"))).otherwise(F.col("__last").isNull())
+    return rows.filter(kept).select(*columns)
 
 
 def presence_at_tick(

@@ -20,7 +20,7 @@ The rest stays as it is, and need not be written again (see `BatchResult.changed
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -70,8 +70,10 @@ class BatchResult:
     moves: dict[tuple[str, str], Callable[[], DataFrame]] = field(default_factory=dict)  # what each tick takes out of a table and puts in
 
 
-def tick_nets(changes: DataFrame, keys: tuple[str, ...], as_of: dt.datetime | None = None) -> DataFrame:
-    """Net change per (tick, key), with `_tick` and its `_as_of` time.
+def tick_nets(
+    changes: DataFrame, keys: tuple[str, ...], as_of: dt.datetime | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Net change per (tick, key), with `_tick`, its `_as_of` time and the given data columns (all by default).
 
     Ticks are UTC minutes of `_commit_ts`, unless the changes say in `_tick` where they take effect; a
     tick's changes take effect at the end of its minute.  With `as_of`, the whole input is one tick taking effect at `as_of`.
@@ -81,7 +83,7 @@ def tick_nets(changes: DataFrame, keys: tuple[str, ...], as_of: dt.datetime | No
         ticked = checked if "_tick" in checked.columns else with_tick(checked)
     else:
         ticked = checked.withColumn("_tick", ts_literal(as_of))
-    nets = net_changes(ticked, keys, by=["_tick"])
+    nets = net_changes(ticked, keys, by=["_tick"], columns=columns and (*columns, "_action"))
     if as_of is None:
         return nets.withColumn("_as_of", F.timestamp_add("MINUTE", F.lit(1), F.col("_tick")))
     return nets.withColumn("_as_of", ts_literal(as_of))
@@ -134,7 +136,7 @@ def apply_changes(
     ):
         if feed not in feeds:
             continue
-        nets = tick_nets(feeds[feed], rules.FEED_KEYS[feed], as_of)
+        nets = tick_nets(feeds[feed], rules.FEED_KEYS[feed], as_of, rules.FEED_INPUTS.get(feed))
         changes = stage(project_changes(nets, columns, extra=["_as_of"]), f"{feed}_net")
         tick_sets.append(changes.select("_tick", F.lit(feed).alias("_feed")))
         before, dim = own[silver_key], own[dim_key]
@@ -157,7 +159,7 @@ def apply_changes(
         )
 
     if "item_changes" in feeds:
-        nets = tick_nets(feeds["item_changes"], rules.FEED_KEYS["item_changes"], as_of)
+        nets = tick_nets(feeds["item_changes"], rules.FEED_KEYS["item_changes"], as_of, rules.FEED_INPUTS.get("item_changes"))
         changes = stage(project_changes(nets, rules.silver_item_columns()), "item_changes_net")
         tick_sets.append(changes.select("_tick", F.lit("item_changes").alias("_feed")))
         out.tables[SILVER_ITEM] = soft_delete_upsert(state[SILVER_ITEM], changes, rules.ITEM_KEY)
@@ -167,7 +169,7 @@ def apply_changes(
         timelines["item_id"] = changes.select("item_id", "_tick", F.col("_live").alias("live"))
 
     if "store_sales_changes" in feeds:
-        nets = tick_nets(feeds["store_sales_changes"], rules.FEED_KEYS["store_sales_changes"], as_of)
+        nets = tick_nets(feeds["store_sales_changes"], rules.FEED_KEYS["store_sales_changes"], as_of, rules.FEED_INPUTS.get("store_sales_changes"))
         changes = stage(project_changes(nets, rules.silver_sales_columns(), valid=rules.valid_sale()), "store_sales_changes_net")
         tick_sets.append(changes.select("_tick", F.lit("store_sales_changes").alias("_feed")))
         marks = stage(key_marks(changes, rules.SALE_KEY), "store_sales_changes_marks")

@@ -156,6 +156,34 @@ FEED_KEYS = {
     "store_sales_changes": ("ss_ticket_number", "ss_item_sk"),
 }
 
+# What the silver rules read of a customer and a sales change, beside its action.
+CUSTOMER_INPUTS = (
+    "c_customer_sk",
+    "c_customer_id",
+    "c_first_name",
+    "c_last_name",
+    "c_email_address",
+    "c_preferred_cust_flag",
+    "c_birth_day",
+    "c_birth_month",
+    "c_birth_year",
+    "c_created_date",
+)
+SALES_INPUTS = (
+    "ss_ticket_number",
+    "ss_customer_sk",
+    "ss_store_sk",
+    "ss_item_sk",
+    "ss_quantity",
+    "ss_sales_price",
+    "ss_ext_sales_price",
+    "ss_coupon_amt",
+    "ss_net_paid",
+    "ss_sold_date",
+    "ss_sold_time",
+)
+FEED_INPUTS = {"customer_changes": CUSTOMER_INPUTS, "store_sales_changes": SALES_INPUTS}
+
 
 def fact_columns_from_silver() -> dict[str, Column]:
     """Fact columns from a silver sales row: copied values plus calendar parts of the sale time."""

@@ -51,7 +51,7 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Reading the written files back cuts the lineage, so later steps never recompute the query.
     The path must not be one the query itself reads.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

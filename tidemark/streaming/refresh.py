@@ -190,7 +190,7 @@ class Refresher:
         for key in WRITE_ORDER:
             none = empty_table(self.spark, f"{DDL[key]}, _action STRING, tick_start TIMESTAMP_NTZ")
             rows = publish_moves(moves[key]()) if key in moves else none
-            rows.select(*none.columns).write.mode("overwrite").parquet(f"{self._published_folder(key)}/batch_id={batch_id}")
+            rows.select(*none.columns).write.mode("overwrite").option("compression", "zstd").parquet(f"{self._published_folder(key)}/batch_id={batch_id}")
 
     def runs(self) -> DataFrame:
         """The run log: the tasks that ran for each tick, and those that failed, with the error."""
@@ -200,7 +200,7 @@ class Refresher:
         if batch_id <= self.versions.progress().landed:
             log.info("batch %s already committed; skipped", batch_id)
             return
-        with_tick(batch).write.mode("overwrite").parquet(f"{self.changes}/batch_id={batch_id}")
+        with_tick(batch).write.mode("overwrite").option("compression", "zstd").parquet(f"{self.changes}/batch_id={batch_id}")
         if self.hold is not None:
             self.apply_landed(self.hold)
 
