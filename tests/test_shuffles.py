@@ -118,3 +118,13 @@ def test_net_changes_carry_only_the_wanted_columns(spark):
     assert [r.asDict() for r in nets.collect()] == [{"k": 1, "v": "b"}]
     with pytest.raises(Exception, match="share the highest _seq"):
         net_changes(changes, ["k"], columns=["k", "v"]).collect()
+
+
+def test_published_rows_are_shuffled_once(spark, no_automatic_broadcast):
+    changes = spark.createDataFrame([(1, 2, "b", True), (2, 2, "b", False)], "_tick INT, k INT, v STRING, _live BOOLEAN")
+    silver = spark.createDataFrame([(1, "x", False), (2, "y", False)], "k INT, v STRING, is_deleted BOOLEAN")
+    published = publish_moves(soft_delete_moves(silver, changes, ["k"]))
+    assert {(r.tick_start, r._action, r.k, r.v, r.is_deleted) for r in published.collect()} == {
+        (1, "DELETE", 2, "y", False), (1, "INSERT", 2, "b", False), (2, "DELETE", 2, "b", False), (2, "INSERT", 2, "b", True)
+    }
+    assert plan(published).count("Exchange hashpartitioning") == 1

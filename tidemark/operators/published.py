@@ -2,8 +2,7 @@
 
 Each `*_moves` function belongs to one merge and takes the same table and changes.  It returns the rows
 that the merge takes out (`_n` is -1) and puts in (`_n` is 1) at each tick, with the table's columns.  All
-ticks are worked out in one pass, by windows over each key's changes; the table itself is joined once to
-the changed keys.  `publish_moves` then drops what a tick takes out and puts back unchanged.
+ticks are worked out in one pass, by windows over each key's rows and changes, which are shuffled once.  `publish_moves` then drops what a tick takes out and puts back unchanged.
 """
 
 from __future__ import annotations
@@ -13,15 +12,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from tidemark.functions.columns import ts_literal
 from tidemark.operators.changes import net_rows
 
 
-def _each(df: DataFrame, columns: Sequence[str], tick: str, *moves: Column) -> DataFrame:
-    """One row per non-null move, a struct of the tick, the sign `_n` and the table's row."""
-    moved = df.select(F.explode(F.filter(F.array(*moves), lambda m: m.isNotNull())).alias("m"))
-    return moved.select(F.col("m.tick").alias(tick), "m._n", *[F.col(f"m.row.{c}").alias(c) for c in columns])
+def _each(df: DataFrame, keys: Sequence[str], columns: Sequence[str], tick: str, *moves: Column) -> DataFrame:
+    """One row per non-null move, a struct of the tick, the sign `_n` and the table's row.
+
+    The keys are passed on as they are, so that Spark knows that the rows still lie where their keys' changes do.
+    """
+    moved = df.select(*keys, F.explode(F.filter(F.array(*moves), lambda m: m.isNotNull())).alias("m"))
+    return moved.select(F.col("m.tick").alias(tick), "m._n", *[c if c in keys else F.col(f"m.row.{c}").alias(c) for c in columns])
+
+
+def _together(before: DataFrame, changes: DataFrame, keys: Sequence[str], tick: str) -> tuple[DataFrame, WindowSpec, WindowSpec]:
+    """Rows from before the batch and changes (those have an `__at`), and windows over each key's rows: in time order, and whole."""
+    rows = before.unionByName(changes.withColumn("__at", F.col(tick)), allowMissingColumns=True)
+    return rows, Window.partitionBy(*keys).orderBy("__at"), Window.partitionBy(*keys)
 
 
 def _move(tick: Column, n: int, row: Column) -> Column:
@@ -37,30 +46,31 @@ def soft_delete_moves(before: DataFrame, changes: DataFrame, keys: Sequence[str]
     """The moves of `soft_delete_upsert`."""
     columns = before.columns
     values = [c for c in columns if c != deleted]
-    w = Window.partitionBy(*keys).orderBy(tick)
-    image = F.last(F.when(F.col("_live"), F.struct(*values)), ignorenulls=True).over(w)
-    steps = changes.select(*keys, tick, "_live", image.alias("__new"))
-    steps = steps.select(tick, "_live", "__new", F.lag("__new").over(w).alias("__old"), F.lag("_live").over(w).alias("__was_live"))
-    later = _each(
-        steps,
-        columns,
-        tick,
-        F.when(F.col("__new").isNotNull(), _move(F.col(tick), 1, _row(columns, "__new", **{deleted: ~F.col("_live")}))),
-        F.when(F.col("__old").isNotNull(), _move(F.col(tick), -1, _row(columns, "__old", **{deleted: ~F.col("__was_live")}))),
+    rows, w, key = _together(before, changes.select(*values, tick, "_live"), keys, tick)
+    live = F.col("_live")
+    rows = rows.withColumns(
+        {
+            "__new": F.last(F.when(live, F.struct(*values)), ignorenulls=True).over(w),
+            "__first": F.min("__at").over(key),
+            "__image": F.min(F.when(live, F.col("__at"))).over(key),
+        }
     )
+    rows = rows.withColumns({"__old": F.lag("__new").over(w), "__was_live": F.lag("_live").over(w)})
     # Rows from before the batch get a tombstone at the first tick, unless that brings a new image, and go with the first image.
-    firsts = changes.groupBy(*keys).agg(F.min(tick).alias("__first"), F.min(F.when(F.col("_live"), F.col(tick))).alias("__image"))
-    first, new = F.col("__first"), F.col("__image")
+    at, first, new = F.col("__at"), F.col("__first"), F.col("__image")
+    started = at.isNull() & first.isNotNull()
     tombstone = _row(columns, **{deleted: F.lit(True)})
-    started = _each(
-        before.join(firsts, list(keys)),
+    return _each(
+        rows,
+        keys,
         columns,
         tick,
-        _move(first, -1, _row(columns)),
-        F.when(new.isNull() | (new > first), _move(first, 1, tombstone)),
-        F.when(new > first, _move(new, -1, tombstone)),
+        F.when(started, _move(first, -1, _row(columns))),
+        F.when(started & (new.isNull() | (new > first)), _move(first, 1, tombstone)),
+        F.when(started & (new > first), _move(new, -1, tombstone)),
+        F.when(at.isNotNull() & F.col("__new").isNotNull(), _move(at, 1, _row(columns, "__new", **{deleted: ~live}))),
+        F.when(at.isNotNull() & F.col("__old").isNotNull(), _move(at, -1, _row(columns, "__old", **{deleted: ~F.col("__was_live")}))),
     )
-    return started.unionByName(later)
 
 
 def latest_row_moves(before: DataFrame, changes: DataFrame, keys: Sequence[str], checks: Sequence[str] = (), tick: str = "_tick") -> DataFrame:
@@ -69,18 +79,19 @@ def latest_row_moves(before: DataFrame, changes: DataFrame, keys: Sequence[str],
     keep = F.col("_live")
     for c in checks:
         keep = keep & F.coalesce(F.col(c), F.lit(False))
-    w = Window.partitionBy(*keys).orderBy(tick)
     steps = changes.select(*keys, tick, F.when(keep, F.struct(*columns)).alias("__new"))
-    steps = steps.select(tick, "__new", F.lag("__new").over(w).alias("__old"))
-    later = _each(
-        steps,
+    rows, w, key = _together(before, steps, keys, tick)
+    rows = rows.withColumns({"__old": F.lag("__new").over(w), "__first": F.min("__at").over(key)})
+    at, first = F.col("__at"), F.col("__first")
+    return _each(
+        rows,
+        keys,
         columns,
         tick,
-        F.when(F.col("__new").isNotNull(), _move(F.col(tick), 1, _row(columns, "__new"))),
-        F.when(F.col("__old").isNotNull(), _move(F.col(tick), -1, _row(columns, "__old"))),
+        F.when(at.isNull() & first.isNotNull(), _move(first, -1, _row(columns))),
+        F.when(F.col("__new").isNotNull(), _move(at, 1, _row(columns, "__new"))),
+        F.when(F.col("__old").isNotNull(), _move(at, -1, _row(columns, "__old"))),
     )
-    firsts = changes.groupBy(*keys).agg(F.min(tick).alias("__first"))
-    return _each(before.join(firsts, list(keys)), columns, tick, _move(F.col("__first"), -1, _row(columns))).unionByName(later)
 
 
 def version_moves(
@@ -96,17 +107,14 @@ def version_moves(
 ) -> DataFrame:
     """The moves of `scd2_merge`: a version that closes goes out open and comes back closed."""
     columns = dim.columns
-    w = Window.partitionBy(*keys).orderBy(tick)
-    at = F.col(as_of)
-    steps = events.select(
-        *keys,
-        tick,
-        as_of,
-        "__close",
-        "__open",
-        "__vals",
-        F.row_number().over(w).alias("__n"),
-        F.lag(F.when(F.col("__open"), F.struct("__vals", at.alias("since")))).over(w).alias("__old"),
+    steps = events.select(*keys, tick, as_of, "__close", "__open", "__vals")
+    rows, w, key = _together(dim.filter(flag_col), steps, keys, tick)
+    at, until = F.col("__at"), F.col(as_of)
+    rows = rows.withColumns(
+        {
+            "__old": F.lag(F.when(F.col("__open"), F.struct("__vals", until.alias("since")))).over(w),
+            "__first": F.min(F.when(at.isNotNull(), F.struct("__at", until.alias("until"), "__close"))).over(key),
+        }
     )
     no_end = F.lit(None).cast(dim.schema[to_col].dataType)
 
@@ -114,28 +122,24 @@ def version_moves(
         return _row(columns, vals, **{from_col: since, to_col: until, flag_col: until.isNull()})
 
     old, since = F.col("__old").isNotNull(), F.col("__old.since")
-    later = _each(
-        steps,
-        columns,
-        tick,
-        F.when(F.col("__open"), _move(F.col(tick), 1, version("__vals", at, no_end))),
-        F.when(old, _move(F.col(tick), -1, version("__old.__vals", since, no_end))),
-        F.when(old, _move(F.col(tick), 1, version("__old.__vals", since, at))),
-    )
-    closes = steps.filter((F.col("__n") == 1) & F.col("__close")).select(*keys, F.col(tick).alias("__tick"), at.alias("__close_at"))
+    closes = at.isNull() & F.coalesce(F.col("__first.__close"), F.lit(False))
+    first, close_at = F.col("__first.__at"), F.col("__first.until")
     undone = F.lit(False)
     if reopened is not None:
         again = ts_literal(reopened)
-        undone = F.coalesce((F.col(from_col) == again) & (F.col("__close_at") == again), F.lit(False))
-    closed = _row(columns, **{to_col: F.col("__close_at"), flag_col: F.lit(False)})
-    started = _each(
-        dim.filter(flag_col).join(closes, list(keys)),
+        undone = F.coalesce((F.col(from_col) == again) & (close_at == again), F.lit(False))
+    closed = _row(columns, **{to_col: close_at, flag_col: F.lit(False)})
+    return _each(
+        rows,
+        keys,
         columns,
         tick,
-        _move(F.col("__tick"), -1, _row(columns)),
-        F.when(~undone, _move(F.col("__tick"), 1, closed)),
+        F.when(closes, _move(first, -1, _row(columns))),
+        F.when(closes & ~undone, _move(first, 1, closed)),
+        F.when(F.col("__open"), _move(at, 1, version("__vals", until, no_end))),
+        F.when(old, _move(at, -1, version("__old.__vals", since, no_end))),
+        F.when(old, _move(at, 1, version("__old.__vals", since, until))),
     )
-    return started.unionByName(later)
 
 
 def publish_moves(moves: DataFrame, tick: str = "_tick") -> DataFrame:
