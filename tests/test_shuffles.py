@@ -128,3 +128,19 @@ def test_published_rows_are_shuffled_once(spark, no_automatic_broadcast):
         (1, "DELETE", 2, "y", False), (1, "INSERT", 2, "b", False), (2, "DELETE", 2, "b", False), (2, "INSERT", 2, "b", True)
     }
     assert plan(published).count("Exchange hashpartitioning") == 1
+
+
+def test_refused_sales_are_found_by_their_keys(spark, tmp_path, monkeypatch):
+    """Made-up sales, of which the fact lacks one with known keys and one without."""
+    sales = spark.range(1000).selectExpr("id AS ticket_number", "1L AS item_id", "if(id = 8, 9L, 1L) AS customer_id", "1L AS store_id", "false AS is_deleted")
+    ids = spark.sql("SELECT 1L AS customer_id, 1L AS item_id, 1L AS store_id")
+    tables = {SILVER_SALES: (sales, schemas.SILVER_STORE_SALES), FACT: (sales.filter("ticket_number NOT IN (7, 8)"), schemas.FACT_STORE_SALES)}
+    tables |= {DIM_CUSTOMER: (ids, schemas.DIM_CUSTOMER), DIM_ITEM: (ids, schemas.DIM_ITEM), DIM_STORE: (ids, schemas.DIM_STORE)}
+    versions = TableVersions(spark, f"{tmp_path}/live")
+    versions.initialize({key: conform_schema(df, ddl) for key, (df, ddl) in tables.items()})
+    near = []
+    plain = repair_jobs.split_by_marks
+    monkeypatch.setattr(repair_jobs, "split_by_marks", lambda *args: near.append(plain(*args)) or near[-1])
+    assert [r.ticket_number for r in repair_jobs.recover_sales(versions).collect()] == [7]
+    assert near and near[0][0].count() < 10 and versions.read(FACT).count() == 999
+    assert repair_jobs.recover_sales(versions).isEmpty()

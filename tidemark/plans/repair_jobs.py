@@ -104,16 +104,20 @@ def recover_sales(versions: TableVersions) -> DataFrame:
     """Add the live silver sales that the fact lacks, though their customer, item and store are known by now.
 
     The added rows become part of the fact with a commit of their own and are returned.  Running it
-    again adds nothing.
+    again adds nothing.  Of both tables, only the keys are shuffled to find which sales are lacking.
     """
-    fact = versions.read(FACT)
-    refused = versions.read(SILVER_SALES).filter(~F.col("is_deleted")).join(fact, list(rules.SALE_KEY), "left_anti")
+    last = versions.latest()[0]
+    work = f"{versions.root}/work/batch={last + 1}"
+    fact, keys = versions.read(FACT), list(rules.SALE_KEY)
+    sales = versions.read(SILVER_SALES).filter(~F.col("is_deleted"))
+    lacking = sales.select(*keys).join(fact.select(*keys), keys, "left_anti")
+    marks = materialize(key_marks(lacking, keys), f"{work}/recovered_marks")
+    refused = split_by_marks(sales, marks, keys)[0].join(split_by_marks(fact, marks, keys)[0], keys, "left_anti")
     dims = [("customer_id", DIM_CUSTOMER), ("item_id", DIM_ITEM), ("store_id", DIM_STORE)]
     known = star_join(refused, [(key, versions.read(dim), key) for key, dim in dims])
     columns = rules.fact_columns_from_silver()
-    last = versions.latest()[0]
     rows = known.select(*[columns[n].alias(n) for n in fact.columns])
-    rows = materialize(rows, f"{versions.root}/work/batch={last + 1}/recovered")
+    rows = materialize(rows, f"{work}/recovered")
     versions.add_rows(FACT, rows, last + 1)
     return rows
 
