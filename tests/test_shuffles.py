@@ -144,3 +144,15 @@ def test_refused_sales_are_found_by_their_keys(spark, tmp_path, monkeypatch):
     assert [r.ticket_number for r in repair_jobs.recover_sales(versions).collect()] == [7]
     assert near and near[0][0].count() < 10 and versions.read(FACT).count() == 999
     assert repair_jobs.recover_sales(versions).isEmpty()
+
+
+def test_calendar_parts_are_not_shuffled_to_find_versions(spark, no_automatic_broadcast):
+    fact = conform_schema(
+        spark.sql("SELECT 1L customer_id, timestamp_ntz'2025-01-03 04:05:06' sold_at, 2025 sale_year, 1 sale_month, 3 sale_day, 4 sale_hour, 5 sale_minute"),
+        schemas.FACT_STORE_SALES,
+    )
+    dim = conform_schema(spark.sql("SELECT 1L customer_id, 'Ann' first_name"), schemas.DIM_CUSTOMER)
+    found = refresh_jobs._with_version(fact, dim, "customer_id", {"first_name": "first_name"})
+    assert found.columns == [*fact.columns, "first_name"]
+    assert [tuple(r) for r in found.collect()] == [(*fact.first(), "Ann")]
+    assert "sale_" not in found._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[1]

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import date_parts
 from tidemark.operators.changes import apply_net_changes, net_changes, snapshot_diff, validate_actions, with_tick
 from tidemark.operators.history import as_of, current_rows, integrity_violations, version_at
 from tidemark.plans import bootstrap, incremental, load_jobs
@@ -149,15 +150,23 @@ def current_customer_dimension(spark: SparkSession, source_dir: str) -> DataFram
     return current_rows(refreshed(spark, source_dir, CUSTOMER_FEEDS).read(DIM_CUSTOMER))
 
 
+def _with_version(fact: DataFrame, versions: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+    """The fact with columns of the version valid at each sale.
+
+    The calendar parts follow from the sale time, so they are worked out after the join instead of being shuffled.
+    """
+    calendar = date_parts("sold_at")
+    joined = version_at(fact.drop(*calendar), versions, key, key, "sold_at", columns)
+    return joined.select(*[calendar[c].alias(c) if c in calendar else c for c in fact.columns], *columns)
+
+
 def sales_with_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact sale with the customer version valid at its sale time."""
     v = refreshed(spark, source_dir)
-    return version_at(
+    return _with_version(
         v.read(FACT),
         v.read(DIM_CUSTOMER),
         "customer_id",
-        "customer_id",
-        "sold_at",
         {"customer_from_dt": "from_dt", "first_name": "first_name", "last_name": "last_name", "preferred_cust_flag": "preferred_cust_flag"},
     )
 
@@ -165,12 +174,10 @@ def sales_with_customer_version(spark: SparkSession, source_dir: str) -> DataFra
 def sales_with_store_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact sale with the store version valid at its sale time."""
     v = refreshed(spark, source_dir)
-    return version_at(
+    return _with_version(
         v.read(FACT),
         v.read(DIM_STORE),
         "store_id",
-        "store_id",
-        "sold_at",
         {"store_from_dt": "from_dt", "store_name": "store_name", "store_city": "store_city", "store_state": "store_state", "store_zip": "store_zip"},
     )
 
